@@ -421,3 +421,59 @@ DEDUPE_CONTACTS_SQL = """SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY loaded_at DESC) AS _rn
   FROM bank_contacts) WHERE _rn = 1"""
 UPSERT_CONTACTS_SQL = DEDUPE_CONTACTS_SQL
+
+# ------------------------------------------------------- delivered files
+
+_NUMERIC = ("age", "duration", "campaign", "pdays", "previous")
+
+
+def _field(i: int) -> str:
+    return f"v[{i + 1}]"
+
+
+# Lines of each file's earliest receipt, split on semicolons preceded by an
+# even number of double quotes, with one pair of enclosing quotes removed and
+# empty fields as NULL.
+CONTACT_LINES_CTE = """
+firsts AS (SELECT file_name, min(received_at) AS first_at FROM landing_lines GROUP BY file_name),
+counted AS (
+  SELECT l.file_name, l.line_number, l.line,
+    CASE WHEN right(l.line, 1) = chr(13) THEN left(l.line, length(l.line) - 1)
+         ELSE l.line END AS body
+  FROM landing_lines l JOIN firsts f
+    ON f.file_name = l.file_name AND f.first_at = l.received_at
+  WHERE l.line_number <> 1),
+data AS (SELECT * FROM counted WHERE body <> ''),
+seps AS (
+  SELECT *, [0] || list_filter(range(1, length(body) + 1), lambda i: substr(body, i, 1) = ';'
+      AND (length(substr(body, 1, i - 1))
+           - length(replace(substr(body, 1, i - 1), '"', ''))) % 2 = 0)
+    || [length(body) + 1] AS bounds
+  FROM data),
+split AS (
+  SELECT file_name, line_number, line,
+    list_transform(range(1, len(bounds)),
+      lambda k: substr(body, bounds[k] + 1, bounds[k + 1] - bounds[k] - 1)) AS raw
+  FROM seps),
+unquoted AS (
+  SELECT file_name, line_number, line, len(raw) AS n_fields,
+    list_transform(raw, lambda f: nullif(CASE WHEN length(f) >= 2 AND left(f, 1) = '"'
+        AND right(f, 1) = '"' THEN substr(f, 2, length(f) - 2) ELSE f END, '')) AS v
+  FROM split),
+judged AS (
+  SELECT *, CASE WHEN n_fields <> 16 THEN 'field_count'
+    WHEN """ + " OR ".join(
+    f"({_field(i)} IS NOT NULL AND NOT (regexp_full_match({_field(i)}, '-?[0-9]+') "
+    f"AND TRY_CAST({_field(i)} AS BIGINT) IS NOT NULL))"
+    for i, n in enumerate(RAW_FIELDS) if n in _NUMERIC) + """ THEN 'bad_number'
+    END AS reason
+  FROM unquoted)"""
+
+INGEST_CONTACT_FILES_SQL = ("WITH " + CONTACT_LINES_CTE + " SELECT file_name, line_number, "
+                            + ", ".join(
+                                (f"CAST({_field(i)} AS BIGINT) AS {n}" if n in _NUMERIC
+                                 else f"{_field(i)} AS {n}")
+                                for i, n in enumerate(RAW_FIELDS))
+                            + " FROM judged WHERE reason IS NULL")
+QUARANTINE_CONTACT_LINES_SQL = ("WITH " + CONTACT_LINES_CTE + " SELECT file_name, line_number, "
+                                "line, reason FROM judged WHERE reason IS NOT NULL")

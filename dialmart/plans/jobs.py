@@ -389,3 +389,41 @@ def publish_view(spark: SparkSession, tables_dir: str,
 def publish_table(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE,
                   table: str = "customer_segments") -> DataFrame:
     return store_table(spark, segmented(spark, tables_dir), namespace, table)
+
+
+# ------------------------------------------------------- delivered files
+
+def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dialmart.schema import LANDING_SCHEMA
+    return conform(read_table(spark, tables_dir, "landing_lines"), LANDING_SCHEMA,
+                   "landing_lines")
+
+
+def ingest_contact_files(spark: SparkSession, tables_dir: str,
+                         namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """Parse received contact files into typed rows (stored with their
+    quarantine as ``<namespace>.contact_file_lines``)."""
+    from dialmart.sources.landing import ingest_contact_files as ingest
+    parsed, _ = ingest(landing_lines(spark, tables_dir), namespace)
+    return parsed
+
+
+def quarantine_contact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received lines that fail to parse, with the reason."""
+    from dialmart.sources.landing import parse_lines, quarantined_rows
+    return quarantined_rows(parse_lines(landing_lines(spark, tables_dir)))
+
+
+# ---------------------------------------------------------- versioning
+
+def dedupe_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current version of every contact record."""
+    from dialmart.operators.versions import latest_versions
+    return latest_versions(contacts(spark, tables_dir))
+
+
+def upsert_contacts(spark: SparkSession, tables_dir: str,
+                    namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """Merge contact batches in batch order into ``<namespace>.current_contacts``."""
+    from dialmart.operators.versions import upsert_batches
+    return upsert_batches(contacts(spark, tables_dir), namespace)

@@ -29,14 +29,16 @@ def table_location(spark: SparkSession, namespace: str, table: str) -> str:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, namespace: str,
-                  table: str) -> DataFrame:
+                  table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as ``namespace.table``, fully replacing earlier content.
 
     The namespace is created when missing.  Returns the table read back.
     """
     location = table_location(spark, namespace, table)
-    (df.write.mode("overwrite").format("parquet")
-       .option("path", location).saveAsTable(f"{namespace}.{table}"))
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(f"{namespace}.{table}")
     spark.catalog.refreshTable(f"{namespace}.{table}")
     return spark.table(f"{namespace}.{table}")
 
