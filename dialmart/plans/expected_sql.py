@@ -477,3 +477,43 @@ INGEST_CONTACT_FILES_SQL = ("WITH " + CONTACT_LINES_CTE + " SELECT file_name, li
                             + " FROM judged WHERE reason IS NULL")
 QUARANTINE_CONTACT_LINES_SQL = ("WITH " + CONTACT_LINES_CTE + " SELECT file_name, line_number, "
                                 "line, reason FROM judged WHERE reason IS NOT NULL")
+
+RUN_DATA_TESTS_SQL = f"""WITH {FLAGGED_CTE},
+staged_fields AS (
+  SELECT contact_id AS row_contact_id, loaded_at AS row_loaded_at,
+    f.column_name AS column_name, f.sval AS sval, f.nval AS nval, f.sval IS NULL AS is_null
+  FROM (SELECT contact_id, loaded_at, unnest([{_RAW_FIELD_STRUCTS.replace(
+      "'y', 'sval': CAST(y AS VARCHAR)", "'y', 'sval': CAST(subscription AS VARCHAR)")}]) AS f
+    FROM staged)),
+failures AS (
+  SELECT r.rule_id, r.rule_kind, x.sval
+  FROM staged_fields x JOIN quality_rules r ON r.column_name = x.column_name
+  WHERE (r.rule_kind = 'not_null' AND x.is_null)
+     OR (r.rule_kind = 'accepted_range' AND x.nval IS NOT NULL
+         AND ((r.min_value IS NOT NULL AND x.nval < r.min_value)
+           OR (r.max_value IS NOT NULL AND x.nval > r.max_value)))
+     OR (r.rule_kind = 'accepted_values' AND x.sval IS NOT NULL
+         AND r.accepted_values IS NOT NULL AND NOT list_contains(r.accepted_values, x.sval))),
+uniq AS (
+  SELECT r.rule_id, x.sval, count(*) AS n
+  FROM staged_fields x JOIN quality_rules r ON r.column_name = x.column_name
+  WHERE r.rule_kind = 'unique' AND x.sval IS NOT NULL
+  GROUP BY r.rule_id, x.sval HAVING count(*) > 1),
+present AS (SELECT DISTINCT column_name FROM staged_fields),
+counted AS (
+  SELECT rule_id, CASE WHEN any_value(rule_kind) = 'accepted_values'
+      THEN count(DISTINCT sval) ELSE count(*) END AS failures, count(*) AS failing_rows
+  FROM failures GROUP BY rule_id
+  UNION ALL SELECT rule_id, count(*), sum(n) FROM uniq GROUP BY rule_id),
+report AS (
+  SELECT r.rule_id, r.rule_kind, r.column_name,
+    CASE WHEN p.column_name IS NOT NULL THEN CAST(coalesce(c.failures, 0) AS BIGINT) END
+      AS failures,
+    CASE WHEN p.column_name IS NOT NULL THEN CAST(coalesce(c.failing_rows, 0) AS BIGINT) END
+      AS failing_rows, r.warn_after, r.error_after
+  FROM quality_rules r LEFT JOIN present p ON p.column_name = r.column_name
+  LEFT JOIN counted c ON c.rule_id = r.rule_id)
+SELECT rule_id, rule_kind, column_name, failures, failing_rows,
+  CASE WHEN failures IS NULL THEN 'skipped' WHEN failures > error_after THEN 'error'
+    WHEN failures > warn_after THEN 'warn' ELSE 'pass' END AS status
+FROM report"""

@@ -427,3 +427,28 @@ def upsert_contacts(spark: SparkSession, tables_dir: str,
     """Merge contact batches in batch order into ``<namespace>.current_contacts``."""
     from dialmart.operators.versions import upsert_batches
     return upsert_batches(contacts(spark, tables_dir), namespace)
+
+
+# ---------------------------------------------------------- whole runs
+
+def load_with_profile(spark: SparkSession, tables_dir: str,
+                      namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """Profile, load and summarize the raw contacts."""
+    from dialmart.plans.mart import load_with_profile as run
+    return run(spark, contacts(spark, tables_dir), namespace)
+
+
+def run_data_tests(spark: SparkSession, tables_dir: str,
+                   namespace: str = DEV_NAMESPACE + "_test_failures") -> DataFrame:
+    """Declared data tests on the staged contacts, failures stored per rule."""
+    from dialmart.plans.mart import run_data_tests as run
+    return run(staged(spark, tables_dir), rules(spark, tables_dir), namespace)
+
+
+def refresh_mart(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE,
+                 loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Full mart refresh into ``namespace`` (raw table in ``<namespace>_raw``)."""
+    from dialmart.plans.mart import RefreshNamespaces, refresh_mart as run
+    spaces = RefreshNamespaces(raw=namespace + "_raw", mart=namespace,
+                               test_failures=namespace + "_test_failures")
+    return run(spark, contacts(spark, tables_dir), rules(spark, tables_dir), spaces, loaded_at)
