@@ -517,3 +517,12 @@ SELECT rule_id, rule_kind, column_name, failures, failing_rows,
   CASE WHEN failures IS NULL THEN 'skipped' WHEN failures > error_after THEN 'error'
     WHEN failures > warn_after THEN 'warn' ELSE 'pass' END AS status
 FROM report"""
+
+REFRESH_MART_SQL = f"""WITH {FLAGGED_CTE}, {CELLS_CTE}, {SEGMENTS_CTE}
+SELECT 'contacts' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM bank_contacts
+UNION ALL SELECT 'staged_contacts', CAST(count(*) AS BIGINT) FROM staged
+UNION ALL SELECT 'customer_segments', CAST(count(*) AS BIGINT) FROM segmented
+UNION ALL SELECT 'campaign_metrics', CAST(count(*) AS BIGINT) FROM cells
+UNION ALL SELECT 'segment_dimension', CAST(count(*) AS BIGINT) FROM segments_s
+UNION ALL SELECT 'marketing_kpis',
+  CAST((SELECT count(*) FROM segmented) * (SELECT count(*) FROM cells) AS BIGINT)"""

@@ -64,7 +64,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     when a non-empty numeric field is not an optional minus sign and digits
     that fit a bigint.
     """
-    counted = first_receipts(lines).filter(F.col("line_number") != 1)
+    return parse_counted_lines(first_receipts(lines))
+
+
+def parse_counted_lines(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` for lines already restricted to first receipts."""
+    counted = lines.filter(F.col("line_number") != 1)
     body = _body(F.col("line"))
     data = (counted.filter(body != "")
             .withColumn("_fields", split_outside_quotes(body)))
