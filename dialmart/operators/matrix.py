@@ -44,6 +44,9 @@ MATRIX_CELL_COLUMNS = CELL_KEYS + [
     "effectiveness_rating",
 ]
 
+# Largest block table (one row per distinct age and job) that is broadcast.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
 # Target size of one output task of the matrix, in rows.
 PAIR_ROWS_PER_TASK = 4_000_000
 
@@ -74,30 +77,48 @@ def _numbered_cells(cells: DataFrame, lead: str, rest: list[str]) -> DataFrame:
             .withColumn("_cells_before", F.count(F.lit(1)).over(upto_lead) - F.col("_cells_lead")))
 
 
-def rank_rows(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
-    """Add ``_rank``: 1-based position of each row in ascending ``order``
-    (NULLs first), gapless, ties numbered consecutively.
+def rank_rows(df: DataFrame, order: list[str],
+              partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Rank rows in ascending ``order`` (NULLs first), gapless.
+
+    Adds ``_rank`` (1-based position), ``_copies`` (rows sharing the whole
+    key) and ``_copy`` (1-based index among them, following ``_rank``).
+    Returns the ranked rows and their count.
 
-    Rows are range-partitioned on the full key and sorted within partitions;
-    each row's position in its partition is taken in the same stage.  The
-    result is checkpointed to the shared checkpoint folder so the positions
-    are fixed before partition sizes are counted.  Only one row per partition
-    reaches the offset table.
+    Rows are range-partitioned on the full key, so a hot key prefix is split
+    across tasks while equal keys stay together; the copy counts and each
+    row's position in its partition are taken in the same stage as the sort.
+    The result is checkpointed to the shared checkpoint folder, fixing the
+    positions before partition sizes are counted; only one row per partition
+    reaches the driver.
     """
-    checkpoint_dir(df.sparkSession)
-    positioned = (df.repartitionByRange(partitions, *order)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ties = Window.partitionBy(*order).orderBy(*order)
+    positioned = (df.repartitionByRange(n_parts, *order)
                   .sortWithinPartitions(*order)
+                  .withColumns({
+                      "_copies": F.count(F.lit(1)).over(
+                          ties.rowsBetween(Window.unboundedPreceding,
+                                           Window.unboundedFollowing)),
+                      "_copy": F.row_number().over(ties).cast("long"),
+                  })
                   .withColumn("_part", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()
                               - F.shiftleft(F.col("_part").cast("long"), 33))
                   .checkpoint(eager=True))
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_start"))
-    return (positioned.join(F.broadcast(offsets), "_part")
-            .withColumn("_rank", F.col("_start") + F.col("_pos") + 1)
-            .drop("_part", "_pos", "_start"))
+    sizes = sorted((r[0], r[1]) for r in
+                   positioned.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    starts, total = [], 0
+    for part, size in sizes:
+        starts.append((part, total))
+        total += size
+    offsets = spark.createDataFrame(starts or [(0, 0)], "_part int, _start bigint")
+    ranked = (positioned.join(F.broadcast(offsets), "_part")
+              .withColumn("_rank", F.col("_start") + F.col("_pos") + 1)
+              .drop("_part", "_pos", "_start"))
+    return ranked, total
 
 
 def number_matrix(contacts: DataFrame, cells: DataFrame,
@@ -111,30 +132,33 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
     ``block_keys``, the cell's ``cell_lead``, the contact's ``tie_keys`` and
     the cell's ``cell_rest``.  Rows tied on all of them are identical, so their
     consecutive ids are interchangeable."""
-    spark = contacts.sparkSession
+    checkpoint_dir(contacts.sparkSession)
     cols = list(dict.fromkeys((cell_columns or MATRIX_CELL_COLUMNS)
                               + [cell_lead, *cell_rest]))
-    numbered_cells = _numbered_cells(cells.select(*cols), cell_lead, list(cell_rest))
-    n_cells = cells.count()
-    n_contacts = contacts.count()
-    partitions = max(spark.sparkContext.defaultParallelism,
-                     math.ceil(n_contacts * max(n_cells, 1) / rows_per_task))
+    # At most MAX_CELLS rows: computed once, then broadcast.
+    small_cells = cells.select(*cols).checkpoint(eager=True)
+    numbered_cells = _numbered_cells(small_cells, cell_lead, list(cell_rest))
+    n_cells = small_cells.count()
 
     order = [*block_keys, *tie_keys]
-    ranked = rank_rows(contacts, order, partitions)
-    blocks = ranked.groupBy(*[F.col(k).alias(f"_block_{k}") for k in block_keys]).agg(
-        (F.min("_rank") - 1).alias("_block_start"), F.count(F.lit(1)).alias("_block_size"))
+    ranked, n_contacts = rank_rows(contacts, order)
+    blocks = (ranked.groupBy(*[F.col(k).alias(f"_block_{k}") for k in block_keys])
+              .agg((F.min("_rank") - 1).alias("_block_start"),
+                   F.count(F.lit(1)).alias("_block_size"))
+              .checkpoint(eager=True))
+    # One row per (age, job) present; broadcast only below a checked size,
+    # otherwise a shuffle join whose skewed partitions adaptive execution splits.
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     on = [F.col(k).eqNullSafe(F.col(f"_block_{k}")) for k in block_keys]
-    # Copies of a row share the whole sort key, so they sit in one range
-    # partition and this window needs no further shuffle.
-    copies = Window.partitionBy(*order)
     located = (ranked.join(blocks, on)
                .drop(*[f"_block_{k}" for k in block_keys])
-               .withColumns({
-                   "_in_block": F.col("_rank") - F.col("_block_start"),
-                   "_copies": F.count(F.lit(1)).over(copies),
-                   "_copy": F.row_number().over(copies.orderBy("_rank")).cast("long"),
-               }))
+               .withColumn("_in_block", F.col("_rank") - F.col("_block_start")))
+    # Each contact row fans out into n_cells pair rows; spread the contacts
+    # so that one task writes about ``rows_per_task`` pairs.
+    wanted = math.ceil(n_contacts * max(n_cells, 1) / rows_per_task)
+    if wanted > ranked.rdd.getNumPartitions():
+        located = located.repartition(wanted)
 
     pairs = located.crossJoin(F.broadcast(numbered_cells))
     kpi_id = (F.col("_block_start") * F.col("_cells_total")
