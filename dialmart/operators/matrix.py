@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.schema import CELL_KEYS
-from dialmart.session import checkpoint_dir
+from dialmart.session import checkpoint_dir, materialize
 
 # Largest possible number of campaign cells (4 x 3 x 4 x 3 labels).
 MAX_CELLS = 144
@@ -88,7 +88,7 @@ def rank_rows(df: DataFrame, order: list[str],
     Rows are range-partitioned on the full key, so a hot key prefix is split
     across tasks while equal keys stay together; the copy counts and each
     row's position in its partition are taken in the same stage as the sort.
-    The result is checkpointed to the shared checkpoint folder, fixing the
+    The result is written once to the shared checkpoint folder, fixing the
     positions before partition sizes are counted; only one row per partition
     reaches the driver.
     """
@@ -106,8 +106,8 @@ def rank_rows(df: DataFrame, order: list[str],
                   })
                   .withColumn("_part", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()
-                              - F.shiftleft(F.col("_part").cast("long"), 33))
-                  .checkpoint(eager=True))
+                              - F.shiftleft(F.col("_part").cast("long"), 33)))
+    positioned = materialize(positioned, "ranked-rows")
     sizes = sorted((r[0], r[1]) for r in
                    positioned.groupBy("_part").agg(F.count(F.lit(1))).collect())
     starts, total = [], 0
@@ -136,7 +136,7 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
     cols = list(dict.fromkeys((cell_columns or MATRIX_CELL_COLUMNS)
                               + [cell_lead, *cell_rest]))
     # At most MAX_CELLS rows: computed once, then broadcast.
-    small_cells = cells.select(*cols).checkpoint(eager=True)
+    small_cells = materialize(cells.select(*cols), "matrix-cells")
     numbered_cells = _numbered_cells(small_cells, cell_lead, list(cell_rest))
     n_cells = small_cells.count()
 
@@ -144,8 +144,8 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
     ranked, n_contacts = rank_rows(contacts, order)
     blocks = (ranked.groupBy(*[F.col(k).alias(f"_block_{k}") for k in block_keys])
               .agg((F.min("_rank") - 1).alias("_block_start"),
-                   F.count(F.lit(1)).alias("_block_size"))
-              .checkpoint(eager=True))
+                   F.count(F.lit(1)).alias("_block_size")))
+    blocks = materialize(blocks, "matrix-blocks")
     # One row per (age, job) present; broadcast only below a checked size,
     # otherwise a shuffle join whose skewed partitions adaptive execution splits.
     if blocks.count() <= MAX_BROADCAST_BLOCKS:

@@ -291,10 +291,18 @@ def segment_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "segment_effectiveness"))
 
 
+def _segmented_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segmented contacts written once, so the cells and the pair numbering
+    both read them instead of re-validating the raw rows."""
+    from dialmart.session import materialize
+    return materialize(segmented(spark, tables_dir), "segmented-contacts")
+
+
 def kpi_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dialmart.operators.matrix import number_matrix
-    seg_rows = segmented(spark, tables_dir).select("age", "job", *ROW_ID)
-    return (number_matrix(seg_rows, cells(spark, tables_dir), cell_columns=list(CELL_KEYS))
+    seg_rows = _segmented_once(spark, tables_dir)
+    return (number_matrix(seg_rows.select("age", "job", *ROW_ID),
+                          models.campaign_metrics(seg_rows), cell_columns=list(CELL_KEYS))
             .select("kpi_id", *ROW_ID, *CELL_KEYS))
 
 
@@ -302,8 +310,8 @@ def marketing_kpis(spark: SparkSession, tables_dir: str,
                    loaded_at: dt.datetime | None = None,
                    namespace: str = DEV_NAMESPACE) -> DataFrame:
     """KPI fact, published as ``<namespace>.marketing_kpis``."""
-    fact = models.marketing_kpis(segmented(spark, tables_dir), cells(spark, tables_dir),
-                                 loaded_at)
+    seg_rows = _segmented_once(spark, tables_dir)
+    fact = models.marketing_kpis(seg_rows, models.campaign_metrics(seg_rows), loaded_at)
     return store_table(spark, fact, namespace, "marketing_kpis")
 
 
