@@ -526,3 +526,29 @@ UNION ALL SELECT 'campaign_metrics', CAST(count(*) AS BIGINT) FROM cells
 UNION ALL SELECT 'segment_dimension', CAST(count(*) AS BIGINT) FROM segments_s
 UNION ALL SELECT 'marketing_kpis',
   CAST((SELECT count(*) FROM segmented) * (SELECT count(*) FROM cells) AS BIGINT)"""
+
+SEGMENT_CELL_CONVERSION_SQL = f"""WITH {FLAGGED_CTE},
+pairs AS (
+  SELECT customer_segment, {CAMPAIGN_TYPE} AS campaign_type, {CONTACT_METHOD} AS contact_method,
+    {SEASON} AS season, {DAY_CATEGORY} AS day_category,
+    CASE WHEN subscription = 'yes' THEN 1 ELSE 0 END AS is_conversion
+  FROM segmented),
+per_pair AS (
+  SELECT customer_segment, campaign_type, contact_method, season, day_category,
+    count(*) AS contacts, sum(is_conversion) AS conversions
+  FROM pairs GROUP BY ALL),
+with_cell AS (
+  SELECT *, sum(contacts) OVER (PARTITION BY campaign_type, contact_method, season, day_category)
+      AS cell_contacts,
+    sum(conversions) OVER (PARTITION BY campaign_type, contact_method, season, day_category)
+      AS cell_conversions
+  FROM per_pair)
+SELECT customer_segment, campaign_type, contact_method, season, day_category,
+  CAST(contacts AS BIGINT) AS contacts, CAST(conversions AS BIGINT) AS conversions,
+  {_round_away("conversions * 100", "contacts", 2)} AS conversion_rate,
+  {_round_away("cell_conversions * 100", "cell_contacts", 2)} AS cell_conversion_rate
+FROM with_cell"""
+
+QUARANTINE_SUMMARY_SQL = ("WITH " + CONTACT_LINES_CTE + " SELECT file_name, reason, "
+                          "CAST(count(*) AS BIGINT) AS line_count FROM judged "
+                          "WHERE reason IS NOT NULL GROUP BY ALL")

@@ -460,3 +460,33 @@ def refresh_mart(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAME
     spaces = RefreshNamespaces(raw=namespace + "_raw", mart=namespace,
                                test_failures=namespace + "_test_failures")
     return run(spark, contacts(spark, tables_dir), rules(spark, tables_dir), spaces, loaded_at)
+
+
+# ------------------------------------------------------- added reports
+
+def segment_cell_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured conversion of each customer segment within each campaign cell.
+
+    The KPI fact repeats cell-level rates on every contact; this report gives
+    the rate actually observed for a segment in a cell, beside the cell's
+    overall rate.  At most 5 segments x 144 cells rows.
+    """
+    from pyspark.sql import Window
+    from dialmart.functions.campaigns import with_campaign_features
+    from dialmart.functions.rounding import round_ratio
+    featured = with_campaign_features(segmented(spark, tables_dir))
+    per_pair = featured.groupBy("customer_segment", *CELL_KEYS).agg(
+        F.count(F.lit(1)).alias("contacts"), F.sum("is_conversion").alias("conversions"))
+    cell = Window.partitionBy(*CELL_KEYS)
+    return per_pair.select(
+        "customer_segment", *CELL_KEYS, "contacts", "conversions",
+        round_ratio(F.col("conversions") * 100, F.col("contacts")).alias("conversion_rate"),
+        round_ratio(F.sum("conversions").over(cell) * 100,
+                    F.sum("contacts").over(cell)).alias("cell_conversion_rate"))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines of the delivered files per file and reason."""
+    from dialmart.sources.landing import parse_lines, quarantined_rows
+    return (quarantined_rows(parse_lines(landing_lines(spark, tables_dir)))
+            .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("line_count")))

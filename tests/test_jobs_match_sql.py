@@ -1,6 +1,8 @@
 """Every job with a SQL statement of its result agrees with DuckDB, on the
 smallest table set and on the set with NULLs, repeated rows and keys."""
 
+import os
+
 import pytest
 
 from dialmart.plans import expected_sql as sql
@@ -61,6 +63,24 @@ CASES = {
     "profile_distinct": (jobs.profile_distinct, sql.PROFILE_DISTINCT_SQL),
     "profile_summary": (jobs.profile_summary, sql.PROFILE_SUMMARY_SQL),
     "preview_rows": (jobs.preview_rows, sql.PREVIEW_ROWS_SQL),
+    "ingest_contact_files": (jobs.ingest_contact_files, sql.INGEST_CONTACT_FILES_SQL),
+    "quarantine_contact_lines": (jobs.quarantine_contact_lines,
+                                 sql.QUARANTINE_CONTACT_LINES_SQL),
+    "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_SUMMARY_SQL),
+    "dedupe_contacts": (jobs.dedupe_contacts, sql.DEDUPE_CONTACTS_SQL),
+    "segment_cell_conversion": (jobs.segment_cell_conversion,
+                                sql.SEGMENT_CELL_CONVERSION_SQL),
+    "load_with_profile": (jobs.load_with_profile, sql.LOAD_WITH_PROFILE_SQL),
+    "run_data_tests": (jobs.run_data_tests, sql.RUN_DATA_TESTS_SQL),
+    "store_failures": (jobs.store_failures, sql.STORE_FAILURES_SQL),
+    "refresh_mart": (jobs.refresh_mart, sql.REFRESH_MART_SQL),
+    "upsert_contacts": (
+        lambda spark, d: jobs.upsert_contacts(
+            spark, d, namespace="upsert_" + os.path.basename(d).replace(".", "_")),
+        sql.UPSERT_CONTACTS_SQL),
+    "load_contacts": (jobs.load_contacts, sql.LOAD_CONTACTS_SQL),
+    "publish_view": (jobs.publish_view, sql.PUBLISH_VIEW_SQL),
+    "publish_table": (jobs.publish_table, sql.PUBLISH_TABLE_SQL),
 }
 
 
