@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.schema import OUTCOME, RAW_FIELDS, SUBSCRIPTION
+from dialmart.schema import OUTCOME, RAW_COLUMNS, RAW_FIELDS, SUBSCRIPTION
 from dialmart.sources.rules import STAGED_BINDINGS, Rule, bind
 
 # The sixteen contact fields under their staged names.
@@ -33,6 +33,13 @@ def stage_contacts_wide(contacts: DataFrame) -> DataFrame:
             .withColumnRenamed(OUTCOME, SUBSCRIPTION))
 
 
+def staged_view_sql(relation: str) -> str:
+    """Wide staging as SQL over a table name or path relation, for a view."""
+    cols = ", ".join(f"`{OUTCOME}` AS `{SUBSCRIPTION}`" if c == OUTCOME else f"`{c}`"
+                     for c in RAW_COLUMNS)
+    return f"SELECT {cols} FROM {relation} WHERE age >= 18"
+
+
 def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions, F.lit(False))
 

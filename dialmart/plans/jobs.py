@@ -391,7 +391,12 @@ def load_contacts(spark: SparkSession, tables_dir: str, namespace: str = RAW_NAM
 
 def publish_view(spark: SparkSession, tables_dir: str,
                  name: str = "stg_bank_marketing") -> DataFrame:
-    return expose_view(spark, staged(spark, tables_dir), name)
+    """Staged contacts as a view over the raw table's files."""
+    from dialmart.operators.staging import staged_view_sql
+    from dialmart.sources.catalog import path_relation
+    from dialmart.sources.tables import table_path
+    relation = path_relation(table_path(tables_dir, "bank_contacts"))
+    return expose_view(spark, name, staged_view_sql(relation))
 
 
 def publish_table(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE,

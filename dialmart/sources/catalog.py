@@ -43,12 +43,17 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str,
     return spark.table(f"{namespace}.{table}")
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` under ``name`` without storing rows.
+def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
+    """Expose ``select_sql`` under ``name`` without storing rows.
 
-    The view keeps ``df``'s plan, so each read re-reads the underlying
-    table and shows its content at read time.  Creating it again under the
-    same name replaces it.
+    The view keeps the SQL text, which Spark analyzes again on every read, so
+    each read lists and reads the underlying table or files as they are at
+    that moment.  Creating it again under the same name replaces it.
     """
-    df.createOrReplaceTempView(name)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {select_sql}")
     return spark.table(name)
+
+
+def path_relation(path: str, fmt: str = "parquet") -> str:
+    """SQL name of the files at ``path``, for use in a FROM clause."""
+    return f"{fmt}.`{path}`"

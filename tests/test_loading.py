@@ -34,12 +34,17 @@ def test_wrong_type_is_an_error(spark):
 
 
 def test_view_reads_current_content(spark, tmp_path):
+    from dialmart.operators.staging import staged_view_sql
+    from dialmart.sources.catalog import path_relation
     path = str(tmp_path / "contacts")
-    rows.contacts(spark, [{}]).write.parquet(path)
-    view = publish_view(spark, spark.read.parquet(path).filter("age >= 18"), "contacts_view")
-    assert view.count() == 1
-    publish_view(spark, spark.read.parquet(path).filter("age >= 50"), "contacts_view")
-    assert spark.table("contacts_view").count() == 0
+    rows.contacts(spark, [{}, {"age": 12}]).write.parquet(path)
+    view = publish_view(spark, "contacts_view", staged_view_sql(path_relation(path)))
+    assert view.count() == 1 and "subscription" in view.columns
+    rows.contacts(spark, [{"age": 70}]).write.mode("append").parquet(path)
+    assert spark.table("contacts_view").count() == 2
+    publish_view(spark, "contacts_view",
+                 staged_view_sql(path_relation(path)) + " AND age >= 50")
+    assert spark.table("contacts_view").count() == 1
 
 
 def test_publish_table_replaces(spark):
