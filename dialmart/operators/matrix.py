@@ -2,9 +2,10 @@
 
 The KPI fact pairs every segmented contact row with every campaign cell.  A
 cell is a combination of four labels with 4, 3, 4 and 3 possible values, so
-there are at most 144 cells whatever the data size; that bound is what makes
-broadcasting the cell side safe.  The matrix is therefore linear in the
-contacts: each contact row fans out into at most 144 rows.
+there are at most 144 cells whatever the data size.  The cells are therefore
+read once (after a size check) and attached to every contact row as a literal
+array that is exploded in place: no join, no shuffle of the contacts, and the
+matrix is linear in the contacts, each row fanning out into at most 144.
 
 Numbering the pairs in a global sort order would normally need a window
 without partitions, which sends every row through one task.  Because the
@@ -18,18 +19,19 @@ block, ``t`` the number of identical copies of the row and ``j`` its index
 among them (copies tie on every sort key, so their pairs with one cell are
 adjacent); and for a cell, ``M`` counts all cells, ``P`` the cells with an
 earlier campaign_type, ``m`` the cells sharing its campaign_type and ``k`` its
-position among them.  Only the contact side needs a global rank, which is computed
-with a range-partitioned sort: the range partitioner splits a hot block
-across tasks, and a small table of per-partition counts turns positions into
-global ranks.
+position among them.  Only the contact side needs a global rank, which is
+computed with a range-partitioned sort: the range partitioner splits a hot
+block across tasks, and a small table of per-partition counts turns positions
+into global ranks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dialmart.schema import CELL_KEYS
 from dialmart.session import checkpoint_dir, materialize
@@ -44,6 +46,9 @@ MATRIX_CELL_COLUMNS = CELL_KEYS + [
     "effectiveness_rating",
 ]
 
+# Numbers attached to each cell for the pair id (M, P, m, k above).
+CELL_NUMBER_FIELDS = ("_cells_total", "_cells_before", "_cells_lead", "_cell_pos")
+
 # Largest block table (one row per distinct age and job) that is broadcast.
 MAX_BROADCAST_BLOCKS = 1_000_000
 
@@ -51,30 +56,82 @@ MAX_BROADCAST_BLOCKS = 1_000_000
 PAIR_ROWS_PER_TASK = 4_000_000
 
 
-def contact_campaign_matrix(contacts: DataFrame, cells: DataFrame,
-                            cell_columns: list[str] | None = None) -> DataFrame:
-    """Pair every contact row with every cell (broadcast nested-loop join).
+def collect_cells(cells: DataFrame, columns: list[str]) -> tuple[list, T.StructType]:
+    """The cell rows (at most ``MAX_CELLS``) and their schema."""
+    chosen = cells.select(*columns)
+    rows = chosen.limit(MAX_CELLS + 1).collect()
+    if len(rows) > MAX_CELLS:
+        raise ValueError(f"more than {MAX_CELLS} campaign cells: keys are not cell labels")
+    return rows, chosen.schema
+
+
+def _sql_literal(value, dtype: T.DataType) -> str:
+    """A value as a typed Spark SQL literal."""
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StringType):
+        escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    if isinstance(dtype, T.DoubleType):
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+    if isinstance(dtype, T.IntegralType):
+        return f"CAST({int(value)} AS {dtype.simpleString()})"
+    raise TypeError(f"no literal form for {dtype.simpleString()}")
+
 
-    The cell side holds at most ``MAX_CELLS`` rows, so broadcasting it is
-    bounded; the contact side is streamed and never shuffled.
+def _cells_array(rows: list, schema: T.StructType,
+                 numbers: list[dict] | None = None) -> Column:
+    """The cells as one literal array of structs, typed even when empty.
+
+    Written as one SQL expression so the whole array is parsed in one call.
     """
-    cols = cell_columns or MATRIX_CELL_COLUMNS
-    return contacts.crossJoin(F.broadcast(cells.select(*cols)))
+    fields = [(f.name, f.dataType) for f in schema.fields]
+    if numbers is not None:
+        fields += [(n, T.LongType()) for n in CELL_NUMBER_FIELDS]
+    struct_type = T.StructType([T.StructField(n, t, True) for n, t in fields])
+    items = []
+    for i, row in enumerate(rows):
+        values = {**row.asDict(), **(numbers[i] if numbers is not None else {})}
+        args = ", ".join(f"'{n}', {_sql_literal(values[n], t)}" for n, t in fields)
+        items.append(f"named_struct({args})")
+    array_type = T.ArrayType(struct_type).simpleString()
+    return F.expr(f"CAST(array({', '.join(items)}) AS {array_type})")
 
 
-def _numbered_cells(cells: DataFrame, lead: str, rest: list[str]) -> DataFrame:
-    """Add M, P, m and k to the (at most 144) cells."""
-    everything = Window.partitionBy()
-    by_lead = Window.partitionBy(lead)
-    upto_lead = Window.orderBy(lead).rangeBetween(Window.unboundedPreceding,
-                                                  Window.currentRow)
-    return (cells
-            .withColumns({
-                "_cells_total": F.count(F.lit(1)).over(everything),
-                "_cells_lead": F.count(F.lit(1)).over(by_lead),
-                "_cell_pos": F.row_number().over(by_lead.orderBy(*rest)).cast("long"),
-            })
-            .withColumn("_cells_before", F.count(F.lit(1)).over(upto_lead) - F.col("_cells_lead")))
+def contact_campaign_matrix(contacts: DataFrame, cells: DataFrame,
+                            cell_columns: list[str] | None = None) -> DataFrame:
+    """Pair every contact row with every cell.
+
+    Each contact row is expanded in place with the (at most 144) cells, so
+    the contacts are streamed once and never shuffled.
+    """
+    rows, schema = collect_cells(cells, cell_columns or MATRIX_CELL_COLUMNS)
+    return contacts.select("*", F.inline(_cells_array(rows, schema)))
+
+
+def _label_key(value) -> tuple[int, bytes]:
+    """Sort key of a label as Spark orders strings: NULL first, then bytes."""
+    return (0, b"") if value is None else (1, str(value).encode("utf-8"))
+
+
+def cell_numbers(rows: list, lead: str, rest: list[str]) -> list[dict]:
+    """Per cell: all cells (M), cells with an earlier lead label (P), cells
+    with the same lead label (m) and its 1-based position among those (k)."""
+    order = sorted(range(len(rows)),
+                   key=lambda i: [_label_key(rows[i][lead])]
+                   + [_label_key(rows[i][c]) for c in rest])
+    leads = [_label_key(rows[i][lead]) for i in range(len(rows))]
+    numbers: list[dict] = [{} for _ in rows]
+    before, position, previous = 0, 0, None
+    for i in order:
+        if previous is not None and leads[i] != previous:
+            before += position
+            position = 0
+        position += 1
+        previous = leads[i]
+        numbers[i] = {"_cells_total": len(rows), "_cells_before": before,
+                      "_cells_lead": leads.count(leads[i]), "_cell_pos": position}
+    return numbers
 
 
 def rank_rows(df: DataFrame, order: list[str],
@@ -132,13 +189,11 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
     ``block_keys``, the cell's ``cell_lead``, the contact's ``tie_keys`` and
     the cell's ``cell_rest``.  Rows tied on all of them are identical, so their
     consecutive ids are interchangeable."""
-    checkpoint_dir(contacts.sparkSession)
     cols = list(dict.fromkeys((cell_columns or MATRIX_CELL_COLUMNS)
                               + [cell_lead, *cell_rest]))
-    # At most MAX_CELLS rows: computed once, then broadcast.
-    small_cells = materialize(cells.select(*cols), "matrix-cells")
-    numbered_cells = _numbered_cells(small_cells, cell_lead, list(cell_rest))
-    n_cells = small_cells.count()
+    cell_rows, cell_schema = collect_cells(cells, cols)
+    cell_array = _cells_array(cell_rows, cell_schema,
+                              cell_numbers(cell_rows, cell_lead, list(cell_rest)))
 
     order = [*block_keys, *tie_keys]
     ranked, n_contacts = rank_rows(contacts, order)
@@ -154,13 +209,13 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
     located = (ranked.join(blocks, on)
                .drop(*[f"_block_{k}" for k in block_keys])
                .withColumn("_in_block", F.col("_rank") - F.col("_block_start")))
-    # Each contact row fans out into n_cells pair rows; spread the contacts
+    # Each contact row fans out into one row per cell; spread the contacts
     # so that one task writes about ``rows_per_task`` pairs.
-    wanted = math.ceil(n_contacts * max(n_cells, 1) / rows_per_task)
+    wanted = math.ceil(n_contacts * max(len(cell_rows), 1) / rows_per_task)
     if wanted > ranked.rdd.getNumPartitions():
         located = located.repartition(wanted)
 
-    pairs = located.crossJoin(F.broadcast(numbered_cells))
+    pairs = located.select("*", F.inline(cell_array))
     kpi_id = (F.col("_block_start") * F.col("_cells_total")
               + F.col("_block_size") * F.col("_cells_before")
               + (F.col("_in_block") - F.col("_copy")) * F.col("_cells_lead")

@@ -36,10 +36,11 @@ def test_cell_aggregation_combines_map_side(spark):
     assert "Expand" not in plan                  # no distinct-aggregate rewrite
 
 
-def test_fact_broadcasts_cells_and_keeps_contacts_spread(spark):
+def test_fact_expands_contacts_without_joins_or_single_partitions(spark):
     d = tables_dir("sf0.001")
     seg = jobs.segmented(spark, d)
     fact = models.marketing_kpis(seg, models.campaign_metrics(seg))
     plan = _plan(fact)
-    assert "BroadcastNestedLoopJoin" in plan and "BuildRight" in plan
-    assert "SinglePartition" not in plan.split("BroadcastNestedLoopJoin")[1].split("BroadcastExchange")[0]
+    assert "Generate inline" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "SinglePartition" not in plan
