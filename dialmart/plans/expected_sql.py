@@ -552,3 +552,13 @@ FROM with_cell"""
 QUARANTINE_SUMMARY_SQL = ("WITH " + CONTACT_LINES_CTE + " SELECT file_name, reason, "
                           "CAST(count(*) AS BIGINT) AS line_count FROM judged "
                           "WHERE reason IS NOT NULL GROUP BY ALL")
+
+CONVERSION_BY_ATTEMPT_SQL = f"""WITH {FLAGGED_CTE},
+per_attempt AS (
+  SELECT campaign, count(*) AS contacts,
+    count(*) FILTER (WHERE subscription = 'yes') AS conversions
+  FROM valid GROUP BY campaign)
+SELECT campaign, {CAMPAIGN_TYPE} AS campaign_type, CAST(contacts AS BIGINT) AS contacts,
+  CAST(conversions AS BIGINT) AS conversions,
+  {_round_away("conversions * 100", "contacts", 2)} AS conversion_rate
+FROM per_attempt"""

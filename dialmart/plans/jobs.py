@@ -495,3 +495,18 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dialmart.sources.landing import parse_lines, quarantined_rows
     return (quarantined_rows(parse_lines(landing_lines(spark, tables_dir)))
             .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("line_count")))
+
+
+def conversion_by_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts, conversions and conversion rate per exact attempt count of
+    the valid contacts, with the attempt band it falls in: the curve behind
+    the campaign_type bands.  One row per attempt count present."""
+    from dialmart.functions.campaigns import campaign_type as band
+    from dialmart.functions.rounding import round_ratio
+    return (valid(spark, tables_dir)
+            .groupBy("campaign")
+            .agg(F.count(F.lit(1)).alias("contacts"),
+                 F.count_if(F.col("subscription") == "yes").alias("conversions"))
+            .select("campaign", band().alias("campaign_type"), "contacts", "conversions",
+                    round_ratio(F.col("conversions") * 100, F.col("contacts"))
+                    .alias("conversion_rate")))

@@ -67,6 +67,7 @@ CASES = {
     "quarantine_contact_lines": (jobs.quarantine_contact_lines,
                                  sql.QUARANTINE_CONTACT_LINES_SQL),
     "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_SUMMARY_SQL),
+    "conversion_by_attempt": (jobs.conversion_by_attempt, sql.CONVERSION_BY_ATTEMPT_SQL),
     "dedupe_contacts": (jobs.dedupe_contacts, sql.DEDUPE_CONTACTS_SQL),
     "segment_cell_conversion": (jobs.segment_cell_conversion,
                                 sql.SEGMENT_CELL_CONVERSION_SQL),
