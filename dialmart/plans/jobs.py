@@ -17,7 +17,6 @@ from dialmart.functions import campaigns as camp
 from dialmart.functions import segments as seg
 from dialmart.functions.segments import with_segments
 from dialmart.operators import profiling, quality
-from dialmart.operators.aggregates import campaign_metrics_from_partials, campaign_partials
 from dialmart.operators.matrix import contact_campaign_matrix as pair_cells
 from dialmart.operators.staging import (
     flag_quality as add_flag, flag_summary as summarize_flags,

@@ -24,9 +24,10 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dialmart.schema import LANDING_SCHEMA, RAW_FIELDS
+from dialmart.schema import CONTACT_FIELDS_SCHEMA, LANDING_SCHEMA
 from dialmart.sources.landing import PARSED_COLUMNS, QUARANTINE_COLUMNS, parse_counted_lines
 
 BATCH = "micro_batch"
@@ -44,7 +45,7 @@ def _write(df: DataFrame, path: str) -> None:
        .partitionBy(BATCH).parquet(path))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read what the stream has written under ``path``, or nothing yet."""
     try:
         return spark.read.parquet(path)
@@ -95,11 +96,11 @@ def start_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
 
 def ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """Parsed rows and quarantine written so far by the stream."""
-    parsed = _read(spark, os.path.join(output, "parsed"),
-                   "file_name string, line_number bigint, "
-                   + ", ".join(f"{n} {'bigint' if n in ('age', 'duration', 'campaign', 'pdays', 'previous') else 'string'}"
-                               for n in RAW_FIELDS) + f", {BATCH} bigint")
-    quarantine = _read(spark, os.path.join(output, "quarantine"),
-                       f"file_name string, line_number bigint, line string, reason string, "
-                       f"{BATCH} bigint")
+    parsed_schema = T.StructType(
+        [T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType())]
+        + list(CONTACT_FIELDS_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
+    quarantine_schema = (f"file_name string, line_number bigint, line string, reason string, "
+                         f"{BATCH} bigint")
+    parsed = _read(spark, os.path.join(output, "parsed"), parsed_schema)
+    quarantine = _read(spark, os.path.join(output, "quarantine"), quarantine_schema)
     return parsed.select(*PARSED_COLUMNS), quarantine.select(*QUARANTINE_COLUMNS)

@@ -24,8 +24,7 @@ def test_no_python_evaluation(spark):
     d = tables_dir("sf0.001")
     for df in (jobs.cells(spark, d), jobs.quality_report(spark, d),
                jobs.quarantine_contact_lines(spark, d), jobs.dedupe_contacts(spark, d),
-               jobs.segment_table(spark, d) if hasattr(jobs, "segment_table")
-               else jobs.segment_demographics(spark, d)):
+               jobs.segment_demographics(spark, d), jobs.flag_summary(spark, d)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
