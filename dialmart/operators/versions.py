@@ -13,15 +13,17 @@ arrive.  Keeping the row with the latest loaded_at is associative,
 commutative and idempotent, so merging several batches in one commit gives
 exactly the result of merging them one by one in batch order, and
 reapplying a batch changes nothing.  Each commit writes a new snapshot of
-the keyed table and then appends the batches it covers to a commit log; the
-log append is the commit point, so a run stopped anywhere resumes at the
-first batch the log does not list.
+the keyed table, bucketed by contact_id so the next merge joins without
+shuffling the stored rows, and then appends the batches it covers to a
+commit log; the log append is the commit point, so a run stopped anywhere
+resumes at the first batch the log does not list.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,7 @@ COMMIT_LOG_SCHEMA = T.StructType([
     T.StructField("commit_seq", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("snapshot", T.StringType()),
+    T.StructField("buckets", T.LongType()),
 ])
 
 
@@ -49,8 +52,8 @@ def _commit_log(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(root, "_commits")
     try:
         return spark.read.schema(COMMIT_LOG_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], COMMIT_LOG_SCHEMA)
         raise
 
@@ -70,43 +73,91 @@ def plan_commits(batch_sizes: list[tuple[int, int]], rows_per_commit: int) -> li
     return commits
 
 
+def merge_newer(stored: DataFrame, arriving: DataFrame, key: str, version: str) -> DataFrame:
+    """Keyed merge: an arriving row replaces the stored row of its key only
+    when its ``version`` is later; new keys are inserted.
+
+    A full outer join on the key.  When ``stored`` is bucketed by the key,
+    only the arriving rows are shuffled (into the stored buckets).
+    """
+    columns = stored.columns
+    old = stored.select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"))
+    new = arriving.select(F.col(key).alias("_key"), F.struct(*columns).alias("_new"))
+    newer = F.col("_new").isNotNull() & (
+        F.col("_old").isNull() | (F.col(f"_new.{version}") > F.col(f"_old.{version}")))
+    return (old.join(new, "_key", "full_outer")
+            .select(F.when(newer, F.col("_new")).otherwise(F.col("_old")).alias("_row"))
+            .select("_row.*"))
+
+
+def _register(spark: SparkSession, name: str, path: str, schema: T.StructType,
+              key: str, buckets: int) -> None:
+    """(Re)declare the bucketed snapshot stored at ``path`` in the catalog."""
+    if spark.catalog.tableExists(name):
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
+              f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
+              f"LOCATION '{path}'")
+
+
 def upsert_batches(incoming: DataFrame, namespace: str, table: str = "current_contacts",
                    key: str = "contact_id", version: str = "loaded_at",
-                   batch: str = "batch_id", rows_per_commit: int = 20_000_000) -> DataFrame:
+                   batch: str = "batch_id", rows_per_commit: int = 20_000_000,
+                   buckets: int | None = None) -> DataFrame:
     """Merge the batches of ``incoming`` into the keyed table ``namespace.table``.
 
     Batches already listed in the table's commit log are skipped; the others
-    are applied in ascending ``batch`` order, late ones included.  Returns the
-    keyed table after the last commit.
+    are applied in ascending ``batch`` order, late ones included.  Each
+    snapshot is bucketed by ``key`` (``buckets`` is fixed when the table is
+    first written), so a merge reads the stored rows bucket by bucket and
+    shuffles only the arriving ones.  Returns the keyed table after the last
+    commit.
     """
     spark = incoming.sparkSession
     root = os.path.join(ensure_namespace(spark, namespace), table)
     log = _commit_log(spark, root)
     done = log.agg(F.max("commit_seq").alias("seq"),
-                   F.max_by("snapshot", "commit_seq").alias("snapshot")).first()
+                   F.max_by("snapshot", "commit_seq").alias("snapshot"),
+                   F.max("buckets").alias("buckets")).first()
     seq = done["seq"] or 0
-    snapshot = done["snapshot"]
+    n_buckets = int(done["buckets"] or buckets
+                    or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    schema = incoming.schema
+
+    def snapshot_table(s: int) -> str:
+        return f"{namespace}.{table}__v{s:09d}"
+
+    def snapshot_path(s: int) -> str:
+        return os.path.join(root, f"snapshot_{s:09d}")
+
+    current = None
+    if done["snapshot"]:
+        _register(spark, snapshot_table(seq), done["snapshot"], schema, key, n_buckets)
+        current = spark.table(snapshot_table(seq))
 
     # One row per pending batch: the batch id and its size.
     pending = (incoming.join(log.select(F.col("batch_id").alias(batch)), batch, "left_anti")
                .groupBy(batch).agg(F.count(F.lit(1)).alias("n")).collect())
     for batch_ids in plan_commits([(r[batch], r["n"]) for r in pending], rows_per_commit):
         seq += 1
-        arriving = incoming.filter(F.col(batch).isin(batch_ids))
-        current = (spark.read.parquet(snapshot) if snapshot
-                   else spark.createDataFrame([], incoming.schema))
-        merged = latest_versions(current.unionByName(arriving), key, version)
-        target = os.path.join(root, f"snapshot_{seq:09d}")
-        merged.write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(seq, b, target) for b in batch_ids], COMMIT_LOG_SCHEMA) \
+        arriving = latest_versions(incoming.filter(F.col(batch).isin(batch_ids)), key, version)
+        merged = arriving if current is None else merge_newer(current, arriving, key, version)
+        spark.sql(f"DROP TABLE IF EXISTS {snapshot_table(seq)}")
+        (merged.select(*incoming.columns).write.mode("overwrite").format("parquet")
+         .bucketBy(n_buckets, key).sortBy(key)
+         .option("path", snapshot_path(seq)).saveAsTable(snapshot_table(seq)))
+        spark.createDataFrame([(seq, b, snapshot_path(seq), n_buckets) for b in batch_ids],
+                              COMMIT_LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(os.path.join(root, "_commits"))
-        snapshot = target
+        current = spark.table(snapshot_table(seq))
 
     name = f"{namespace}.{table}"
+    if current is None:
+        current = spark.createDataFrame([], schema)
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if snapshot is None:
-        empty = os.path.join(root, "snapshot_empty")
-        spark.createDataFrame([], incoming.schema).write.mode("overwrite").parquet(empty)
-        snapshot = empty
-    spark.catalog.createTable(name, path=snapshot, source="parquet")
-    return spark.table(name).select(*incoming.columns)
+    if seq > 0:
+        spark.sql(f"CREATE VIEW {name} AS SELECT * FROM {snapshot_table(seq)}")
+        return spark.table(name).select(*incoming.columns)
+    return current.select(*incoming.columns)
