@@ -38,10 +38,12 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
 def scan_contacts(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw contact table with its declared schema, exactly as stored.
 
-    ``source`` is a catalog table name, or a path when ``fmt`` is given and the
-    name is not a table.  Values are not trimmed, recased, filtered or cast.
+    ``source`` is a catalog table name, or a path to files of format ``fmt``
+    (Parquet by default; CSV files with a header row are read with the
+    declared schema).  Values are not trimmed, recased, filtered or cast.
     """
-    if spark.catalog.tableExists(source):
+    is_path = "/" in source or ":" in source
+    if not is_path and spark.catalog.tableExists(source):
         df = spark.table(source)
     elif fmt == "csv":
         df = spark.read.schema(RAW_CONTACT_SCHEMA).option("header", True).csv(source)

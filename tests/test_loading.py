@@ -51,3 +51,29 @@ def test_publish_table_replaces(spark):
     df = spark.range(5)
     publish_table(spark, df, "publish_test", "t")
     assert publish_table(spark, df.limit(2), "publish_test", "t").count() == 2
+
+
+def test_profiled_load_reports_summary_and_failure(spark):
+    from dialmart.plans.mart import LoadFailed, load_with_profile
+    raw = rows.contacts(spark, [{"y": "yes", "age": 30, "duration": 11},
+                                {"y": "Yes", "age": 41, "duration": None},
+                                {"y": None, "age": None, "duration": 20}])
+    summary = load_with_profile(spark, raw, "profile_test").first()
+    assert summary.total_rows == 3
+    assert summary.conversion_rate_pct == 33.33
+    assert summary.avg_age == 35.5 and summary.avg_duration == 15.5
+    with pytest.raises(LoadFailed):
+        load_with_profile(spark, raw.drop("batch_id"), "profile_test")
+    assert spark.table("profile_test.bank_marketing").count() == 3
+
+
+def test_scan_reads_tables_paths_and_delimited_files(spark, tmp_path):
+    from dialmart.sources.tables import scan_contacts
+    raw = rows.contacts(spark, [{}, {"job": " admin. "}])
+    parquet_path = str(tmp_path / "p")
+    raw.write.parquet(parquet_path)
+    assert scan_contacts(spark, parquet_path).collect() == raw.collect()
+    csv_path = str(tmp_path / "c")
+    raw.write.option("header", True).csv(csv_path)
+    got = scan_contacts(spark, csv_path, fmt="csv")
+    assert got.schema == RAW_CONTACT_SCHEMA and got.count() == 2
