@@ -72,7 +72,7 @@ def test_scan_reads_tables_paths_and_delimited_files(spark, tmp_path):
     raw = rows.contacts(spark, [{}, {"job": " admin. "}])
     parquet_path = str(tmp_path / "p")
     raw.write.parquet(parquet_path)
-    assert scan_contacts(spark, parquet_path).collect() == raw.collect()
+    assert sorted(scan_contacts(spark, parquet_path).collect()) == sorted(raw.collect())
     csv_path = str(tmp_path / "c")
     raw.write.option("header", True).csv(csv_path)
     got = scan_contacts(spark, csv_path, fmt="csv")
