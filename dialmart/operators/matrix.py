@@ -19,10 +19,11 @@ block, ``t`` the number of identical copies of the row and ``j`` its index
 among them (copies tie on every sort key, so their pairs with one cell are
 adjacent); and for a cell, ``M`` counts all cells, ``P`` the cells with an
 earlier campaign_type, ``m`` the cells sharing its campaign_type and ``k`` its
-position among them.  Only the contact side needs a global rank, which is
-computed with a range-partitioned sort: the range partitioner splits a hot
-block across tasks, and a small table of per-partition counts turns positions
-into global ranks.
+position among them.  Only the contact side needs a global rank.  Copies are
+first collapsed into one row with a count, then the distinct rows are ranked
+with a range-partitioned sort (which splits a hot block across tasks) and a
+small table of per-partition totals turns positions into global ranks;
+copies are expanded again in chunks spread over tasks.
 """
 
 from __future__ import annotations
@@ -135,47 +136,49 @@ def cell_numbers(rows: list, lead: str, rest: list[str]) -> list[dict]:
 
 
 def rank_rows(df: DataFrame, order: list[str],
-              partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Rank rows in ascending ``order`` (NULLs first), gapless.
-
-    Adds ``_rank`` (1-based position), ``_copies`` (rows sharing the whole
-    key) and ``_copy`` (1-based index among them, following ``_rank``).
-    Returns the ranked rows and their count.
-
-    Rows are range-partitioned on the full key, so a hot key prefix is split
-    across tasks while equal keys stay together; the copy counts and each
-    row's position in its partition are taken in the same stage as the sort.
-    The result is written once to the shared checkpoint folder, fixing the
-    positions before partition sizes are counted; only one row per partition
-    reaches the driver.
+              partitions: int | None = None) -> tuple[DataFrame, int, int]:
+    """Collapse identical rows and rank them in ascending ``order`` (NULLs
+    first), weighted by their number of copies.
+
+    Returns one row per distinct input row with ``_copies`` (how many input
+    rows it stands for) and ``_first`` (1-based position of its first copy
+    among all input rows), the number of input rows and the largest number
+    of copies of one row.
+
+    Copies are counted by an aggregation that combines map-side, so even a
+    group of copies holding a large share of the rows costs one number.  The
+    distinct rows are range-partitioned on the full key (a hot key prefix is
+    split across tasks) and sorted; each row's position in its partition is
+    taken in the same stage and written once to the shared checkpoint folder.
+    Copies before a row within its partition are then summed partition by
+    partition, and a small table of per-partition totals (one row per
+    partition) turns those into global positions.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ties = Window.partitionBy(*order).orderBy(*order)
-    positioned = (df.repartitionByRange(n_parts, *order)
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    positioned = (distinct.repartitionByRange(n_parts, *order)
                   .sortWithinPartitions(*order)
-                  .withColumns({
-                      "_copies": F.count(F.lit(1)).over(
-                          ties.rowsBetween(Window.unboundedPreceding,
-                                           Window.unboundedFollowing)),
-                      "_copy": F.row_number().over(ties).cast("long"),
-                  })
                   .withColumn("_part", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()
                               - F.shiftleft(F.col("_part").cast("long"), 33)))
     positioned = materialize(positioned, "ranked-rows")
-    sizes = sorted((r[0], r[1]) for r in
-                   positioned.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    sizes = sorted((r[0], r[1], r[2]) for r in positioned.groupBy("_part")
+                   .agg(F.sum("_copies"), F.max("_copies")).collect())
     starts, total = [], 0
-    for part, size in sizes:
+    for part, size, _ in sizes:
         starts.append((part, total))
         total += size
     offsets = spark.createDataFrame(starts or [(0, 0)], "_part int, _start bigint")
-    ranked = (positioned.join(F.broadcast(offsets), "_part")
-              .withColumn("_rank", F.col("_start") + F.col("_pos") + 1)
-              .drop("_part", "_pos", "_start"))
-    return ranked, total
+    earlier = Window.partitionBy("_part").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = (positioned
+              .withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+              .join(F.broadcast(offsets), "_part")
+              .withColumn("_first", F.col("_start") + F.col("_before") + 1)
+              .drop("_part", "_pos", "_start", "_before"))
+    return ranked, total, max((m for _, _, m in sizes), default=0)
 
 
 def number_matrix(contacts: DataFrame, cells: DataFrame,
@@ -189,37 +192,51 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
     ``block_keys``, the cell's ``cell_lead``, the contact's ``tie_keys`` and
     the cell's ``cell_rest``.  Rows tied on all of them are identical, so their
     consecutive ids are interchangeable."""
+    spark = contacts.sparkSession
     cols = list(dict.fromkeys((cell_columns or MATRIX_CELL_COLUMNS)
                               + [cell_lead, *cell_rest]))
     cell_rows, cell_schema = collect_cells(cells, cols)
+    n_cells = max(len(cell_rows), 1)
     cell_array = _cells_array(cell_rows, cell_schema,
                               cell_numbers(cell_rows, cell_lead, list(cell_rest)))
 
     order = [*block_keys, *tie_keys]
-    ranked, n_contacts = rank_rows(contacts, order)
+    ranked, n_contacts, most_copies = rank_rows(contacts, order)
     blocks = (ranked.groupBy(*[F.col(k).alias(f"_block_{k}") for k in block_keys])
-              .agg((F.min("_rank") - 1).alias("_block_start"),
-                   F.count(F.lit(1)).alias("_block_size")))
+              .agg((F.min("_first") - 1).alias("_block_start"),
+                   F.sum("_copies").alias("_block_size")))
     blocks = materialize(blocks, "matrix-blocks")
     # One row per (age, job) present; broadcast only below a checked size,
     # otherwise a shuffle join whose skewed partitions adaptive execution splits.
     if blocks.count() <= MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
     on = [F.col(k).eqNullSafe(F.col(f"_block_{k}")) for k in block_keys]
-    located = (ranked.join(blocks, on)
-               .drop(*[f"_block_{k}" for k in block_keys])
-               .withColumn("_in_block", F.col("_rank") - F.col("_block_start")))
-    # Each contact row fans out into one row per cell; spread the contacts
-    # so that one task writes about ``rows_per_task`` pairs.
-    wanted = math.ceil(n_contacts * max(len(cell_rows), 1) / rows_per_task)
-    if wanted > ranked.rdd.getNumPartitions():
-        located = located.repartition(wanted)
+    located = ranked.join(blocks, on).drop(*[f"_block_{k}" for k in block_keys])
+
+    # Copies come back as rows of their own.  A large group of copies is cut
+    # into chunks of at most ``chunk`` rows first.  The distinct rows (or
+    # chunks) are then dealt round-robin over the tasks that expand them, so
+    # every task writes about the same number of pairs, at most about
+    # ``rows_per_task`` once there are enough tasks.
+    chunk = max(1, rows_per_task // n_cells)
+    spread = max(math.ceil(n_contacts * n_cells / rows_per_task),
+                 int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if most_copies > chunk:
+        located = located.withColumn("_chunk", F.explode(F.sequence(
+            F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk).cast("long"))))
+        first_copy = F.col("_chunk") * chunk + 1
+        last_copy = F.least((F.col("_chunk") + 1) * chunk, F.col("_copies"))
+    else:
+        first_copy, last_copy = F.lit(1).cast("long"), F.col("_copies")
+    located = (located.repartition(spread)
+               .withColumn("_copy", F.explode(F.sequence(first_copy, last_copy))))
 
     pairs = located.select("*", F.inline(cell_array))
+    in_block_first = F.col("_first") - F.col("_block_start")
     kpi_id = (F.col("_block_start") * F.col("_cells_total")
               + F.col("_block_size") * F.col("_cells_before")
-              + (F.col("_in_block") - F.col("_copy")) * F.col("_cells_lead")
+              + (in_block_first - 1) * F.col("_cells_lead")
               + (F.col("_cell_pos") - 1) * F.col("_copies") + F.col("_copy"))
     return (pairs.withColumn("kpi_id", kpi_id.cast("long"))
-            .drop("_rank", "_block_start", "_block_size", "_in_block", "_copies", "_copy",
+            .drop("_first", "_block_start", "_block_size", "_copies", "_copy", "_chunk",
                   "_cells_total", "_cells_lead", "_cell_pos", "_cells_before"))

@@ -52,6 +52,30 @@ def test_rank_is_gapless_whatever_the_partitioning(spark):
     contacts = _contacts(spark, 200, 3)
     order = ["age", "job", "contact_id", "loaded_at"]
     for parts in (1, 3, 16):
-        ranked, n = rank_rows(contacts.repartition(5), order, parts)
-        ranks = sorted(r[0] for r in ranked.select("_rank").collect())
-        assert n == contacts.count() and ranks == list(range(1, n + 1))
+        ranked, n, _ = rank_rows(contacts.repartition(5), order, parts)
+        got = sorted((r["_first"], r["_copies"]) for r in ranked.collect())
+        assert n == contacts.count() == sum(c for _, c in got)
+        position = 1
+        for first, copies in got:
+            assert first == position
+            position += copies
+
+
+def test_hot_group_of_copies_is_spread(spark):
+    hot = [(33, "admin.", 7, "2025-01-01 00:00:00")] * 400
+    rest = [(30 + i % 5, "services", i, "2025-01-02 00:00:00") for i in range(50)]
+    contacts = (spark.createDataFrame(hot + rest, "age bigint, job string, contact_id bigint, "
+                                                  "t string")
+                .withColumn("loaded_at", F.to_timestamp("t")).drop("t"))
+    cells = _cells(spark)
+    got = number_matrix(contacts, cells, cell_columns=["campaign_type", "contact_method",
+                                                       "season", "day_category"],
+                        rows_per_task=300)
+    assert got.rdd.getNumPartitions() > 1
+    sizes = got.rdd.glom().map(len).collect()
+    assert max(sizes) < 0.5 * sum(sizes)
+    brute = contacts.crossJoin(cells).withColumn(
+        "kpi_id", F.row_number().over(Window.orderBy(*ORDER)).cast("long"))
+    cols = ["kpi_id", *ORDER]
+    assert sorted(map(tuple, got.select(*cols).collect())) == \
+        sorted(map(tuple, brute.select(*cols).collect()))
