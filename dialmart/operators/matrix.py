@@ -4,8 +4,9 @@ The KPI fact pairs every segmented contact row with every campaign cell.  A
 cell is a combination of four labels with 4, 3, 4 and 3 possible values, so
 there are at most 144 cells whatever the data size.  The cells are therefore
 read once (after a size check) and attached to every contact row as a literal
-array that is exploded in place: no join, no shuffle of the contacts, and the
-matrix is linear in the contacts, each row fanning out into at most 144.
+array that is exploded in place: no join, and the matrix is linear in the
+contacts, each row fanning out into at most 144.  The contact rows are dealt
+round-robin over enough tasks that each writes a bounded number of pairs.
 
 Numbering the pairs in a global sort order would normally need a window
 without partitions, which sends every row through one task.  Because the
@@ -53,6 +54,9 @@ CELL_NUMBER_FIELDS = ("_cells_total", "_cells_before", "_cells_lead", "_cell_pos
 # Largest block table (one row per distinct age and job) that is broadcast.
 MAX_BROADCAST_BLOCKS = 1_000_000
 
+# Largest growth of one task's rows by the plain matrix (rows out per row in).
+FANOUT_PER_TASK = 16
+
 # Target size of one output task of the matrix, in rows.
 PAIR_ROWS_PER_TASK = 4_000_000
 
@@ -103,10 +107,17 @@ def contact_campaign_matrix(contacts: DataFrame, cells: DataFrame,
                             cell_columns: list[str] | None = None) -> DataFrame:
     """Pair every contact row with every cell.
 
-    Each contact row is expanded in place with the (at most 144) cells, so
-    the contacts are streamed once and never shuffled.
+    Each contact row is expanded in place with the (at most 144) cells; the
+    only shuffle is a round-robin deal of the contact rows that keeps each
+    task's output bounded.
     """
     rows, schema = collect_cells(cells, cell_columns or MATRIX_CELL_COLUMNS)
+    # An input partition grows by the number of cells; deal the contacts over
+    # proportionally more tasks so one task writes at most about
+    # FANOUT_PER_TASK input partitions' worth of rows.
+    if len(rows) > FANOUT_PER_TASK:
+        splits = math.ceil(len(rows) / FANOUT_PER_TASK)
+        contacts = contacts.repartition(contacts.rdd.getNumPartitions() * splits)
     return contacts.select("*", F.inline(_cells_array(rows, schema)))
 
 
