@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``dialmart.plans.jobs``.
+"""DuckDB SQL stating what the jobs in ``dialmart.plans.jobs`` return.
 
 Each constant is a DuckDB query over the raw tables registered as views under
 their own names (``bank_contacts``, ``quality_rules``, ``landing_lines``).

@@ -1,5 +1,5 @@
 """Parsing delivered files: invented lines covering every odd case, checked
-against the reference SQL and against hand-written expectations."""
+against their SQL statement and against hand-written expectations."""
 
 import datetime as dt
 import os

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.rounding import round_ratio
 
 
-def _reference(n: int, d: int, digits: int, half: str) -> float:
+def _exact_rounding(n: int, d: int, digits: int, half: str) -> float:
     scaled = Fraction(n, d) * 10**digits
     sign = -1 if scaled < 0 else 1
     mag = abs(scaled)
@@ -38,4 +38,4 @@ def test_matches_exact_fractions(spark, pairs):
     for digits in (0, 1, 2):
         for half in ("away", "even"):
             got = _spark_round(spark, pairs, digits, half)
-            assert got == [_reference(n, d, digits, half) for n, d in pairs]
+            assert got == [_exact_rounding(n, d, digits, half) for n, d in pairs]
