@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.llm import minhash, packing, piece_encoding, projection_forest, quality_classifier, repetition, token_files, warc
+from dialmart.llm import minhash, packing, passage_dedup, piece_encoding, projection_forest, quality_classifier, repetition, text_dedup, token_files, warc
 from dialmart.session import scratch_dir
 from dialmart.sources.tables import read_table
 
@@ -99,3 +99,16 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projection_forest.linked_vectors(vectors).select(
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that stand earlier."""
+    return passage_dedup.remove_passages(documents(spark, tables_dir)).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed",
+        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the byte strings that repeat."""
+    return text_dedup.remove_repeats(documents(spark, tables_dir)).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -181,3 +181,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .select("set_key", F.coalesce("component", "id").alias("component")))
     return (sketches.select("id", "n_shingles", "set_key").join(placed, "set_key", "left")
             .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component the row with
+    the smallest id stays, and once if it repeats.  Rows without an id stay."""
+    found = near_duplicates(docs, id_column, text_column).where("id is not null")
+    ids = materialize(found.groupBy("id").agg(F.min("component").alias("component"), F.count(F.lit(1)).alias("rows"))
+                      .where("component < id or rows > 1"), "duplicates")
+    key = F.col(f"`{id_column}`").cast("long")
+    once = docs.join(ids.select("id"), key == F.col("id"), "left_anti")
+    again = docs.join(ids.where("component = id").select("id"), key == F.col("id"), "left_semi")
+    return once.union(again.dropDuplicates([id_column]))

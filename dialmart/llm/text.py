@@ -18,21 +18,22 @@ from pyspark.sql import types as T
 SLICE_BYTES = 4 << 20
 
 
-def sliced(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``SLICE_BYTES`` of text each,
+def sliced(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows holding about ``most`` bytes of text each,
     so that very long documents never pile up in a worker."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(ends):
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
         yield batch.slice(first, last - first)
         first = last
 
 
 def map_texts(df: DataFrame, text: str, schema: T.StructType,
-              make: Callable[[], Callable[[pa.RecordBatch, pa.Array], list]]) -> DataFrame:
+              make: Callable[[], Callable[[pa.RecordBatch, pa.Array], list]],
+              most: int = SLICE_BYTES) -> DataFrame:
     """Map batches of rows to batches of any length with ``schema``.
 
     ``make`` runs once per task and returns the batch function, which gets the
@@ -41,7 +42,7 @@ def map_texts(df: DataFrame, text: str, schema: T.StructType,
     def run(batches):
         compute = make()
         for batch in batches:
-            for part in sliced(batch, text):
+            for part in sliced(batch, text, most):
                 texts = pc.fill_null(part.column(text), "")
                 yield pa.RecordBatch.from_arrays(compute(part, texts), names=schema.names)
 
