@@ -168,7 +168,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         gone = np.bincount(character, gone, int(character[-1]) + 1)[character] > 0 if len(data) else gone
         left = binaries(data[~gone], run_sums((~gone).astype(np.int64), counts)).cast(pa.string())
         left = pc.if_else(part.column(text_column).is_valid(), left, pa.scalar(None, pa.string()))
-        return [left if c == text_column else part.column(c) for c in docs.columns]
+        return [left if c == text_column else part.column(c) for c in columns]
 
+    columns = docs.columns
     found = repeats(docs, True, id_column, text_column)
     return map_texts(found, text_column, docs.schema, lambda: run)
