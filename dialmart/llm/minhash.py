@@ -36,6 +36,8 @@ BANDS, BAND_ROWS = 24, 5
 LEAST_LIKELY = 0.67
 #: Leaders that a document is compared with, the likeliest of its bands.
 LEADERS = 3
+#: Orders in which bands choose leaders; a large group has a few in each.
+ORDERS = 3
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.random.default_rng(20).integers(1 << 62, size=(2, BANDS * BAND_ROWS), dtype=np.uint64) | np.uint64(1)
@@ -141,11 +143,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = filled.groupBy("set_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
                                           F.first("bits").alias("bits"))
     nodes = materialize(nodes, "nodes")
-    banded = nodes.select("id", F.explode("bands").alias("band"))
-    order = F.xxhash64("id", "band")
+    banded = nodes.select("id", F.posexplode("bands").alias("place", "band"))
+    order = F.xxhash64("id", F.col("place") % ORDERS)
     led = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("b"))
            .where("n > 1").drop("n"))
-    shared = materialize(banded.join(led, "band"), "bands")  # only bands with company
+    shared = materialize(banded.drop("place").join(led, "band"), "bands")  # only bands with company
     bits = nodes.groupBy("id").agg(F.first("bits").alias("bits"))
 
     def likely(pairs: DataFrame) -> DataFrame:
