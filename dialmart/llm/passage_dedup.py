@@ -29,7 +29,8 @@ def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(xxhash.xxh3_64_intdigest), words.counts
 
 
-WORD_WINDOWS = Windows(WINDOW_WORDS, ANCHOR_WORDS, word_tokens, first_stays=True, slice_bytes=4 << 20)
+WORD_WINDOWS = Windows(WINDOW_WORDS, ANCHOR_WORDS, word_tokens, first_stays=True, slice_bytes=4 << 20,
+                       most_fragments=10_000)
 
 
 class WaveletTree:

@@ -9,7 +9,7 @@ differing fragment that shares its anchor with others, one copy is handed, with
 its tokens, to a search that compares the windows themselves.
 
 The search works on all fragments of an anchor at once.  Where one anchor has
-more than ``MOST_FRAGMENTS`` differing fragments, as at the edges of a passage that
+more differing fragments than the search takes, as at the edges of a passage that
 very many texts quote, its windows are compared one by one by hash instead, in
 a sum that Spark combines task by task.
 """
@@ -28,9 +28,6 @@ from pyspark.sql import types as T
 from dialmart.llm.text import binaries, lists, map_texts, offsets, ragged, run_sums
 from dialmart.session import materialize
 
-#: Differing fragments of one anchor that a search takes at once.
-MOST_FRAGMENTS = 200
-
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = np.uint64(34)
 
@@ -40,13 +37,15 @@ class Windows:
     """``size`` tokens a window, ``gram`` tokens an anchor.  ``tokens`` takes texts
     apart: all tokens end to end, and each text's number of them.  With
     ``first_stays`` a window is repeated when an equal one stands earlier, in the
-    order of ids and places; without it, when there is any other."""
+    order of ids and places; without it, when there is any other.  A search takes up to ``most_fragments`` differing fragments of
+    one anchor at once."""
 
     size: int
     gram: int
     tokens: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     first_stays: bool
     slice_bytes: int
+    most_fragments: int
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -203,14 +202,16 @@ def repeated_spans(docs: DataFrame, windows: Windows, item: np.dtype, search: Ca
     keys = [F.coalesce(F.col(f"`{id_column}`").cast("long"), last), F.xxhash64(text)]
     texts = docs.select(keys[0].alias("id"), keys[1].alias("key"), text.alias("text"))
     every = materialize(find_fragments(texts, windows), "fragments")
+    common = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    every = materialize(every.join(common, "gram"), "common-fragments")  # most anchors occur once
     contents = (every.groupBy("gram", "content")
                 .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "anchor", "start", "key", "n")).alias("first")))
     contents = materialize(contents, "contents")
     rivals = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
     wanted = contents.join(rivals, "gram").select("gram", "content", "first.*", "rivals")
     cut = materialize(cut_fragments(texts, wanted, windows), "cut-fragments")
-    found = materialize(search(cut.where(F.col("rivals") <= MOST_FRAGMENTS)).union(
-        search_one_by_one(cut.where(F.col("rivals") > MOST_FRAGMENTS), windows, item)), "repeated-windows")
+    found = materialize(search(cut.where(F.col("rivals") <= windows.most_fragments)).union(
+        search_one_by_one(cut.where(F.col("rivals") > windows.most_fragments), windows, item)), "repeated-windows")
 
     settled = (contents.join(found, ["gram", "content"], "left").where("copies > 1 or spans is not null")
                .select("gram", "content", "copies", "spans", F.struct("first.id", "first.anchor").alias("first")))

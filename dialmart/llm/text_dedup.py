@@ -32,7 +32,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8), counts
 
 
-BYTE_WINDOWS = Windows(WINDOW_BYTES, ANCHOR_BYTES, text_bytes, first_stays=False, slice_bytes=1 << 19)
+BYTE_WINDOWS = Windows(WINDOW_BYTES, ANCHOR_BYTES, text_bytes, first_stays=False, slice_bytes=1 << 19,
+                       most_fragments=2000)
 
 #: Fragments of one anchor in the order of the text after it; ``backwards`` is
 #: the order of the text before it, read from the anchor.
@@ -67,8 +68,8 @@ def agreement(runs: list[bytes], orders: list[np.ndarray]) -> np.ndarray:
     for run, place, agreed in LoserTree([read_run(r) for r in runs]).merge():
         order.append(orders[run][place])
         shared.append(agreed)
-    out = np.zeros((len(order), len(order)), np.int64)
-    shared = np.array(shared)
+    out = np.zeros((len(order), len(order)), np.int32)
+    shared = np.array(shared, np.int32)
     for i in range(len(order) - 1):  # the least agreement of neighbours between them
         out[order[i], order[i + 1:]] = np.minimum.accumulate(shared[i + 1:])
     return np.maximum(out, out.T)
@@ -77,7 +78,7 @@ def agreement(runs: list[bytes], orders: list[np.ndarray]) -> np.ndarray:
 def repeated_in(runs: list[dict], first_stays: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Contents, numbers of windows and marked windows of an anchor's fragments."""
     contents = np.concatenate([np.frombuffer(r["contents"], "<i8") for r in runs])
-    left, n = np.concatenate([np.frombuffer(r["lengths"], "<i4").reshape(-1, 2) for r in runs]).astype(np.int64).T
+    left, n = np.concatenate([np.frombuffer(r["lengths"], "<i4").reshape(-1, 2) for r in runs]).T
     first = offsets(np.array([len(r["contents"]) // 8 for r in runs]))
     after = agreement([r["after"] for r in runs], [np.arange(a, b) for a, b in zip(first, first[1:])])
     before = agreement([r["before"] for r in runs],
@@ -89,7 +90,7 @@ def repeated_in(runs: list[dict], first_stays: bool) -> tuple[np.ndarray, np.nda
         texts, anchors = np.concatenate([np.frombuffer(r["places"], "<i8").reshape(-1, 2) for r in runs]).T
         repeats &= (texts < texts[:, None]) | ((texts == texts[:, None]) & (anchors < anchors[:, None]))
     one, other = np.nonzero(repeats)
-    start = offsets(n)
+    start, n = offsets(n), n.astype(np.int64)
     change = np.zeros(int(start[-1]) + 1, np.int64)
     np.add.at(change, start[one] + low[one, other], 1)
     np.add.at(change, start[one] + high[one, other] + 1, -1)
