@@ -30,7 +30,9 @@ class RememberedIds:
 
     def add(self, texts: list[str], ids: list[list[int]]) -> None:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
+        self.add_runs(texts, np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts)
+
+    def add_runs(self, texts: list[str], flat: np.ndarray, counts: np.ndarray) -> None:
         first = len(self.starts)
         self.entries.update(zip(texts, range(first, first + len(texts))))
         self.starts = np.concatenate([self.starts, offsets(counts)[:-1] + len(self.ids)])
