@@ -8,25 +8,22 @@ with the latest loaded_at; rows sharing contact_id and loaded_at are copies.
 whole row combines map-side, so even a key holding a large share of the rows
 is reduced inside every task before the shuffle.
 
-``upsert_batches`` maintains the same result incrementally as load batches
-arrive.  Keeping the row with the latest loaded_at is associative,
-commutative and idempotent, so merging several batches in one commit gives
-exactly the result of merging them one by one in batch order, and
-reapplying a batch changes nothing.  Each commit writes a new snapshot of
-the keyed table, bucketed by contact_id so the next merge joins without
-shuffling the stored rows, and then appends the batches it covers to a
-commit log; the log append is the commit point, so a run stopped anywhere
-resumes at the first batch the log does not list.
+``upsert_batches`` keeps the same result as load batches arrive.  A merge
+appends the batch's latest rows to the table's changes and then lists the batch
+in its commit log, which is the commit point.  Readers take the latest version
+of each key from the committed changes, so a late batch never undoes a newer
+row, a batch applied twice changes nothing, and a stopped run goes on with the
+first batch that is not listed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dialmart.sources.catalog import ensure_namespace
 
@@ -40,124 +37,88 @@ def latest_versions(rows: DataFrame, key: str = "contact_id",
     return latest.select(key, "_row.*").select(*rows.columns)
 
 
-COMMIT_LOG_SCHEMA = T.StructType([
-    T.StructField("commit_seq", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("snapshot", T.StringType()),
-    T.StructField("buckets", T.LongType()),
-])
+COMMITS = ("seq bigint, source string, batch bigint, rows bigint, latest timestamp, "
+           "change string")
 
 
-def _commit_log(spark: SparkSession, root: str) -> DataFrame:
-    path = os.path.join(root, "_commits")
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """The last commit of every batch."""
     try:
-        return spark.read.schema(COMMIT_LOG_SCHEMA).parquet(path)
+        log = spark.read.schema(COMMITS).parquet(os.path.join(root, "commits"))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], COMMIT_LOG_SCHEMA)
-        raise
-
-
-def plan_commits(batch_sizes: list[tuple[int, int]], rows_per_commit: int) -> list[list[int]]:
-    """Group pending batches, in ascending batch order, into commits of about
-    ``rows_per_commit`` rows (at least one batch each)."""
-    commits, current, size = [], [], 0
-    for batch_id, n in sorted(batch_sizes):
-        if current and size + n > rows_per_commit:
-            commits.append(current)
-            current, size = [], 0
-        current.append(batch_id)
-        size += n
-    if current:
-        commits.append(current)
-    return commits
-
-
-def merge_newer(stored: DataFrame, arriving: DataFrame, key: str, version: str) -> DataFrame:
-    """Keyed merge: an arriving row replaces the stored row of its key only
-    when its ``version`` is later; new keys are inserted.
-
-    A full outer join on the key.  When ``stored`` is bucketed by the key,
-    only the arriving rows are shuffled (into the stored buckets).
-    """
-    columns = stored.columns
-    old = stored.select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"))
-    new = arriving.select(F.col(key).alias("_key"), F.struct(*columns).alias("_new"))
-    newer = F.col("_new").isNotNull() & (
-        F.col("_old").isNull() | (F.col(f"_new.{version}") > F.col(f"_old.{version}")))
-    return (old.join(new, "_key", "full_outer")
-            .select(F.when(newer, F.col("_new")).otherwise(F.col("_old")).alias("_row"))
-            .select("_row.*"))
-
-
-def _register(spark: SparkSession, name: str, path: str, schema: T.StructType,
-              key: str, buckets: int) -> None:
-    """(Re)declare the bucketed snapshot stored at ``path`` in the catalog."""
-    if spark.catalog.tableExists(name):
-        return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
-              f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
-              f"LOCATION '{path}'")
-
-
-def upsert_batches(incoming: DataFrame, namespace: str, table: str = "current_contacts",
-                   key: str = "contact_id", version: str = "loaded_at",
-                   batch: str = "batch_id", rows_per_commit: int = 20_000_000,
-                   buckets: int | None = None) -> DataFrame:
-    """Merge the batches of ``incoming`` into the keyed table ``namespace.table``.
-
-    Batches already listed in the table's commit log are skipped; the others
-    are applied in ascending ``batch`` order, late ones included.  Each
-    snapshot is bucketed by ``key`` (``buckets`` is fixed when the table is
-    first written), so a merge reads the stored rows bucket by bucket and
-    shuffles only the arriving ones.  Returns the keyed table after the last
-    commit.
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], COMMITS)
+    return latest_versions(log, "batch", "seq")
+
+
+def current_rows(spark: SparkSession, root: str, schema, key: str, version: str) -> DataFrame:
+    """The keyed table as committed so far under ``root``."""
+    committed = _commits(spark, root).select("change", F.col("batch").alias("_batch"))
+    if committed.isEmpty():
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(f"{_columns(schema)}, change string, _part string").parquet(
+        os.path.join(root, "changes"))
+    part = F.concat(F.lit("b"), F.coalesce(F.col("_batch").cast("string"), F.lit("")))
+    mine = changes.join(committed.select("change", part.alias("_part")), ["change", "_part"],
+                        "left_semi")
+    return latest_versions(mine.select(*schema.names), key, version)
+
+
+def _columns(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
+                   table: str = "current_contacts", key: str = "contact_id",
+                   version: str = "loaded_at", batch: str = "batch_id") -> DataFrame:
+    """Merge the batches of ``incoming`` into the keyed table of ``namespace``.
+
+    Batches are committed one by one in ascending order, late ones included.  A
+    committed batch is merged again when its number of rows or its latest
+    version differs from what was merged.  ``source`` names where the rows come
+    from; each source has a keyed table of its own.  Returns the keyed table
+    after the last commit.
     """
     spark = incoming.sparkSession
-    root = os.path.join(ensure_namespace(spark, namespace), table)
-    log = _commit_log(spark, root)
-    done = log.agg(F.max("commit_seq").alias("seq"),
-                   F.max_by("snapshot", "commit_seq").alias("snapshot"),
-                   F.max("buckets").alias("buckets")).first()
-    seq = done["seq"] or 0
-    n_buckets = int(done["buckets"] or buckets
-                    or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    schema = incoming.schema
-
-    def snapshot_table(s: int) -> str:
-        return f"{namespace}.{table}__v{s:09d}"
-
-    def snapshot_path(s: int) -> str:
-        return os.path.join(root, f"snapshot_{s:09d}")
-
-    current = None
-    if done["snapshot"]:
-        _register(spark, snapshot_table(seq), done["snapshot"], schema, key, n_buckets)
-        current = spark.table(snapshot_table(seq))
-
-    # One row per pending batch: the batch id and its size.
-    pending = (incoming.join(log.select(F.col("batch_id").alias(batch)), batch, "left_anti")
-               .groupBy(batch).agg(F.count(F.lit(1)).alias("n")).collect())
-    for batch_ids in plan_commits([(r[batch], r["n"]) for r in pending], rows_per_commit):
-        seq += 1
-        arriving = latest_versions(incoming.filter(F.col(batch).isin(batch_ids)), key, version)
-        merged = arriving if current is None else merge_newer(current, arriving, key, version)
-        spark.sql(f"DROP TABLE IF EXISTS {snapshot_table(seq)}")
-        (merged.select(*incoming.columns).write.mode("overwrite").format("parquet")
-         .bucketBy(n_buckets, key).sortBy(key)
-         .option("path", snapshot_path(seq)).saveAsTable(snapshot_table(seq)))
-        spark.createDataFrame([(seq, b, snapshot_path(seq), n_buckets) for b in batch_ids],
-                              COMMIT_LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(os.path.join(root, "_commits"))
-        current = spark.table(snapshot_table(seq))
-
-    name = f"{namespace}.{table}"
-    if current is None:
-        current = spark.createDataFrame([], schema)
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if seq > 0:
-        spark.sql(f"CREATE VIEW {name} AS SELECT * FROM {snapshot_table(seq)}")
-        return spark.table(name).select(*incoming.columns)
-    return current.select(*incoming.columns)
+    name = f"{table}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    root = os.path.join(ensure_namespace(spark, namespace), name)
+    known = {r.batch: (r.rows, r.latest, r.seq) for r in _commits(spark, root).collect()}
+    seq = max((k[2] for k in known.values()), default=0)
+    # one row for each load batch, whatever its size
+    batches = incoming.groupBy(batch).agg(F.count(F.lit(1)), F.max(version)).collect()
+    pending = sorted((r for r in batches if known.get(r[0], ())[:2] != (r[1], r[2])),
+                     key=lambda r: (r[0] is not None, r[0]))
+    if pending:
+        change = uuid.uuid4().hex
+        wanted = spark.createDataFrame([(r[0],) for r in pending], "_wanted bigint")
+        arriving = incoming.join(wanted, F.col(batch).eqNullSafe(F.col("_wanted")), "left_semi")
+        part = F.concat(F.lit("b"), F.coalesce(F.col(batch).cast("string"), F.lit("")))
+        others = [c for c in incoming.columns if c not in (key, batch)]
+        (arriving.groupBy(key, batch).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+         .select(key, batch, "_row.*").select(*incoming.columns, part.alias("_part"))
+         .write.partitionBy("_part").parquet(os.path.join(root, "changes", f"change={change}")))
+        for number, row in enumerate(pending, seq + 1):
+            spark.createDataFrame([(number, source, *row, change)], COMMITS).coalesce(1).write.mode(
+                "append").parquet(os.path.join(root, "commits"))
+    return current_rows(spark, root, incoming.schema, key, version)
+
+
+def late_deliveries(corrections: DataFrame) -> DataFrame:
+    """Rows of each correction batch, how many of them were delivered after a
+    later batch's rows for the same contact, and their mean delay since the call.
+
+    The first delivery of each contact in each batch is found first, so the
+    comparison handles one row for each contact and batch, however often a
+    contact is sent again.
+    """
+    by_batch = corrections.groupBy("contact_id", "batch_id").agg(F.min("delivered_at").alias("first"))
+    later = Window.partitionBy("contact_id").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    overtaken = (by_batch.where("contact_id is not null and batch_id is not null")
+                 .select("contact_id", "batch_id", F.min("first").over(later).alias("overtaken_at")))
+    day = F.to_date(F.to_utc_timestamp("delivered_at", F.current_timezone()))
+    return (corrections.join(overtaken, ["contact_id", "batch_id"], "left")
+            .groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("total_rows"),
+                 F.count_if(F.col("delivered_at") > F.col("overtaken_at")).alias("late_rows"),
+                 F.avg(F.datediff(day, "call_date")).alias("avg_days_after_call")))

@@ -29,11 +29,12 @@ from dialmart.sources.catalog import publish_table as store_table
 from dialmart.sources.catalog import publish_view as expose_view
 from dialmart.sources.contacts import load_contacts as load_raw
 from dialmart.sources.rules import RAW_BINDINGS, Rule, collect_rules
-from dialmart.sources.tables import conform, read_table
+from dialmart.sources.tables import conform, file_pattern, read_table
+from dialmart.streaming import stream_home
 
 DEV_NAMESPACE = "marketing_dev"
-PROD_NAMESPACE = "marketing_prod"
 RAW_NAMESPACE = "bank_marketing"
+STREAM_NAMESPACE = "marketing_stream"
 
 
 # ---------------------------------------------------------------- inputs
@@ -342,7 +343,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_failures(spark: SparkSession, tables_dir: str,
-                   namespace: str = DEV_NAMESPACE + "_test_failures") -> DataFrame:
+                   namespace: str = DEV_NAMESPACE + "_raw_test_failures") -> DataFrame:
     return quality.store_failures(contacts(spark, tables_dir), rules(spark, tables_dir),
                                   RAW_BINDINGS, namespace, ROW_ID)
 
@@ -389,13 +390,13 @@ def load_contacts(spark: SparkSession, tables_dir: str, namespace: str = RAW_NAM
 
 
 def publish_view(spark: SparkSession, tables_dir: str,
-                 name: str = "stg_bank_marketing") -> DataFrame:
+                 name: str = "staged_contacts", namespace: str = DEV_NAMESPACE) -> DataFrame:
     """Staged contacts as a view over the raw table's files."""
     from dialmart.operators.staging import staged_view_sql
     from dialmart.sources.catalog import path_relation
     from dialmart.sources.tables import table_path
     relation = path_relation(table_path(tables_dir, "bank_contacts"))
-    return expose_view(spark, name, staged_view_sql(relation))
+    return expose_view(spark, namespace, name, staged_view_sql(relation))
 
 
 def publish_table(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE,
@@ -413,8 +414,8 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_contact_files(spark: SparkSession, tables_dir: str,
                          namespace: str = RAW_NAMESPACE) -> DataFrame:
-    """Parse received contact files into typed rows (stored with their
-    quarantine as ``<namespace>.contact_file_lines``)."""
+    """Parse received contact files into the table of typed rows; lines that fail
+    go to a quarantine table beside it."""
     from dialmart.sources.landing import ingest_contact_files as ingest
     parsed, _ = ingest(landing_lines(spark, tables_dir), namespace)
     return parsed
@@ -436,9 +437,57 @@ def dedupe_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_contacts(spark: SparkSession, tables_dir: str,
                     namespace: str = RAW_NAMESPACE) -> DataFrame:
-    """Merge contact batches in batch order into ``<namespace>.current_contacts``."""
+    """Merge contact batches in batch order into the keyed table of current contacts."""
     from dialmart.operators.versions import upsert_batches
-    return upsert_batches(contacts(spark, tables_dir), namespace)
+    return upsert_batches(contacts(spark, tables_dir), namespace, source=tables_dir)
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections per batch that a later batch overtook, and the delay since the call."""
+    from dialmart.operators.versions import late_deliveries as overtaken
+    return overtaken(read_table(spark, tables_dir, "contact_corrections"))
+
+
+def conversion_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment's conversion rate as first loaded and after agents' corrections."""
+    from dialmart.functions.rounding import round_ratio
+    from dialmart.operators.versions import latest_versions
+    current = keep_valid(wide_stage(latest_versions(contacts(spark, tables_dir))), rules(spark, tables_dir))
+    corrected = (read_table(spark, tables_dir, "contact_corrections").where(F.col("y").isin("yes", "no"))
+                 .groupBy("contact_id")
+                 .agg(F.max_by("y", F.struct("batch_id", "delivered_at", "correction_id")).alias("corrected")))
+    outcome = F.coalesce("corrected", "subscription")
+    rate = lambda name: round_ratio(F.col(name) * 100, F.col("contacts"))
+    return (with_segments(current).join(corrected, "contact_id", "left").groupBy("customer_segment")
+            .agg(F.count(F.lit(1)).alias("contacts"),
+                 F.count_if(F.col("subscription") == "yes").alias("reported_conversions"),
+                 F.count_if(outcome == "yes").alias("corrected_conversions"),
+                 F.count_if(~outcome.eqNullSafe(F.col("subscription"))).alias("changed_contacts"))
+            .withColumns({"reported_rate": rate("reported_conversions"),
+                          "corrected_rate": rate("corrected_conversions")}))
+
+
+# ------------------------------------------------------------ streaming
+
+def stream_campaign_metrics(spark: SparkSession, tables_dir: str,
+                            namespace: str = STREAM_NAMESPACE) -> DataFrame:
+    """Campaign metrics of all contact files so far; only new files are read."""
+    from dialmart.streaming import campaign_metrics as live
+    home = stream_home(spark, namespace, "campaign_metrics", tables_dir)
+    live.start_campaign_metrics_stream(
+        live.contact_stream(spark, file_pattern(tables_dir, "bank_contacts")), rules(spark, tables_dir),
+        home, f"{home}/checkpoint").awaitTermination()
+    return live.live_metrics(spark, home)
+
+
+def stream_ingest_contacts(spark: SparkSession, tables_dir: str,
+                           namespace: str = STREAM_NAMESPACE) -> DataFrame:
+    """Contact rows of all received lines so far; only new files are parsed."""
+    from dialmart.streaming import ingest as live
+    home = stream_home(spark, namespace, "contact_lines", tables_dir)
+    live.start_ingest_stream(live.line_stream(spark, file_pattern(tables_dir, "landing_lines")),
+                             home, f"{home}/checkpoint").awaitTermination()
+    return live.ingested(spark, home)[0]
 
 
 # ---------------------------------------------------------- whole runs

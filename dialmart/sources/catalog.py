@@ -1,13 +1,13 @@
 """Publishing DataFrames as catalog views and tables.
 
-Tables are stored as Parquet at an explicit location inside their
-namespace's folder, so a rerun, or a new session over the same folder,
-replaces the earlier data rather than tripping over it.
+Each version of a table is stored as Parquet in a folder of its own inside the
+namespace's folder, so readers never meet a table that is half written.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,26 +32,30 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str,
                   table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as ``namespace.table``, fully replacing earlier content.
 
+    The rows go to a new folder first, and the name is switched to it when they
+    are complete; a run that fails half way leaves the old table as it was.
     The namespace is created when missing.  Returns the table read back.
     """
-    location = table_location(spark, namespace, table)
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    fresh = f"{table}__{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").option("path", table_location(spark, namespace, fresh))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{namespace}.{table}")
-    spark.catalog.refreshTable(f"{namespace}.{table}")
+    writer.saveAsTable(f"{namespace}.{fresh}")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(namespace)}.`{table}`")
+    spark.sql(f"ALTER TABLE {_quote(namespace)}.`{fresh}` RENAME TO {_quote(namespace)}.`{table}`")
     return spark.table(f"{namespace}.{table}")
 
 
-def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
-    """Expose ``select_sql`` under ``name`` without storing rows.
+def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str) -> DataFrame:
+    """Expose ``select_sql`` as ``namespace.name`` to all sessions, without storing rows.
 
     The view keeps the SQL text, which Spark analyzes again on every read, so
     each read lists and reads the underlying table or files as they are at
     that moment.  Creating it again under the same name replaces it.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {select_sql}")
-    return spark.table(name)
+    ensure_namespace(spark, namespace)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(namespace)}.`{name}` AS {select_sql}")
+    return spark.table(f"{namespace}.{name}")
 
 
 def path_relation(path: str, fmt: str = "parquet") -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.schema import NUMERIC_FIELDS, RAW_FIELDS
+from dialmart.session import materialize
 from dialmart.sources.catalog import publish_table
 
 N_FIELDS = len(RAW_FIELDS)
@@ -67,8 +68,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parse_counted_lines(first_receipts(lines))
 
 
-def parse_counted_lines(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` for lines already restricted to first receipts."""
+def parse_counted_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """``parse_lines`` for lines already restricted to first receipts, with the
+    ``kept`` columns beside."""
     counted = lines.filter(F.col("line_number") != 1)
     body = _body(F.col("line"))
     data = (counted.filter(body != "")
@@ -91,7 +93,7 @@ def parse_counted_lines(lines: DataFrame) -> DataFrame:
     typed = {n: (values[n].try_cast("long") if n in NUMERIC_FIELDS else values[n])
              for n in RAW_FIELDS}
     return (data.withColumn("reason", reason)
-            .select("file_name", "line_number", "line",
+            .select("file_name", "line_number", "line", *kept,
                     *[F.when(F.col("reason").isNull(), typed[n]).alias(n) for n in RAW_FIELDS],
                     "reason"))
 
@@ -108,21 +110,11 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def ingest_contact_files(lines: DataFrame, namespace: str,
-                         table: str = "contact_file_lines") -> tuple[DataFrame, DataFrame]:
-    """Parse received lines and store the outcome as ``namespace.table``.
-
-    The lines are scanned and parsed once; the result is written as one table
-    partitioned by ``outcome`` (``parsed`` or ``quarantined``), keeping the
-    received text only for quarantined lines.  Returns the typed contact rows
-    and the quarantine, both read back from the stored table, so each read
-    touches only its own partition.
-    """
+def ingest_contact_files(lines: DataFrame, namespace: str, contacts: str = "contact_file_rows",
+                         quarantine: str = "contact_file_quarantine") -> tuple[DataFrame, DataFrame]:
+    """Parse received lines into a typed table of contact rows and a table of the
+    lines that fail, both in ``namespace``, and return them read back."""
     spark = lines.sparkSession
-    outcome = parse_lines(lines).select(
-        "file_name", "line_number", *RAW_FIELDS,
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason",
-        F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined").alias("outcome"))
-    stored = publish_table(spark, outcome, namespace, table, partition_by=["outcome"])
-    return (stored.filter(F.col("outcome") == "parsed").select(*PARSED_COLUMNS),
-            stored.filter(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS))
+    parsed = materialize(parse_lines(lines), "parsed-lines")
+    return (publish_table(spark, parsed_rows(parsed), namespace, contacts),
+            publish_table(spark, quarantined_rows(parsed), namespace, quarantine))

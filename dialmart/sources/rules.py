@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame
 from dialmart.schema import QUALITY_RULES_SCHEMA
 from dialmart.sources.tables import conform
 
-# A rule table is configuration; a larger one means the wrong table was passed.
-MAX_RULES = 10_000
-
 RULE_KINDS = ("not_null", "accepted_values", "accepted_range", "unique")
 
 
@@ -35,10 +32,8 @@ class Rule:
 
 
 def collect_rules(rules_df: DataFrame) -> list[Rule]:
-    """Read the rule rows to the driver (bounded by ``MAX_RULES``)."""
-    rows = conform(rules_df, QUALITY_RULES_SCHEMA, "rule table").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rows")
+    """Read the rule rows, which are configuration, to the driver."""
+    rows = conform(rules_df, QUALITY_RULES_SCHEMA, "rule table").collect()
     rules = []
     for r in rows:
         values = r["accepted_values"]

@@ -15,6 +15,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def file_pattern(tables_dir: str, name: str) -> str:
+    """A pattern for streams, which take a folder of files or a pattern but not
+    the name of a single file."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -46,7 +52,7 @@ def scan_contacts(spark: SparkSession, source: str, fmt: str = "parquet") -> Dat
     if not is_path and spark.catalog.tableExists(source):
         df = spark.table(source)
     elif fmt == "csv":
-        df = spark.read.schema(RAW_CONTACT_SCHEMA).option("header", True).csv(source)
+        df = spark.read.schema(RAW_CONTACT_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(source)
     else:
         df = spark.read.format(fmt).load(source)
     return conform(df, RAW_CONTACT_SCHEMA, what=f"contact table {source}")

@@ -1,2 +1,16 @@
 """Incremental versions of the campaign cell metrics and the file ingest,
 built on Structured Streaming with checkpointed progress."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from dialmart.sources.catalog import table_location
+
+
+def stream_home(spark: SparkSession, namespace: str, name: str, source: str) -> str:
+    """The folder that holds a stream's results and its checkpoint together, the
+    same for every run over one source."""
+    return table_location(spark, namespace, f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}")

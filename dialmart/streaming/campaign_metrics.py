@@ -4,22 +4,24 @@ The stream keeps, in Spark's checkpointed state store, the additive partial
 sums per (campaign cell, attempt count) that the batch job computes in its
 first aggregation level.  Those groups are few and bounded by the labels and
 the accepted attempt counts, so every micro-batch emits the complete partial
-table, and ``foreachBatch`` folds it into the cell metrics and replaces the
-published table.  Because the state only ever adds rows, every delivered row
+table, and ``foreachBatch`` folds it into the cell metrics and stores them under
+the micro-batch's number; readers take the last.  Because the state only ever adds rows, every delivered row
 counts once whatever its arrival order, and a restart from the checkpoint
-neither loses nor double counts rows; rewriting the whole small result makes
-a replayed micro-batch harmless.
+neither loses nor double counts rows; a replayed micro-batch writes the same
+small result again.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialmart.operators.aggregates import campaign_metrics_from_partials, campaign_partials
 from dialmart.operators.staging import stage_contacts_wide, valid_contacts
 from dialmart.schema import RAW_CONTACT_SCHEMA
-from dialmart.sources.catalog import publish_table
 from dialmart.sources.rules import Rule
 
 
@@ -30,19 +32,25 @@ def contact_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1)
             .parquet(folder))
 
 
-def start_campaign_metrics_stream(contacts: DataFrame, rules: list[Rule], namespace: str,
-                                  checkpoint: str, table: str = "campaign_metrics_live",
-                                  available_now: bool = True) -> StreamingQuery:
-    """Start the stream; after each micro-batch ``namespace.table`` holds the
-    metrics of every row received so far."""
-    spark = contacts.sparkSession
+def start_campaign_metrics_stream(contacts: DataFrame, rules: list[Rule], output: str,
+                                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream; after each micro-batch ``output`` holds the metrics of
+    every row received so far."""
     partials = campaign_partials(valid_contacts(stage_contacts_wide(contacts), rules))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(spark, campaign_metrics_from_partials(batch), namespace, table)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (campaign_metrics_from_partials(batch).coalesce(1).write.mode("overwrite")
+         .parquet(os.path.join(output, "metrics", f"micro_batch={batch_id}")))
 
     writer = (partials.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+              .foreachBatch(store))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def live_metrics(spark: SparkSession, output: str) -> DataFrame:
+    """The metrics after the last micro-batch."""
+    stored = spark.read.parquet(os.path.join(output, "metrics"))
+    last = stored.agg(F.max("micro_batch")).first()[0]
+    return stored.where(F.col("micro_batch").eqNullSafe(F.lit(last))).drop("micro_batch")

@@ -1,20 +1,13 @@
 """Parsing contact file lines continuously as they are received.
 
-Each micro-batch is handled by ``foreachBatch``:
-
-1. The receipts registry (file name and first receipt time of every file
-   seen in earlier micro-batches) decides which lines count: a line counts
-   when its receipt is the earliest known receipt of its file, so a file
-   received again later adds nothing, while a receipt spread over several
-   micro-batches is still taken whole.
-2. Counted lines are parsed exactly as in the batch ingest.
-3. Parsed rows, quarantined lines and the new registry entries are written
-   into folders partitioned by micro-batch id, replacing that partition only.
-
-Spark's checkpoint replays an unfinished micro-batch with the same id and
-rows; the replay overwrites its own partition and reads only the registry of
-earlier micro-batches, so a restart produces no duplicates.  The registry
-grows with the number of files, not lines.
+Each micro-batch parses all its lines exactly as the batch ingest does, and
+stores them with the time of their receipt, beside the receipts it has seen.
+Readers take the lines of each file's earliest receipt, so a file received again
+adds nothing, also when the earlier receipt arrives last.
+
+Spark's checkpoint replays an unfinished micro-batch with the same number and
+rows, and the replay overwrites its own partition, so a restart produces no
+duplicates.  The receipts grow with the number of files, not lines.
 """
 
 from __future__ import annotations
@@ -28,9 +21,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dialmart.schema import CONTACT_FIELDS_SCHEMA, LANDING_SCHEMA
-from dialmart.sources.landing import PARSED_COLUMNS, QUARANTINE_COLUMNS, parse_counted_lines
+from dialmart.sources.landing import parse_counted_lines, parsed_rows, quarantined_rows
 
 BATCH = "micro_batch"
+RECEIPTS = "file_name string, received_at timestamp"
+LINES = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("received_at", T.TimestampType()),
+    *CONTACT_FIELDS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -57,36 +55,12 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def start_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the stream; parsed rows, quarantine and the receipts registry go
-    under ``output`` (``parsed``, ``quarantine``, ``receipts``)."""
-    spark = lines.sparkSession
-    receipts_path = os.path.join(output, "receipts")
-
+    """Start the stream; parsed lines and receipts go under ``output``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = (_read(spark, receipts_path,
-                       f"file_name string, first_received_at timestamp, {BATCH} bigint")
-                 .filter(F.col(BATCH) < batch_id)
-                 .select(F.col("file_name").alias("_known_file"), "first_received_at"))
-        here = (batch.groupBy(F.col("file_name").alias("_file"))
-                .agg(F.min("received_at").alias("_batch_first")))
-        firsts = (here.join(known, here["_file"] == known["_known_file"], "left")
-                  .select("_file", F.least(F.coalesce("first_received_at", "_batch_first"),
-                                           "_batch_first").alias("_first"),
-                          F.col("first_received_at").isNull().alias("_new")))
-        counted = (batch.join(firsts, (batch["file_name"] == firsts["_file"])
-                              & (batch["received_at"] == firsts["_first"]), "inner")
-                   .drop("_file", "_first", "_new"))
-        parsed = parse_counted_lines(counted).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        parsed = parsed.persist()
-        _write(parsed.filter(F.col("reason").isNull())
-               .select(*PARSED_COLUMNS, BATCH), os.path.join(output, "parsed"))
-        _write(parsed.filter(F.col("reason").isNotNull())
-               .select(*QUARANTINE_COLUMNS, BATCH), os.path.join(output, "quarantine"))
-        parsed.unpersist()
-        _write(firsts.filter("_new").select(F.col("_file").alias("file_name"),
-                                            F.col("_first").alias("first_received_at"),
-                                            F.lit(batch_id).cast("long").alias(BATCH)),
-               receipts_path)
+        number = F.lit(batch_id).cast("long").alias(BATCH)
+        _write(parse_counted_lines(batch, "received_at").select("*", number), os.path.join(output, "lines"))
+        _write(batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+               .select("*", number), os.path.join(output, "receipts"))
 
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(handle))
@@ -95,12 +69,9 @@ def start_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
 
 
 def ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
-    """Parsed rows and quarantine written so far by the stream."""
-    parsed_schema = T.StructType(
-        [T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType())]
-        + list(CONTACT_FIELDS_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
-    quarantine_schema = (f"file_name string, line_number bigint, line string, reason string, "
-                         f"{BATCH} bigint")
-    parsed = _read(spark, os.path.join(output, "parsed"), parsed_schema)
-    quarantine = _read(spark, os.path.join(output, "quarantine"), quarantine_schema)
-    return parsed.select(*PARSED_COLUMNS), quarantine.select(*QUARANTINE_COLUMNS)
+    """Parsed rows and quarantine of the lines received so far."""
+    receipts = _read(spark, os.path.join(output, "receipts"), RECEIPTS)
+    first = receipts.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    lines = _read(spark, os.path.join(output, "lines"), LINES).join(
+        first, ["file_name", "received_at"], "left_semi")
+    return parsed_rows(lines), quarantined_rows(lines)

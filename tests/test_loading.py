@@ -38,13 +38,13 @@ def test_view_reads_current_content(spark, tmp_path):
     from dialmart.sources.catalog import path_relation
     path = str(tmp_path / "contacts")
     rows.contacts(spark, [{}, {"age": 12}]).write.parquet(path)
-    view = publish_view(spark, "contacts_view", staged_view_sql(path_relation(path)))
+    view = publish_view(spark, "view_test", "contacts_view", staged_view_sql(path_relation(path)))
     assert view.count() == 1 and "subscription" in view.columns
     rows.contacts(spark, [{"age": 70}]).write.mode("append").parquet(path)
-    assert spark.table("contacts_view").count() == 2
-    publish_view(spark, "contacts_view",
+    assert spark.newSession().table("view_test.contacts_view").count() == 2
+    publish_view(spark, "view_test", "contacts_view",
                  staged_view_sql(path_relation(path)) + " AND age >= 50")
-    assert spark.table("contacts_view").count() == 1
+    assert spark.newSession().table("view_test.contacts_view").count() == 1
 
 
 def test_publish_table_replaces(spark):
@@ -77,3 +77,29 @@ def test_scan_reads_tables_paths_and_delimited_files(spark, tmp_path):
     raw.write.option("header", True).csv(csv_path)
     got = scan_contacts(spark, csv_path, fmt="csv")
     assert got.schema == RAW_CONTACT_SCHEMA and got.count() == 2
+
+
+def test_a_failed_write_leaves_the_old_table(spark):
+    publish_table(spark, spark.range(5), "publish_failed", "t")
+    with pytest.raises(Exception):
+        publish_table(spark, spark.range(9).select(F.raise_error(F.lit("broken")).alias("id")), "publish_failed", "t")
+    assert spark.table("publish_failed.t").count() == 5
+
+
+def test_a_failing_profile_does_not_stop_the_load(spark, monkeypatch):
+    from dialmart.plans import mart
+    monkeypatch.setattr(mart, "profile_contacts", lambda contacts: 1 / 0)
+    assert mart.load_with_profile(spark, rows.contacts(spark, [{}]), "profile_failed").first().total_rows == 1
+
+
+def test_runs_of_the_data_tests_have_a_result_and_stored_failures(spark):
+    from dialmart.operators.staging import stage_contacts_wide
+    from dialmart.plans import mart
+    from dialmart.sources.rules import Rule
+    staged = stage_contacts_wide(rows.contacts(spark, [{"job": None}, {"job": "admin."}]))
+    rule = lambda most: Rule(1, "contacts", "not_null", "job", None, None, None, 0, most)
+    for most, status in ((0, "failed"), (5, "passed")):
+        mart.run_data_tests(staged, [rule(most)], "data_test_runs")
+        assert mart.last_test_run(spark, "data_test_runs").status == status
+    stored = spark.table("data_test_runs.failures_rule_1").collect()
+    assert [(r.rule_id, r.column_name) for r in stored] == [(1, "job")]

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from dialmart.operators.versions import latest_versions, plan_commits, upsert_batches
+from dialmart.operators.versions import late_deliveries, latest_versions, upsert_batches
 from tests import rows
 
 
@@ -33,28 +33,38 @@ def test_latest_versions(spark):
     assert len(got) == 3
 
 
-def test_plan_commits_keeps_batch_order():
-    assert plan_commits([(3, 5), (1, 5), (2, 5)], 10) == [[1, 2], [3]]
-    assert plan_commits([(1, 50)], 10) == [[1]]
-    assert plan_commits([], 10) == []
+def test_upsert_commits_batch_by_batch_and_goes_on_after_a_stop(spark, monkeypatch):
+    data = _deliveries(spark)
+    first = upsert_batches(data.filter(F.col("batch_id") <= 2), "upsert_test")
+    assert {r.contact_id for r in first.collect()} == {1, 2}
+    assert _as_set(upsert_batches(data, "upsert_test")) == _as_set(latest_versions(data))
+    # a part of the known rows alone changes nothing that is newer
+    again = upsert_batches(data.filter(F.col("batch_id") == 3), "upsert_test")
+    assert _as_set(again) == _as_set(latest_versions(data))
 
 
-def test_upsert_equals_dedupe_and_resumes(spark):
-    rows_ = _deliveries(spark)
-    expected = _as_set(latest_versions(rows_))
-    first = upsert_batches(rows_.filter(F.col("batch_id") <= 2), "upsert_test", rows_per_commit=1)
-    assert {r.contact_id for r in first.collect()} == {1, 2}
-    final = upsert_batches(rows_, "upsert_test", rows_per_commit=1)
-    assert _as_set(final) == expected
-    again = upsert_batches(rows_.filter(F.col("batch_id") == 3), "upsert_test")
-    assert _as_set(again) == expected
-
-
-def test_reapplying_merged_batches_changes_nothing(spark):
-    rows_ = _deliveries(spark)
-    base = _as_set(upsert_batches(rows_, "upsert_twice", rows_per_commit=2))
-    assert _as_set(upsert_batches(rows_, "upsert_twice")) == base
-    # The same deliveries under new batch ids are merged again, to no effect.
-    replay = rows_.withColumn("batch_id", F.col("batch_id") + 100)
-    after = upsert_batches(replay, "upsert_twice")
-    assert _as_set(after.drop("batch_id")) == {r[:-2] + r[-1:] for r in base}
+def test_new_rows_of_a_known_batch_are_merged(spark):
+    data = _deliveries(spark)
+    half = data.filter("contact_id = 1")
+    assert _as_set(upsert_batches(half, "upsert_grown")) == _as_set(latest_versions(half))
+    assert _as_set(upsert_batches(data, "upsert_grown")) == _as_set(latest_versions(data))
+
+
+def test_sources_have_tables_of_their_own(spark):
+    data = _deliveries(spark)
+    upsert_batches(data, "upsert_sources", "one")
+    other = data.filter("contact_id <> 1").withColumn("duration", F.lit(5).cast("long"))
+    assert _as_set(upsert_batches(other, "upsert_sources", "two")) == _as_set(latest_versions(other))
+    assert _as_set(upsert_batches(data, "upsert_sources", "one")) == _as_set(latest_versions(data))
+
+
+def test_late_deliveries(spark):
+    day = lambda n: dt.datetime(2025, 1, n, 12)
+    rows_ = [(1, 10, dt.date(2025, 1, 1), day(5)),   # after batch 11 for the same contact
+             (1, 10, None, day(2)),                  # before it
+             (1, 11, dt.date(2025, 1, 1), day(3)),
+             (1, 12, dt.date(2025, 1, 8), day(3)),   # as early as batch 11, and before its call
+             (2, 10, dt.date(2025, 1, 1), day(9)), (None, 11, None, day(9)), (None, 13, None, day(1))]
+    got = late_deliveries(spark.createDataFrame(
+        rows_, "contact_id long, batch_id long, call_date date, delivered_at timestamp"))
+    assert {tuple(r) for r in got.collect()} == {(10, 3, 1, 6.0), (11, 2, 0, 2.0), (12, 1, 0, -5.0), (13, 1, 0, None)}
