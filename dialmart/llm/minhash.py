@@ -145,8 +145,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = materialize(nodes, "nodes")
     banded = nodes.select("id", F.posexplode("bands").alias("place", "band"))
     order = F.xxhash64("id", F.col("place") % ORDERS)
-    led = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("b"))
-           .where("n > 1").drop("n"))
+    led = materialize(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("b"))
+                      .where("n > 1").drop("n"), "leaders")  # on its own, so that the join can split large bands
     shared = materialize(banded.drop("place").join(led, "band"), "bands")  # only bands with company
     bits = nodes.groupBy("id").agg(F.first("bits").alias("bits"))
 

@@ -202,7 +202,9 @@ def repeated_spans(docs: DataFrame, windows: Windows, item: np.dtype, search: Ca
     keys = [F.coalesce(F.col(f"`{id_column}`").cast("long"), last), F.xxhash64(text)]
     texts = docs.select(keys[0].alias("id"), keys[1].alias("key"), text.alias("text"))
     every = materialize(find_fragments(texts, windows), "fragments")
-    common = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # stored on its own, so that the join can split an anchor that very many texts hold
+    common = materialize(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"),
+                         "common-anchors")
     every = materialize(every.join(common, "gram"), "common-fragments")  # most anchors occur once
     contents = (every.groupBy("gram", "content")
                 .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "anchor", "start", "key", "n")).alias("first")))
