@@ -3,8 +3,10 @@
 Each document is the set of its runs of five words.  Documents that agree in a
 whole band of MinHash minima become candidates; only the low bits of the minima
 are kept beside, packed into a few words, and their bit counts, corrected for
-chance agreement, tell how similar two candidates are likely to be.  Likely
-pairs are confirmed on the full sets.
+chance agreement, tell how similar two candidates are likely to be.  Beside them
+stand the parities of the set, dealt over many bits: two sets differ in no fewer
+shingles than parities, which rules pairs out for certain.  The other likely pairs
+are confirmed on the full sets.
 
 Equal sets are handled once.  Within a band, documents are first compared with
 one leader; only documents that leaders leave in different components are then
@@ -38,6 +40,8 @@ LEAST_LIKELY = 0.67
 LEADERS = 3
 #: Orders in which bands choose leaders; a large group has a few in each.
 ORDERS = 3
+#: Parities kept of each set, a power of two.
+PARITIES = 1024
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.random.default_rng(20).integers(1 << 62, size=(2, BANDS * BAND_ROWS), dtype=np.uint64) | np.uint64(1)
@@ -66,8 +70,19 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys["hash"].copy(), np.bincount(keys["row"], minlength=len(counts)).astype(np.int64)
 
 
+def parities(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, whether the number of its shingles dealt to each of the
+    ``PARITIES`` places is odd, packed into words."""
+    places = (sets * BASE) >> np.uint64(65 - PARITIES.bit_length())
+    words = np.zeros((len(sizes), PARITIES // 64), np.uint64)
+    at = np.repeat(np.arange(len(sizes)), sizes) * words.shape[1] + (places >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(words.reshape(-1), at, np.uint64(1) << (places & np.uint64(63)))
+    return words
+
+
 def sketch(texts: pa.Array) -> list[pa.Array]:
-    """Size, key, bands and packed low bits of each text's set."""
+    """Size, key and bands of each text's set, and its packed bits: the low bits
+    of its minima in four words, then its parities."""
     sets, sizes = shingle_sets(texts)
     ends = offsets(sizes)
     keys = [xxhash.xxh3_128_digest(sets[a:b]) for a, b in zip(ends, ends[1:])]
@@ -87,7 +102,7 @@ def sketch(texts: pa.Array) -> list[pa.Array]:
     fixed = lambda x: pa.ListArray.from_arrays(
         pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(x.ravel().view(np.int64)))
     return [pa.array(sizes), pa.array(keys, pa.binary()), fixed(np.ascontiguousarray(bands)),
-            fixed(np.stack(packed, 1))]
+            fixed(np.hstack([np.stack(packed, 1), parities(sets, sizes)]))]
 
 
 def likely_similarity(a: str, b: str) -> Column:
@@ -98,6 +113,16 @@ def likely_similarity(a: str, b: str) -> Column:
     return 1 - differ / (BANDS * BAND_ROWS) * 4 / 3
 
 
+def may_link(a: str, b: str) -> Column:
+    """Whether two sketched sets, each with ``bits`` and ``n_shingles``, can be
+    similar enough: their parities allow it, and their minima make it likely."""
+    differ = reduce(lambda x, y: x + y, (
+        F.expr(f"bit_count({a}.bits[{k}] ^ {b}.bits[{k}])") for k in range(4, 4 + PARITIES // 64)))
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return ((100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * both) & (
+        likely_similarity(f"{a}.bits", f"{b}.bits") >= LEAST_LIKELY)
+
+
 def similar(texts_a: pa.Array, texts_b: pa.Array) -> np.ndarray:
     """Whether the full sets of each pair of texts are similar enough."""
     both = pa.concat_arrays([texts_a, texts_b]).dictionary_encode()
@@ -140,21 +165,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # one node for each distinct set, and all of an id's sets in one node
     filled = sketches.where("n_shingles > 0 and id is not null")
-    nodes = filled.groupBy("set_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
-                                          F.first("bits").alias("bits"))
+    nodes = filled.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                                          F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     nodes = materialize(nodes, "nodes")
     banded = nodes.select("id", F.posexplode("bands").alias("place", "band"))
     order = F.xxhash64("id", F.col("place") % ORDERS)
     led = materialize(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("b"))
                       .where("n > 1").drop("n"), "leaders")  # on its own, so that the join can split large bands
     shared = materialize(banded.drop("place").join(led, "band"), "bands")  # only bands with company
-    bits = nodes.groupBy("id").agg(F.first("bits").alias("bits"))
+    bits = nodes.select("id", "n_shingles", "bits")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(bits.withColumnsRenamed({"id": "a", "bits": "bits_a"}), "a")
-                .join(bits.withColumnsRenamed({"id": "b", "bits": "bits_b"}), "b")
-                .withColumn("likely", likely_similarity("bits_a", "bits_b"))
-                .where(F.col("likely") >= LEAST_LIKELY).drop("bits_a", "bits_b"))
+        return (pairs.join(bits.select(F.col("id").alias("a"), F.struct("n_shingles", "bits").alias("x")), "a")
+                .join(bits.select(F.col("id").alias("b"), F.struct("n_shingles", "bits").alias("y")), "b")
+                .where(may_link("x", "y"))
+                .select("a", "b", likely_similarity("x.bits", "y.bits").alias("likely")))
 
     likeliest = F.slice(F.sort_array(F.collect_set(F.struct("likely", "b")), asc=False), 1, LEADERS)
     pairs = (likely(shared.where("id != b").select(F.col("id").alias("a"), "b").distinct())
@@ -167,13 +192,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # documents of a band that its leaders left apart
     components = materialize(connected_components(links), "components")
     placed = (shared.select("id", "band").join(components, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")).join(bits, "id"))
+              .withColumn("component", F.coalesce("component", "id")))
     apart = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    open_bands = materialize(placed.join(apart, "band"), "open-bands")
+    open_bands = materialize(placed.join(apart, "band").join(bits, "id"), "open-bands")
     x, y = open_bands.alias("x"), open_bands.alias("y")
     rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                   & (likely_similarity("x.bits", "y.bits") >= LEAST_LIKELY))
+                   & may_link("x", "y"))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     more = materialize(confirm(rest, texts), "confirmed")
     if more.head(1):

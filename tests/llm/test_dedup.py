@@ -5,7 +5,7 @@ import pytest
 
 from dialmart.llm import passage_dedup, text_dedup
 from dialmart.llm.components import connected_components
-from dialmart.llm.minhash import near_duplicates, one_of_each
+from dialmart.llm.minhash import near_duplicates, one_of_each, parities
 from dialmart.llm.projection_forest import linked_vectors
 from dialmart.llm.string_runs import LoserTree, common_prefix, read_run, write_run
 from tests.llm.texts import frame, odd_texts, prose
@@ -135,6 +135,17 @@ def test_components_of_chains_stars_and_loops(spark):
     assert len(rows) == len(wanted) and {r.id: r.component for r in rows} == wanted
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(8)
+    base = rng.integers(1 << 62, size=3000, dtype=np.uint64)
+    sets = [np.unique(base[rng.random(3000) < share]) for share in (1, 0.99, 0.9, 0.5, 0.01, 0)]
+    words = parities(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, x in zip(sets, words):
+        for b, y in zip(sets, words):
+            differ = int(np.bitwise_count(x ^ y).sum())
+            assert differ <= len(np.setxor1d(a, b)) and (len(np.setxor1d(a, b)) - differ) % 2 == 0
+
+
 def test_linked_vectors_are_those_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((300, 16))
