@@ -37,6 +37,24 @@ def latest_versions(rows: DataFrame, key: str = "contact_id",
     return latest.select(key, "_row.*").select(*rows.columns)
 
 
+def version_history(rows: DataFrame, key: str = "contact_id", time: str = "loaded_at",
+                    batch: str = "batch_id") -> DataFrame:
+    """Every version of each key with the time it was valid.
+
+    A delivery that repeats the one before it starts no version.  Copies of a
+    delivery are combined inside each task first, so a window handles one row
+    for each key and delivery time; it reads them in order and can spill.
+    """
+    content = [c for c in rows.columns if c not in (key, time, batch)]
+    deliveries = rows.drop(batch).dropDuplicates([key, time])
+    in_order = Window.partitionBy(key).orderBy(time)
+    started = (deliveries.withColumn("_before", F.lag(F.struct(*content)).over(in_order))
+               .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*content))))
+    return started.select(
+        key, F.row_number().over(in_order).cast("long").alias("version"), *content,
+        F.col(time).alias("valid_from"), F.lead(time).over(in_order).alias("valid_to"))
+
+
 COMMITS = ("seq bigint, source string, batch bigint, rows bigint, latest timestamp, "
            "change string")
 

@@ -422,6 +422,31 @@ DEDUPE_CONTACTS_SQL = """SELECT * EXCLUDE (_rn) FROM (
   FROM bank_contacts) WHERE _rn = 1"""
 UPSERT_CONTACTS_SQL = DEDUPE_CONTACTS_SQL
 
+_CONTENT = ", ".join(["client_id", *RAW_FIELDS, *ECONOMIC_FIELDS])
+CONTACT_HISTORY_SQL = f"""WITH deliveries AS (
+  SELECT DISTINCT ON (contact_id, loaded_at) *, row({_CONTENT}) AS content FROM bank_contacts),
+compared AS (
+  SELECT *, lag(content) OVER w AS earlier, row_number() OVER w AS nth FROM deliveries
+  WINDOW w AS (PARTITION BY contact_id ORDER BY loaded_at))
+SELECT contact_id, row_number() OVER w AS version, {_CONTENT}, loaded_at AS valid_from,
+  lead(loaded_at) OVER w AS valid_to
+FROM compared WHERE nth = 1 OR content IS DISTINCT FROM earlier
+WINDOW w AS (PARTITION BY contact_id ORDER BY loaded_at)"""
+
+CLIENT_OVERVIEW_SQL = f"""WITH latest AS ({DEDUPE_CONTACTS_SQL}),
+grouped AS (SELECT *, {AGE_SEGMENT} AS age_segment, {JOB_SEGMENT} AS job_segment,
+  {EDUCATION_SEGMENT} AS education_segment, {FINANCIAL_RISK} AS financial_risk FROM latest),
+labelled AS (SELECT *, {CUSTOMER_SEGMENT} AS customer_segment FROM grouped),
+ranked AS (SELECT *, {CONTACT_PRIORITY} AS contact_priority, row_number() OVER (
+  PARTITION BY client_id ORDER BY loaded_at DESC, contact_id DESC) AS nth
+  FROM labelled WHERE client_id IS NOT NULL)
+SELECT client_id, count(*) AS contacts, count(*) FILTER (y = 'yes') AS conversions,
+  count(*) FILTER (contact = 'cellular') AS mobile_contacts,
+  count(*) FILTER (contact = 'telephone') AS phone_contacts, max(loaded_at) AS last_loaded_at,
+  max(customer_segment) FILTER (nth = 1) AS customer_segment,
+  max(contact_priority) FILTER (nth = 1) AS contact_priority
+FROM ranked GROUP BY client_id"""
+
 # ------------------------------------------------------- delivered files
 
 _NUMERIC = ("age", "duration", "campaign", "pdays", "previous")

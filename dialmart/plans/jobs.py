@@ -442,6 +442,43 @@ def upsert_contacts(spark: SparkSession, tables_dir: str,
     return upsert_batches(contacts(spark, tables_dir), namespace, source=tables_dir)
 
 
+def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each contact record with the time it was valid."""
+    from dialmart.operators.versions import version_history
+    return version_history(contacts(spark, tables_dir))
+
+
+def client_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts, channels and subscriptions of each client, with the segment and
+    priority of the client's latest contact.
+
+    Every measure combines inside each task, so the placeholder client of
+    unidentified prospects may hold any share of the contacts.
+    """
+    from dialmart.operators.versions import latest_versions
+    current = with_segments(latest_versions(contacts(spark, tables_dir))).where("client_id is not null")
+    latest = F.struct("loaded_at", "contact_id")
+    return (current.groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("contacts"),
+                 F.count_if(F.col("y") == "yes").alias("conversions"),
+                 F.count_if(F.col("contact") == "cellular").alias("mobile_contacts"),
+                 F.count_if(F.col("contact") == "telephone").alias("phone_contacts"),
+                 F.max("loaded_at").alias("last_loaded_at"),
+                 F.max_by("customer_segment", latest).alias("customer_segment"),
+                 F.max_by("contact_priority", latest).alias("contact_priority")))
+
+
+def subscription_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each valid contact is to subscribe, judged before the call.
+
+    Every fifth contact id is held out from learning, to measure the scores.
+    """
+    from dialmart.operators.propensity import subscription_scores
+    from dialmart.operators.versions import latest_versions
+    current = keep_valid(wide_stage(latest_versions(contacts(spark, tables_dir))), rules(spark, tables_dir))
+    return subscription_scores(current, F.col("contact_id") % 5 == 0)
+
+
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections per batch that a later batch overtook, and the delay since the call."""
     from dialmart.operators.versions import late_deliveries as overtaken

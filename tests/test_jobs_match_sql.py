@@ -69,6 +69,8 @@ CASES = {
     "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_SUMMARY_SQL),
     "conversion_by_attempt": (jobs.conversion_by_attempt, sql.CONVERSION_BY_ATTEMPT_SQL),
     "dedupe_contacts": (jobs.dedupe_contacts, sql.DEDUPE_CONTACTS_SQL),
+    "contact_history": (jobs.contact_history, sql.CONTACT_HISTORY_SQL),
+    "client_overview": (jobs.client_overview, sql.CLIENT_OVERVIEW_SQL),
     "segment_cell_conversion": (jobs.segment_cell_conversion,
                                 sql.SEGMENT_CELL_CONVERSION_SQL),
     "load_with_profile": (jobs.load_with_profile, sql.LOAD_WITH_PROFILE_SQL),

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from dialmart.operators.versions import late_deliveries, latest_versions, upsert_batches
+from dialmart.operators.versions import late_deliveries, latest_versions, upsert_batches, version_history
 from tests import rows
 
 
@@ -58,6 +58,17 @@ def test_sources_have_tables_of_their_own(spark):
     assert _as_set(upsert_batches(data, "upsert_sources", "one")) == _as_set(latest_versions(data))
 
 
+def test_history_keeps_changes_back_and_skips_repeats(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    data = [{"contact_id": 1, "loaded_at": day(n), "batch_id": b, "job": job, "euribor3m": rate}
+            for n, b, job, rate in [(1, 9, "student", None), (2, 1, "student", None),  # a repeat
+                                    (3, 2, "Student", None), (4, 3, "student", None),
+                                    (5, 4, "student", float("nan")), (6, 5, "student", float("nan"))]]
+    got = version_history(rows.contacts(spark, data + data[3:4])).orderBy("version").collect()
+    assert [(r.version, r.job, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [
+        (1, "student", 1, 3), (2, "Student", 3, 4), (3, "student", 4, 5), (4, "student", 5, None)]
+
+
 def test_late_deliveries(spark):
     day = lambda n: dt.datetime(2025, 1, n, 12)
     rows_ = [(1, 10, dt.date(2025, 1, 1), day(5)),   # after batch 11 for the same contact
