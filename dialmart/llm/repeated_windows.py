@@ -215,8 +215,10 @@ def repeated_spans(docs: DataFrame, windows: Windows, item: np.dtype, search: Ca
     found = materialize(search(cut.where(F.col("rivals") <= windows.most_fragments)).union(
         search_one_by_one(cut.where(F.col("rivals") > windows.most_fragments), windows, item)), "repeated-windows")
 
+    # stored too, so that the join can split a fragment that very many texts hold
     settled = (contents.join(found, ["gram", "content"], "left").where("copies > 1 or spans is not null")
                .select("gram", "content", "copies", "spans", F.struct("first.id", "first.anchor").alias("first")))
+    settled = materialize(settled, "settled-fragments")
     whole = F.struct("id", "anchor") != F.col("first") if windows.first_stays else F.col("copies") > 1
     parts = (every.join(settled, ["gram", "content"])
              .withColumn("spans", F.when(whole, F.array(F.lit(0), "n")).otherwise(F.col("spans")))
