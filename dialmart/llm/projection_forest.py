@@ -1,17 +1,16 @@
 """Near-duplicate embeddings by a forest of random projection trees.
 
-Each tree splits the vectors again and again by a random direction, at the
-median of a sample; vectors near a split go to both sides.  Vectors are then
-compared only within leaves, exactly, and links found there are united.  The
-number of trees follows from the depth, so that a pair of the least linked
-similarity misses every common leaf about once in two hundred times, whatever
-the number of vectors.
+Each tree splits the vectors again and again by a random plane through the
+origin.  Vectors are then compared only within leaves, exactly, and links found
+there are united.  Such a plane parts two vectors with a chance that depends on
+the angle between them alone, never on where the others lie, so a dense group is
+split no more often than any other close pair.  The number of trees follows from
+the depth: a pair of the least linked similarity misses every common leaf about
+once in two hundred times, whatever the number of vectors and their groups.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,74 +18,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialmart.llm.components import connected_components
-from dialmart.llm.text import offsets
 from dialmart.session import materialize
 
-#: Most vectors that the splits are fitted on.
-SAMPLE_ROWS = 16_384
-#: Vectors wanted in a leaf, and sample rows a split's own median needs.
-LEAF, LEAST_ROWS = 1000, 32
-#: Vectors closer to a split than this, in standard deviations, go both ways.
-OVERLAP = 0.08
+#: Vectors whose similarities tell how full leaves get.
+SAMPLE_ROWS = 2048
+#: Comparisons that take about as long as placing a vector in one more tree.
+PLACING = 500
 #: Share of the pairs at the threshold that may miss every common leaf.
 MISSED = 0.005
 #: Vectors compared with as many others in one task.
-BLOCK = 4096
-
-
-@dataclass
-class Forest:
-    """``directions`` by tree and level; ``medians`` by tree and level, one for
-    each node as far as the sample reaches, then one for the level."""
-
-    directions: np.ndarray
-    medians: list[list[np.ndarray]]
-
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and leaf of every placement, trees in order; a leaf's number
-        holds its tree's."""
-        rows, leaves = [], []
-        for tree, levels in enumerate(self.directions):
-            row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for level, direction in enumerate(levels):
-                medians = self.medians[tree][level]
-                gap = (vectors @ direction)[row] - medians[node if len(medians) > 1 else 0]
-                low, high = gap < OVERLAP, gap >= -OVERLAP
-                row = np.concatenate([row[low], row[high]])
-                node = np.concatenate([node[low] * 2, node[high] * 2 + 1])
-            rows.append(row)
-            leaves.append(node + (tree << 40))
-        return np.concatenate(rows), np.concatenate(leaves)
-
-
-def kept_together(cosine: float) -> float:
-    """Share of the pairs of a similarity that one split at the median leaves
-    on a common side."""
-    x, z = np.random.default_rng(1).standard_normal((2, 200_000))
-    y = cosine * x + (1 - cosine ** 2) ** 0.5 * z
-    return float(np.mean(((x < OVERLAP) & (y < OVERLAP)) | ((x >= -OVERLAP) & (y >= -OVERLAP))))
-
-
-def fit_forest(sample: np.ndarray, rows: int, cosine: float) -> Forest:
-    """Splits for ``rows`` vectors of length 1, from a sample of them."""
-    depth = max(0, int(np.ceil(np.log2(max(rows, 1) / LEAF))))
-    trees = int(np.ceil(np.log(MISSED) / np.log1p(-kept_together(cosine) ** depth))) if depth else 1
-    directions = np.random.default_rng(2).standard_normal((trees, depth, sample.shape[1]))
-    medians = []
-    for levels in directions:
-        node, own = np.zeros(len(sample), np.int64), []
-        for level, direction in enumerate(levels):
-            along = sample @ direction
-            middle = np.array([np.median(along)])
-            if len(sample) >= LEAST_ROWS << level:
-                middle = np.repeat(middle, 1 << level)
-                for k in range(1 << level):
-                    if (node == k).sum() >= LEAST_ROWS:
-                        middle[k] = np.median(along[node == k])
-            own.append(middle)
-            node = node * 2 + (along >= middle[node if len(middle) > 1 else 0])
-        medians.append(own)
-    return Forest(directions, medians)
+BLOCK = 2048
+
+
+def kept_together(cosine):
+    """Chance that a random plane leaves a pair of a similarity on one side."""
+    return 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+
+
+def fit_forest(sample: np.ndarray, rows: int, cosine: float) -> np.ndarray:
+    """Normals of the planes, by tree and level, for ``rows`` vectors of length 1.
+    The sample decides the depth, so that comparing takes least work."""
+    others = kept_together((sample @ sample.T)[np.triu_indices(len(sample), 1)])
+    company, best = np.ones(len(others)), (np.inf, 0, 0)
+    for depth in range(40):
+        missed = max(1 - kept_together(cosine) ** depth, MISSED)
+        trees = int(np.ceil(np.log(MISSED) / np.log(missed)))
+        best = min(best, (trees * (PLACING + rows * company.sum() / max(len(others), 1)), trees, depth))
+        if trees * PLACING > best[0]:
+            break
+        company *= others
+    return np.random.default_rng(2).standard_normal((*best[1:], sample.shape[1]))
+
+
+def leaves(forest: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Each vector's leaf in every tree; a leaf's number holds its tree's."""
+    sides = np.int64(1) << np.arange(forest.shape[1])
+    return np.stack([(vectors @ planes.T >= 0) @ sides + (tree << 40) for tree, planes in enumerate(forest)], 1)
 
 
 def unit(vectors: list | np.ndarray) -> np.ndarray:
@@ -94,15 +61,6 @@ def unit(vectors: list | np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def first_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest leaf that two vectors share, for pairs of their leaves' lists."""
-    out = np.full(len(a), np.iinfo(np.int64).max)
-    for k in range(a.shape[1]):
-        shared = (a[:, k:k + 1] == b).any(1) & (a[:, k] >= 0)
-        out[shared] = np.minimum(out[shared], a[shared, k])
-    return out
-
-
 def compare(left: np.ndarray, right: np.ndarray, same: bool, cosine: float):
     """Indices of linked pairs between two blocks, or within one, in portions."""
     for first in range(0, len(left), 512):
@@ -122,16 +80,14 @@ def link_leaf(group: pa.Table, cosine: float) -> pa.Table:
     ids, copies, block = (group.column(c).to_numpy() for c in ("id", "copies", "block"))
     flat = np.asarray(group.column("vector").combine_chunks().flatten(), np.float64)
     vectors = unit(flat.reshape(len(ids), -1))
-    lists = group.column("leaves").combine_chunks()
-    ends = np.asarray(lists.offsets) - lists.offsets[0].as_py()
-    leaves = np.full((len(ids), int(np.diff(ends).max())), -1, np.int64)
-    leaves[np.arange(leaves.shape[1]) < np.diff(ends)[:, None]] = np.asarray(lists.flatten())
+    placed = np.asarray(group.column("leaves").combine_chunks().flatten()).reshape(len(ids), -1)
+    earlier = placed[:, :leaf >> 40]
     left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     pairs = []
     for i, j in compare(vectors[left], vectors[right], one == other, cosine):
         i, j = left[i], right[j]
-        new = first_common(leaves[i], leaves[j]) == leaf
+        new = (earlier[i] != earlier[j]).all(1)
         np.add.at(links, i[new], copies[j[new]])
         np.add.at(links, j[new], copies[i[new]])
         pairs.append((i, j))
@@ -172,19 +128,17 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.9, id_column: str = "vec_i
     if not sample:
         return alone
     forest = fit_forest(unit([x.vector for x in sample]), distinct.count(), cosine)
-    shared = rows.sparkSession.sparkContext.broadcast(forest)  # bounded by the sample and the depth
+    shared = rows.sparkSession.sparkContext.broadcast(forest)  # bounded by the depth
 
     def place(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, 4096):
                 part = batch.slice(first, 4096)
                 flat = np.asarray(part.column("vector").flatten(), np.float64)
-                row, leaf = shared.value.leaves(unit(flat.reshape(part.num_rows, -1)))
-                order = np.lexsort((leaf, row))
-                row, leaf = row[order], leaf[order]
-                ends = offsets(np.bincount(row, minlength=part.num_rows))
+                found = leaves(shared.value, unit(flat.reshape(part.num_rows, -1)))
+                ends = np.arange(part.num_rows + 1) * found.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaf))],
+                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel()))],
                     names=[*part.schema.names, "leaves"])
 
     placed = materialize(distinct.mapInArrow(place, T.StructType(

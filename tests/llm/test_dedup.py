@@ -159,3 +159,15 @@ def test_linked_vectors_are_those_of_all_pairs(spark):
     found = {r.id: (r.n_links, r.component) for r in linked_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert found == {i: (int(close[i].sum()), wanted[i]) for i in wanted} | {1000 + i: (0, 1000 + i) for i in range(6)}
+
+
+def test_links_within_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((9000, 64))
+    vectors[:3000] = 3.4 * vectors[0] + rng.standard_normal((3000, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = linked_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    found = np.array([r.n_links for r in rows.orderBy("id").collect()])
+    assert wanted.sum() > 4_000_000 and (found <= wanted).all()
+    assert found.sum() >= 0.99 * wanted.sum()
