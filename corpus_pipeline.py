@@ -14,6 +14,9 @@ from dialmart.llm import jobs, minhash, packing, quality_classifier, repetition,
 from dialmart.session import materialize
 from dialmart.sources.tables import read_table
 
+#: Repeated passages of more than 50 words are cut; 51 short words have more bytes than this.
+PASSAGE_BYTES = 150
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are too short or repeat themselves."""
@@ -34,7 +37,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts long repeated strings from all documents but the first that has them."""
-    return text_dedup.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cut = text_dedup.without_repeats(docs, window_bytes=PASSAGE_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def agreement(runs: list[bytes], orders: list[np.ndarray]) -> np.ndarray:
     return np.maximum(out, out.T)
 
 
-def repeated_in(runs: list[dict], first_stays: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_in(runs: list[dict], size: int, first_stays: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Contents, numbers of windows and marked windows of an anchor's fragments."""
     contents = np.concatenate([np.frombuffer(r["contents"], "<i8") for r in runs])
     left, n = np.concatenate([np.frombuffer(r["lengths"], "<i4").reshape(-1, 2) for r in runs]).T
@@ -84,7 +84,7 @@ def repeated_in(runs: list[dict], first_stays: bool) -> tuple[np.ndarray, np.nda
     before = agreement([r["before"] for r in runs],
                        [np.frombuffer(r["backwards"], "<i4") + a for r, a in zip(runs, first)])
     low = np.maximum(left[:, None] - before, 0)
-    high = np.minimum(left[:, None] + after - WINDOW_BYTES, n[:, None] - 1)
+    high = np.minimum(left[:, None] + after - size, n[:, None] - 1)
     repeats = (low <= high) & ~np.eye(len(n), dtype=bool)
     if first_stays:
         texts, anchors = np.concatenate([np.frombuffer(r["places"], "<i8").reshape(-1, 2) for r in runs]).T
@@ -97,7 +97,7 @@ def repeated_in(runs: list[dict], first_stays: bool) -> tuple[np.ndarray, np.nda
     return contents, n, np.cumsum(change[:-1]) > 0
 
 
-def search_sorted(cut: DataFrame, first_stays: bool) -> DataFrame:
+def search_sorted(cut: DataFrame, size: int, first_stays: bool) -> DataFrame:
     """Windows of fragments that also stand in another one, or an earlier one."""
     def run(batches):
         rows = (row for batch in batches for first in range(0, batch.num_rows, 200)
@@ -111,7 +111,7 @@ def search_sorted(cut: DataFrame, first_stays: bool) -> DataFrame:
                                                spans(marked, n).filter(found)], names=["gram", "content", "spans"])
 
         for gram, own in groupby(rows, key=lambda r: r["gram"]):
-            contents, n, marked = repeated_in(list(own), first_stays)
+            contents, n, marked = repeated_in(list(own), size, first_stays)
             waiting.append((np.full(len(n), gram), contents, n, marked))
             held += len(marked)
             if held > 1 << 20:
@@ -128,17 +128,19 @@ def search_sorted(cut: DataFrame, first_stays: bool) -> DataFrame:
 REMAINS = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def repeats(docs: DataFrame, first_stays: bool, id_column: str, text_column: str) -> DataFrame:
-    return repeated_spans(docs, replace(BYTE_WINDOWS, first_stays=first_stays), np.uint8,
-                          partial(search_sorted, first_stays=first_stays), id_column, text_column)
+def repeats(docs: DataFrame, first_stays: bool, id_column: str, text_column: str, window_bytes: int) -> DataFrame:
+    if window_bytes < ANCHOR_BYTES:
+        raise ValueError(f"a window has at least {ANCHOR_BYTES} bytes, not {window_bytes}")
+    return repeated_spans(docs, replace(BYTE_WINDOWS, size=window_bytes, first_stays=first_stays), np.uint8,
+                          partial(search_sorted, size=window_bytes, first_stays=first_stays), id_column, text_column)
 
 
 def remove_repeats(docs: DataFrame, first_stays: bool = False, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
     ``kept`` (the remaining bytes) of every text.
 
-    A byte goes when it lies in ``WINDOW_BYTES`` bytes that also start anywhere
+    A byte goes when it lies in ``window_bytes`` bytes that also start anywhere
     else, in another row or the same; with ``first_stays`` only when they start
     earlier, in the order of ids and places.  Null and empty texts have no bytes.
     Rows with equal texts, whatever their ids, are copies of each other.
@@ -155,12 +157,13 @@ def remove_repeats(docs: DataFrame, first_stays: bool = False, id_column: str =
                 binaries(data[~gone], counts - removed)]
 
     source = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    return map_texts(repeats(source, first_stays, "id", "text"), "text", T.StructType.fromDDL(REMAINS), lambda: run)
+    return map_texts(repeats(source, first_stays, "id", "text", window_bytes), "text", T.StructType.fromDDL(REMAINS), lambda: run)
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` with their repeated byte strings cut from the text,
-    but for the first copy of each.  A character that is cut in part goes whole;
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    window_bytes: int = WINDOW_BYTES) -> DataFrame:
+    """The rows of ``docs`` with their repeated strings of ``window_bytes`` or more
+    cut from the text, but for the first copy of each.  A character that is cut in part goes whole;
     a null text stays null."""
     def run(part: pa.RecordBatch, texts: pa.Array) -> list:
         data, counts = text_bytes(texts)
@@ -172,5 +175,5 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return [left if c == text_column else part.column(c) for c in columns]
 
     columns = docs.columns
-    found = repeats(docs, True, id_column, text_column)
+    found = repeats(docs, True, id_column, text_column, window_bytes)
     return map_texts(found, text_column, docs.schema, lambda: run)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from dialmart.llm import passage_dedup, text_dedup
 from dialmart.llm.components import connected_components
 from dialmart.llm.minhash import near_duplicates, one_of_each, parities
@@ -111,6 +112,15 @@ def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     assert rows[1].source == "src0" and rows[1].n_chars == len(texts[1])
 
 
+def test_pipeline_cuts_repeated_passages_of_51_words(spark):
+    passage = prose(7, 51)
+    texts = [f"{prose(8, 60)} #{passage}# {prose(9, 60)}", f"{prose(10, 60)} ({passage}) {prose(11, 60)}"]
+    assert len(passage) < 400
+    rows = {r.doc_id: r for r in corpus_pipeline.repeated_text(spark, frame(spark, texts), "").collect()}
+    assert [rows[i].text for i in range(2)] == [texts[0], texts[1].replace(passage, "")]
+    assert rows[1].n_chars == len(rows[1].text)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = frame(spark, ["x"]).where("doc_id < 0")
     assert near_duplicates(empty).count() == 0
