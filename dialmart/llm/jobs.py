@@ -87,7 +87,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates; the smallest id of it is kept."""
-    return minhash.near_duplicates(documents(spark, tables_dir)).select(
+    return minhash.near_duplicates(documents(spark, tables_dir), least_percent=85).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
 

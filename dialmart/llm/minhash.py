@@ -15,7 +15,7 @@ compared with each other, so a large group of copies costs a link a member.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,13 @@ from dialmart.llm.text import Words, append_columns, binaries, offsets, run_sums
 from dialmart.session import materialize
 
 SHINGLE_WORDS = 5
-#: Two sets are linked when their common part is this percentage of their union.
-LEAST_PERCENT = 85
-#: A pair of that similarity shares none of the bands once in a million times.
-BANDS, BAND_ROWS = 24, 5
-#: Likely similarity from which a pair is confirmed: five deviations below.
-LEAST_LIKELY = 0.67
+#: Two sets are linked when their common part is this percentage of their union,
+#: unless the caller names another.
+LEAST_PERCENT = 80
+#: Minima kept of each set, dealt over bands of equal length.
+MINIMA = 120
+#: Share of the pairs at the threshold that may agree in no whole band.
+MISSED = 1e-6
 #: Leaders that a document is compared with, the likeliest of its bands.
 LEADERS = 3
 #: Orders in which bands choose leaders; a large group has a few in each.
@@ -44,7 +45,22 @@ ORDERS = 3
 PARITIES = 1024
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = np.random.default_rng(20).integers(1 << 62, size=(2, BANDS * BAND_ROWS), dtype=np.uint64) | np.uint64(1)
+MIXERS = np.random.default_rng(20).integers(1 << 62, size=(2, MINIMA), dtype=np.uint64) | np.uint64(1)
+
+
+def band_rows(least_percent: int) -> int:
+    """Minima in a band: as many as leave no more than ``MISSED`` pairs of that
+    similarity without a common band."""
+    fitting = [n for n in range(1, MINIMA + 1) if MINIMA % n == 0
+               and (1 - (least_percent / 100) ** n) ** (MINIMA // n) <= MISSED]
+    return max(fitting, default=1)
+
+
+def least_likely(least_percent: int) -> float:
+    """Likely similarity from which a pair is confirmed: five deviations of the
+    estimate below the threshold."""
+    agree = (1 + 3 * least_percent / 100) / 4
+    return least_percent / 100 - 5 * 4 / 3 * (agree * (1 - agree) / MINIMA) ** 0.5
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,22 +96,22 @@ def parities(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return words
 
 
-def sketch(texts: pa.Array) -> list[pa.Array]:
-    """Size, key and bands of each text's set, and its packed bits: the low bits
-    of its minima in four words, then its parities."""
+def sketch(texts: pa.Array, rows: int) -> list[pa.Array]:
+    """Size, key and bands (of ``rows`` minima) of each text's set, and its packed
+    bits: the low bits of its minima in four words, then its parities."""
     sets, sizes = shingle_sets(texts)
     ends = offsets(sizes)
     keys = [xxhash.xxh3_128_digest(sets[a:b]) for a, b in zip(ends, ends[1:])]
     filled = np.flatnonzero(sizes)
-    minima = np.zeros((len(sizes), BANDS * BAND_ROWS), np.uint64)
+    minima = np.zeros((len(sizes), MINIMA), np.uint64)
     if len(filled):
         for k, (a, b) in enumerate(MIXERS.T):
             minima[filled, k] = np.minimum.reduceat((sets * a + b) >> np.uint64(20), ends[:-1][filled])
-    bands = np.arange(1, BANDS + 1, dtype=np.uint64) * np.ones((len(sizes), 1), np.uint64)
-    for k in range(BAND_ROWS):
-        bands = (bands ^ minima[:, k::BAND_ROWS]) * BASE
+    bands = np.arange(1, MINIMA // rows + 1, dtype=np.uint64) * np.ones((len(sizes), 1), np.uint64)
+    for k in range(rows):
+        bands = (bands ^ minima[:, k::rows]) * BASE
         bands ^= bands >> np.uint64(32)
-    half = BANDS * BAND_ROWS // 2
+    half = MINIMA // 2
     places = np.arange(half, dtype=np.uint64)
     packed = [(((minima[:, part] >> np.uint64(bit)) & np.uint64(1)) << places).sum(1, dtype=np.uint64)
               for bit in (0, 1) for part in (slice(None, half), slice(half, None))]
@@ -110,20 +126,20 @@ def likely_similarity(a: str, b: str) -> Column:
     less the quarter of the others that agrees by chance."""
     differ = reduce(lambda x, y: x + y, (F.expr(
         f"bit_count(({a}[{k}] ^ {b}[{k}]) | ({a}[{k + 2}] ^ {b}[{k + 2}]))") for k in (0, 1)))
-    return 1 - differ / (BANDS * BAND_ROWS) * 4 / 3
+    return 1 - differ / MINIMA * 4 / 3
 
 
-def may_link(a: str, b: str) -> Column:
+def may_link(a: str, b: str, least_percent: int) -> Column:
     """Whether two sketched sets, each with ``bits`` and ``n_shingles``, can be
     similar enough: their parities allow it, and their minima make it likely."""
     differ = reduce(lambda x, y: x + y, (
         F.expr(f"bit_count({a}.bits[{k}] ^ {b}.bits[{k}])") for k in range(4, 4 + PARITIES // 64)))
     both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return ((100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * both) & (
-        likely_similarity(f"{a}.bits", f"{b}.bits") >= LEAST_LIKELY)
+    return ((100 + least_percent) * differ <= (100 - least_percent) * both) & (
+        likely_similarity(f"{a}.bits", f"{b}.bits") >= least_likely(least_percent))
 
 
-def similar(texts_a: pa.Array, texts_b: pa.Array) -> np.ndarray:
+def similar(texts_a: pa.Array, texts_b: pa.Array, least_percent: int) -> np.ndarray:
     """Whether the full sets of each pair of texts are similar enough."""
     both = pa.concat_arrays([texts_a, texts_b]).dictionary_encode()
     sets, sizes = shingle_sets(both.dictionary)
@@ -131,27 +147,32 @@ def similar(texts_a: pa.Array, texts_b: pa.Array) -> np.ndarray:
     out = np.zeros(len(texts_a), bool)
     for i, (a, b) in enumerate(zip(codes[:len(out)], codes[len(out):])):
         common = len(np.intersect1d(sets[ends[a]:ends[a + 1]], sets[ends[b]:ends[b + 1]], assume_unique=True))
-        out[i] = 100 * common >= LEAST_PERCENT * (sizes[a] + sizes[b] - common)
+        out[i] = 100 * common >= least_percent * (sizes[a] + sizes[b] - common)
     return out
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` that are similar enough."""
     def check(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                yield part.select(["a", "b"]).filter(pa.array(similar(part.column("text_a"), part.column("text_b"))))
+                yield part.select(["a", "b"]).filter(pa.array(
+                    similar(part.column("text_a"), part.column("text_b"), least_percent)))
 
     joined = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, pairs.schema)
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Each document's ``n_shingles`` and ``component``, the smallest id that
     links of similar documents reach from it.
 
+    Documents are similar when their sets' common part is at least
+    ``least_percent`` of the union.
+
     Null and empty texts, and texts of white space, have no shingles and are
     linked with nothing.  Rows that share an id are one document in this: they
     share a component.  Rows without an id have no component.
@@ -161,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sketches = materialize(append_columns(source, "text", [
         T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType()))],
-        lambda: sketch).drop("text"), "sketches")
+        lambda: partial(sketch, rows=band_rows(least_percent))).drop("text"), "sketches")
 
     # one node for each distinct set, and all of an id's sets in one node
     filled = sketches.where("n_shingles > 0 and id is not null")
@@ -178,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def likely(pairs: DataFrame) -> DataFrame:
         return (pairs.join(bits.select(F.col("id").alias("a"), F.struct("n_shingles", "bits").alias("x")), "a")
                 .join(bits.select(F.col("id").alias("b"), F.struct("n_shingles", "bits").alias("y")), "b")
-                .where(may_link("x", "y"))
+                .where(may_link("x", "y", least_percent))
                 .select("a", "b", likely_similarity("x.bits", "y.bits").alias("likely")))
 
     likeliest = F.slice(F.sort_array(F.collect_set(F.struct("likely", "b")), asc=False), 1, LEADERS)
@@ -187,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .select("a", F.explode("best.b").alias("b")))
     wanted = shared.select("id").distinct()
     texts = materialize(source.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    links = materialize(confirm(pairs, texts), "confirmed")
+    links = materialize(confirm(pairs, texts, least_percent), "confirmed")
 
     # documents of a band that its leaders left apart
     components = materialize(connected_components(links), "components")
@@ -198,9 +219,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_bands = materialize(placed.join(apart, "band").join(bits, "id"), "open-bands")
     x, y = open_bands.alias("x"), open_bands.alias("y")
     rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                   & may_link("x", "y"))
+                   & may_link("x", "y", least_percent))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = materialize(confirm(rest, texts), "confirmed")
+    more = materialize(confirm(rest, texts, least_percent), "confirmed")
     if more.head(1):
         components = materialize(connected_components(links.union(more)), "components")
 
@@ -210,10 +231,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
 
 
-def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component the row with
     the smallest id stays, and once if it repeats.  Rows without an id stay."""
-    found = near_duplicates(docs, id_column, text_column).where("id is not null")
+    found = near_duplicates(docs, id_column, text_column, least_percent).where("id is not null")
     ids = materialize(found.groupBy("id").agg(F.min("component").alias("component"), F.count(F.lit(1)).alias("rows"))
                       .where("component < id or rows > 1"), "duplicates")
     key = F.col(f"`{id_column}`").cast("long")

@@ -37,15 +37,19 @@ def shingles(text):
     return {tuple(lower[k:k + 5]) for k in range(max(1, len(lower) - 4))} if lower else set()
 
 
-def test_near_duplicates_are_those_of_all_pairs(spark):
-    texts = corpus()
+@pytest.mark.parametrize("least", [80, 85])
+def test_near_duplicates_are_those_of_all_pairs(spark, least):
+    base = prose(102, 300).split()
+    edited = " ".join("edit" if k % 50 == 20 else w for k, w in enumerate(base))  # similar by 82 %
+    texts = [*corpus(), " ".join(base), edited]
     sets = [shingles(t) for t in texts]
     pairs = [(i, j) for i in range(len(sets)) for j in range(i)
-             if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0]
+             if sets[i] and 100 * len(sets[i] & sets[j]) >= least * len(sets[i] | sets[j]) > 0]
     wanted = smallest_reachable(range(len(texts)), pairs)
-    rows = near_duplicates(frame(spark, texts)).collect()
+    assert (wanted[len(texts) - 1] == len(texts) - 2) == (least == 80)
+    rows = near_duplicates(frame(spark, texts), least_percent=least).collect()
     assert {r.id: (r.n_shingles, r.component) for r in rows} == {i: (len(sets[i]), wanted[i]) for i in wanted}
-    kept = one_of_each(frame(spark, texts))
+    kept = one_of_each(frame(spark, texts), **({} if least == 80 else {"least_percent": least}))
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in wanted if wanted[i] == i]
 
 
