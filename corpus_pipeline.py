@@ -42,8 +42,9 @@ def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encodes the documents and packs them into training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_path(jobs.WORD_TOKENIZER), jobs.END_ID)
+    """Encodes the documents and packs them, with their token ids, into training sequences."""
+    packed = packing.pack_documents(docs, jobs.tokenizer_path(jobs.WORD_TOKENIZER), jobs.END_ID)
+    return packed.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -184,13 +184,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pack every whole text, closed by the end id, into sequences of ``window``.
 
-    Returns one row per piece: ``id``, ``start``, ``length``, ``ids_crc32`` (of
-    the ids as little-endian unsigned 32-bit integers), ``doc_tokens``,
-    ``sequence_id`` and ``offset``.  Null and empty texts hold the end id
+    Returns one row per piece: ``id``, ``start``, ``length``, ``ids`` (little-endian
+    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset``.  Null and empty texts hold the end id
     alone; rows that share an id, or have none, are packed one by one.
     """
-    return pack(encoded_pieces(docs, tokenizer_file, end_id, window, id_column, text_column)
-                .withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(encoded_pieces(docs, tokenizer_file, end_id, window, id_column, text_column))
 
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096,

@@ -1,7 +1,6 @@
 """Token files, packing and SentencePiece encoding against the libraries."""
 
 import random
-import zlib
 from functools import cache
 
 import numpy as np
@@ -10,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dialmart.llm.packing import STEPS, pack_documents, packed_sequences, plan_sequences
 from dialmart.llm.piece_encoding import PieceEncoder, encode_pieces
 from dialmart.llm.token_files import SequenceFile, read_token_files, write_token_files
@@ -86,7 +86,7 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     for r in rows:
         ids.setdefault(r.id, wanted_ids(texts[r.id]))
         part = np.array(ids[r.id][r.start:r.start + r.length], "<u4")
-        assert r.doc_tokens == len(ids[r.id]) and r.ids_crc32 == zlib.crc32(part.tobytes())
+        assert r.doc_tokens == len(ids[r.id]) and r.ids == part.tobytes()
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert sum(r.length for r in rows) == sum(map(len, ids.values())) and len(ids) == len(texts)
     for parts in places.values():
@@ -102,6 +102,12 @@ def test_packed_sequences_hold_their_documents_ids(spark):
         assert np.frombuffer(row.ids, "<u4").tolist() == wanted
 
 
+def test_pipeline_ends_with_the_token_ids_of_each_document(spark):
+    texts = [prose(k, 40 + k) for k in range(5)]
+    rows = corpus_pipeline.packed_sequences(spark, frame(spark, texts), "").collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {k: wanted_ids(t) for k, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("histogram", [{}, {1: 1}, {STEPS: 5}, {200: 7, 56: 9, 3: 1000}, {129: 50}])
 def test_a_plan_uses_every_length_up(histogram):
     counts = np.zeros(STEPS + 1, np.int64)
