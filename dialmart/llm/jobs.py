@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.llm import minhash, packing, passage_dedup, piece_encoding, projection_forest, quality_classifier, repetition, text_dedup, token_files, warc
+from dialmart.llm import minhash, packing, passage_dedup, piece_encoding, projection_forest, quality_classifier, repetition, text_dedup, token_files, toxicity, warc
 from dialmart.session import scratch_dir
 from dialmart.sources.tables import read_table
 
@@ -17,6 +17,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 #: A text scored below this is taken for one of low quality.
 LEAST_QUALITY = 0.3
+#: A text scored this or more is taken for toxic.
+LEAST_TOXICITY = 0.5
 
 
 def tokenizer_path(name: str) -> str:
@@ -76,6 +78,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and the class that this gives."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    docs = documents(spark, tables_dir)
+    return toxicity.score_toxicity(docs, toxicity.fit(docs, labels)).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the web archive made of the pages holds for each, read back from it."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "html")
