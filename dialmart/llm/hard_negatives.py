@@ -47,19 +47,18 @@ def rotations(size: int) -> np.ndarray:
     64), whose transpose undoes it."""
     rng = np.random.default_rng(7)
     rows = -(-ROTATIONS * size // 64) * 64
-    turned = np.linalg.qr(rng.standard_normal((rows, size)))[0]
-    return turned
+    return np.linalg.qr(rng.standard_normal((rows, size)))[0]
 
 
 class RowCodes:
-    """Codes of rows: ``bits``, and for the vector x = ``along`` * u + rest, where u is
+    """Codes of rows: ``bits``, word by word, and for the vector x = ``along`` * u + rest, where u is
     the unit vector of the code, the length ``missed`` of the rest.  ``unit`` is
     the length of the code before it was made u."""
 
     def __init__(self, vectors: np.ndarray, frame: np.ndarray):
         x = vectors.astype(float)
         signs = x @ frame.T >= 0
-        self.bits = np.packbits(signs, axis=1, bitorder="little").view(np.uint64)
+        self.bits = np.ascontiguousarray(np.packbits(signs, axis=1, bitorder="little").view(np.uint64).T)
         code = (2.0 * signs - 1) @ frame
         self.unit = np.maximum(np.linalg.norm(code, axis=1), 1e-12)
         self.along = (code * x).sum(1) / self.unit
@@ -83,10 +82,13 @@ class AnchorPlanes:
 
     def bounds(self, rows: RowCodes, part: slice) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest inner product each row can have with the anchor."""
-        bits = rows.bits[part]
-        chosen = self.low * np.bitwise_count(bits).sum(1, dtype=np.int64)
-        for k, plane in enumerate(self.planes):
-            chosen = chosen + self.step * (1 << k) * np.bitwise_count(bits & plane).sum(1, dtype=np.int64)
+        steps = np.zeros(rows.bits[0, part].shape, np.int32)
+        ones = steps.copy()
+        for place, bits in enumerate(rows.bits[:, part]):
+            ones += np.bitwise_count(bits)
+            for k, plane in enumerate(self.planes):
+                steps += np.bitwise_count(bits & plane[place]).astype(np.int32) << k
+        chosen = self.low * ones + self.step * steps  # sum of the anchor's components where the bits are set
         unit, along = rows.unit[part], rows.along[part]
         shadow = (2 * chosen - self.total) / unit  # of the anchor on the code
         slack = self.error / unit

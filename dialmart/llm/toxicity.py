@@ -29,10 +29,14 @@ LETTERS, SPAN, DECAY = 4, 7, 0.5
 #: Landmark words at most.
 LANDMARKS = 300
 #: Labelled texts used at most, of either label, and sentences of each.
-SAMPLE_TEXTS, SAMPLE_SENTENCES = 2_500, 40
+SAMPLE_TEXTS, SAMPLE_SENTENCES = 2_000, 32
 #: Most words taken for one sentence.
 SENTENCE_WORDS = 32
 ROUNDS = 4
+#: How much worse it is to take a clean text for toxic than to miss a toxic one.
+FALSE_ALARM = 3
+#: How fast the likelihood turns at the threshold.
+SLOPE = 4.0
 #: Weights of subsequences are kept by hash in a table of this many bits.
 TABLE_BITS = 20
 #: Weight of the errors against the size of the weights.
@@ -127,13 +131,10 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each subsequence, the sentences' threshold, and how a text's worst
-    sentence turns into a likelihood."""
+    """Weight of each subsequence, and the sum of weights from which a sentence is toxic."""
 
     weights: np.ndarray
-    bias: float
-    slope: float
-    offset: float
+    threshold: float
 
 
 def worst_sentences(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -151,16 +152,22 @@ def train_machine(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, flo
     """Weights and bias of a linear machine with squared hinge loss, by Newton's
     steps; both labels weigh the same."""
     x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
-    sign = np.where(labels, 1.0, -1.0)
-    share = COST * np.where(labels, 1 / max(labels.sum(), 1), 1 / max((~labels).sum(), 1)) * len(labels) / 2
+    sign = np.where(labels, 1, -1).astype(x.dtype)
+    share = (COST * np.where(labels, 1 / max(labels.sum(), 1), 1 / max((~labels).sum(), 1)) * len(labels) / 2).astype(x.dtype)
     penalty = np.full(x.shape[1], 1.0)
     penalty[-1] = 1e-3
     w = np.zeros(x.shape[1])
-    loss = lambda v: (penalty * v * v).sum() + (share * np.maximum(1 - sign * (x @ v), 0) ** 2).sum()
+    errors = lambda v: np.maximum(1 - sign * (x @ v.astype(x.dtype)), 0)
+    loss = lambda v: (penalty * v * v).sum() + (share * errors(v) ** 2).sum(dtype=float)
     for _ in range(20):
-        inside = 1 - sign * (x @ w) > 0
-        part = x[inside] * share[inside, None]
-        wanted = np.linalg.solve(part.T @ x[inside] + np.diag(penalty), part.T @ sign[inside])
+        inside = np.flatnonzero(errors(w))
+        square, wanted = np.diag(penalty), np.zeros(len(w))
+        for first in range(0, len(inside), 1 << 14):
+            at = inside[first:first + (1 << 14)]
+            part = x[at] * share[at, None]
+            square += part.T @ x[at]
+            wanted += part.T @ sign[at]
+        wanted = np.linalg.solve(square, wanted)
         step = 1.0
         while step > 1e-3 and loss(w + step * (wanted - w)) > loss(w):
             step /= 2
@@ -183,9 +190,9 @@ def pick_landmarks(codes: np.ndarray, texts: np.ndarray, toxic: np.ndarray, kind
     return np.concatenate([telling, common[~np.isin(common, telling)][:LANDMARKS - len(telling)]])
 
 
-def learn(texts: np.ndarray, sentences: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Learn from sentences, each of a numbered text; ``toxic`` tells of each text
-    whether one of its sentences is."""
+def learn(texts: np.ndarray, sentences: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Weights of subsequences, learned from sentences, each of a numbered text;
+    ``toxic`` tells of each text whether one of its sentences is."""
     words = Words(sentences)
     owner = np.repeat(np.arange(len(sentences)), words.counts)
     chosen = pick_landmarks(words.codes, texts[owner], toxic, len(words.vocabulary))
@@ -194,7 +201,8 @@ def learn(texts: np.ndarray, sentences: pa.Array, toxic: np.ndarray) -> Toxicity
     values, vectors = np.linalg.eigh((between + between.T) / 2)
     values, vectors = values[values > 1e-3], vectors[:, values > 1e-3]
     to_features = (vectors / np.sqrt(values)).astype(np.float32)
-    of_words = kernel(words.vocabulary, landmarks) @ to_features
+    of_words = np.concatenate([kernel(words.vocabulary.slice(first, 20_000), landmarks) @ to_features
+                               for first in range(0, len(words.vocabulary), 20_000)])
     rows = np.zeros((len(sentences), to_features.shape[1]), np.float32)
     for first in range(0, len(owner), 1 << 16):
         part = slice(first, first + (1 << 16))
@@ -210,26 +218,23 @@ def learn(texts: np.ndarray, sentences: pa.Array, toxic: np.ndarray) -> Toxicity
         best = np.full(len(toxic), -np.inf)
         np.maximum.at(best, texts, margins)
         taken = ~clean & (margins >= np.minimum(best[texts], 1.0))
-    slope, offset = likelihood(best, toxic)
     table = np.zeros(1 << TABLE_BITS)
     row, place, weight = subsequences(landmarks)
     np.add.at(table, place, weight * (to_features @ weights)[row])
-    return ToxicityModel(table.astype(np.float32), bias, slope, offset)
+    return table.astype(np.float32)
 
 
-def likelihood(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn margins into likelihoods of 0.5 where both kinds
-    of text are parted best."""
-    order = np.argsort(margins, kind="stable")
-    wrong = np.cumsum(toxic[order]) / max(toxic.sum(), 1) + 1 - np.cumsum(~toxic[order]) / max((~toxic).sum(), 1)
-    ties = np.append(np.diff(margins[order]) > 1e-9, True)
-    wrong[~ties] = np.inf
-    # the middle of the widest gap among the best places
-    best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
-    after = margins[order][np.minimum(best + 1, len(order) - 1)]
-    widest = int(np.argmax(after - margins[order][best]))
-    middle = (after[widest] + margins[order][best[widest]]) / 2
-    return 4.0, float(-4.0 * middle)
+def part_best(worst: np.ndarray, toxic: np.ndarray) -> float:
+    """The threshold that parts texts best by their worst sentences, in the middle of
+    the widest gap where several do."""
+    order = np.argsort(worst, kind="stable")
+    missed = np.cumsum(toxic[order]) / max(toxic.sum(), 1)
+    alarms = 1 - np.cumsum(~toxic[order]) / max((~toxic).sum(), 1)
+    wrong, gaps = missed + FALSE_ALARM * alarms, np.diff(worst[order], append=worst.max() + 2)
+    wrong[gaps < 1e-9] = np.inf
+    fitting = np.flatnonzero(wrong <= wrong.min() + 1e-9)
+    place = fitting[np.argmax(gaps[fitting])]
+    return float(worst[order[place]] + gaps[place] / 2)
 
 
 def sample_texts(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
@@ -274,22 +279,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         toxic[owner] = rows.column("toxic").to_numpy()
         if toxic.all() or not toxic.any():
             return
-        found = learn(owner, rows.column("sentence").chunk(0), toxic)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([found.weights.tobytes()]), *(pa.array([x]) for x in (found.bias, found.slope, found.offset))],
-            names=["weights", "bias", "slope", "offset"])
+            [pa.array([learn(owner, rows.column("sentence").chunk(0), toxic).tobytes()])], names=["weights"])
 
-    trained = (sentences.select("text", "toxic", "sentence").repartition(1)
-               .mapInArrow(train, "weights binary, bias double, slope double, offset double").collect())
+    trained = sentences.select("text", "toxic", "sentence").repartition(1).mapInArrow(train, "weights binary").collect()
     if not trained:
         return None
-    row = trained[0]
-    return ToxicityModel(np.frombuffer(row.weights, np.float32), row.bias, row.slope, row.offset)
+    weights = np.frombuffer(trained[0].weights, np.float32)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)  # 4 MB whatever the corpus
+    worst = append_columns(known, "text", [T.StructField("worst", T.DoubleType())],
+                           lambda: lambda texts: [pa.array(worst_sentences(texts, shared.value))])
+    known_worst = worst.groupBy("id").agg(F.max("worst").alias("worst"), F.max("toxic").alias("toxic")).collect()
+    return ToxicityModel(weights, part_best(*(np.array([r[c] for r in known_worst]) for c in ("worst", "toxic"))))
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> list[pa.Array]:
-    margin = worst_sentences(texts, model.weights) + model.bias
-    return [pa.array(1 / (1 + np.exp(-np.clip(model.slope * margin + model.offset, -30, 30))))]
+    beyond = worst_sentences(texts, model.weights) - model.threshold
+    return [pa.array(1 / (1 + np.exp(-np.clip(SLOPE * beyond, -30, 30))))]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_column: str = "text") -> DataFrame:
