@@ -41,9 +41,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    packed = packing.pack_documents(documents(spark, tables_dir), tokenizer_path(WORD_TOKENIZER), END_ID)
-    return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    packed = packing.plan_packing(documents(spark, tables_dir), tokenizer_path(WORD_TOKENIZER), END_ID)
+    return packed.select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,6 +171,7 @@ def pack(pieces: DataFrame) -> DataFrame:
 
     before = Window.partitionBy("steps").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counts.select("steps", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    earlier = materialize(earlier, "earlier-pieces")  # its size is then known, and the pieces stay where they are
     ranked = (pieces.join(earlier, ["steps", "task"])
               .withColumn("rank", F.col("place") + F.col("earlier")).drop("place", "earlier"))
     schema = (T.StructType(list(ranked.schema.fields)).add("sequence_id", T.LongType()).add("slot", T.LongType()))
@@ -185,12 +186,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     """Pack every whole text, closed by the end id, into sequences of ``window``.
 
     Returns one row per piece: ``id``, ``start``, ``length``, ``ids`` (little-endian
-    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset``.  Null and empty texts hold the end id
-    alone; rows that share an id, or have none, are packed one by one.
+    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset``.  Null and
+    empty texts hold the end id alone; rows that share an id, or have none, are packed
+    one by one.
     """
     return pack(encoded_pieces(docs, tokenizer_file, end_id, window, id_column, text_column))
 
 
+def plan_packing(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096,
+                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Where ``pack_documents`` puts every piece: its rows with the checksum
+    ``ids_crc32`` in place of the ids, which are neither stored nor moved."""
+    pieces = cut_pieces(docs, tokenizer_file, end_id, window, id_column, text_column)
+    return pack(materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
+
+
 def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The sequences themselves: ``sequence_id``, ``ids`` (little-endian
