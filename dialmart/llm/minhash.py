@@ -167,28 +167,39 @@ def confirm(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """Each document's ``n_shingles`` and ``component``, the smallest id that
-    links of similar documents reach from it.
+    """Each row's ``id``, ``n_shingles`` and ``component``, the smallest id that
+    links of similar texts reach from it.
 
-    Documents are similar when their sets' common part is at least
-    ``least_percent`` of the union.
+    Texts are similar when their sets' common part is at least ``least_percent`` of
+    the union.
 
     Null and empty texts, and texts of white space, have no shingles and are
-    linked with nothing.  Rows that share an id are one document in this: they
-    share a component.  Rows without an id have no component.
+    linked with nothing.  Rows that share an id are linked by their texts alone.
+    Rows without an id have no component.  An empty table gives no rows.
     """
-    source = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"),
-                         F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
+    return group_texts(docs, id_column, text_column, least_percent).select("id", "n_shingles", F.col("leader.id").alias("component"))
+
+
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> list[Column]:
+    """A row's id and a hash of its text, which tell it from all that differ in either."""
+    return [F.col(f"`{id_column}`").cast("long"), F.xxhash64(F.coalesce(F.col(f"`{text_column}`"), F.lit("")))]
+
+
+def group_texts(docs: DataFrame, id_column: str, text_column: str, least_percent: int) -> DataFrame:
+    """``id``, ``key`` (the text's hash), ``n_shingles`` and ``leader``, the smallest id and key that links reach."""
+    row_id, key = keyed_texts(docs, id_column, text_column)
+    source = docs.select(row_id.alias("id"), key.alias("key"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     sketches = materialize(append_columns(source, "text", [
         T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType()))],
         lambda: partial(sketch, rows=band_rows(least_percent))).drop("text"), "sketches")
 
-    # one node for each distinct set, and all of an id's sets in one node
+    # one numbered node for each distinct set
     filled = sketches.where("n_shingles > 0 and id is not null")
-    nodes = filled.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                                          F.first("bands").alias("bands"), F.first("bits").alias("bits"))
-    nodes = materialize(nodes, "nodes")
+    nodes = filled.groupBy("set_key").agg(
+        F.min(F.struct("id", "key")).alias("of"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     banded = nodes.select("id", F.posexplode("bands").alias("place", "band"))
     order = F.xxhash64("id", F.col("place") % ORDERS)
     led = materialize(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("b"))
@@ -206,8 +217,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = (likely(shared.where("id != b").select(F.col("id").alias("a"), "b").distinct())
              .groupBy("a").agg(likeliest.alias("best"))  # one candidate a band at most
              .select("a", F.explode("best.b").alias("b")))
-    wanted = shared.select("id").distinct()
-    texts = materialize(source.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    wanted = nodes.select(F.col("id").alias("node"), "of.*").join(
+        shared.select(F.col("id").alias("node")).distinct(), "node", "left_semi")
+    texts = materialize(source.join(wanted, ["id", "key"]).select(F.col("node").alias("id"), "text").dropDuplicates(["id"]), "texts")
     links = materialize(confirm(pairs, texts, least_percent), "confirmed")
 
     # documents of a band that its leaders left apart
@@ -225,20 +237,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if more.head(1):
         components = materialize(connected_components(links.union(more)), "components")
 
-    placed = (nodes.select("set_key", "id").join(components, "id", "left")
-              .select("set_key", F.coalesce("component", "id").alias("component")))
-    return (sketches.select("id", "n_shingles", "set_key").join(placed, "set_key", "left")
-            .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
+    linked = components.join(nodes.select("id", "set_key", "of"), "id")
+    leaders = materialize(linked.groupBy("component").agg(F.min("of").alias("leader")), "component-leaders")
+    led = linked.join(leaders, "component").select("set_key", "leader")
+    placed = (nodes.select("set_key", "of").join(led, "set_key", "left")
+              .select("set_key", F.coalesce("leader", "of").alias("leader")))
+    own = F.when(F.col("id").isNotNull(), F.coalesce("leader", F.struct("id", "key")))
+    return sketches.select("id", "key", "n_shingles", "set_key").join(placed, "set_key", "left").select(
+        "id", "key", "n_shingles", own.alias("leader"))
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component the row with
-    the smallest id stays, and once if it repeats.  Rows without an id stay."""
-    found = near_duplicates(docs, id_column, text_column, least_percent).where("id is not null")
-    ids = materialize(found.groupBy("id").agg(F.min("component").alias("component"), F.count(F.lit(1)).alias("rows"))
-                      .where("component < id or rows > 1"), "duplicates")
-    key = F.col(f"`{id_column}`").cast("long")
-    once = docs.join(ids.select("id"), key == F.col("id"), "left_anti")
-    again = docs.join(ids.where("component = id").select("id"), key == F.col("id"), "left_semi")
-    return once.union(again.dropDuplicates([id_column]))
+    the smallest id stays, and once if it repeats.  Rows that share an id but have
+    texts that are not similar all stay, and so do rows without an id.  A null text
+    is an empty one here, and an empty table stays empty."""
+    found = group_texts(docs, id_column, text_column, least_percent).where("id is not null")
+    counted = found.groupBy(F.col("id").alias("__id"), F.col("key").alias("__key")).agg(
+        F.first(F.col("leader") == F.struct("id", "key")).alias("__leads"), F.count(F.lit(1)).alias("__rows"))
+    named = materialize(counted.where("not __leads or __rows > 1"), "duplicates")
+    keyed = docs.withColumns(dict(zip(("__id", "__key"), keyed_texts(docs, id_column, text_column))))
+    once = keyed.join(named.select("__id", "__key"), ["__id", "__key"], "left_anti")
+    again = keyed.join(named.where("__leads").select("__id", "__key"), ["__id", "__key"], "left_semi")
+    return once.unionByName(again.dropDuplicates(["__id", "__key"])).drop("__id", "__key")
