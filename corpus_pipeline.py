@@ -7,6 +7,8 @@ documents with their columns unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +16,30 @@ from dialmart.llm import jobs, minhash, packing, quality_classifier, repetition,
 from dialmart.session import materialize
 from dialmart.sources.tables import read_table
 
-#: Repeated passages of more than 50 words are cut; 51 short words have more bytes than this.
+#: Repeated passages of at least this many words are cut.
+PASSAGE_WORDS = 51
+#: Repeats are searched from this length on, which so many short words exceed.
 PASSAGE_BYTES = 150
 
 
+def keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents for which the columns that ``judge`` adds meet a condition.  Other
+    columns stand aside meanwhile, whatever their names."""
+    others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text"))
+    judged = judge(docs.select(others.alias("__document"), "text")).where(condition)
+    return judged.select(*("text" if c == "text" else F.col(f"__document.`{c}`") for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are too short or repeat themselves."""
-    return repetition.judge_repetition(docs).where("kept").select(docs.columns)
+    return keep(docs, repetition.judge_repetition, "kept")
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that a model of the labelled ones takes for low quality."""
     labels = read_table(spark, tables_dir, "labels").where(~jobs.held_out())
-    scored = quality_classifier.score_quality(docs, quality_classifier.fit(docs, labels))
-    return scored.where(F.col("score") >= jobs.LEAST_QUALITY).select(docs.columns)
+    weights = quality_classifier.fit(docs, labels)
+    return keep(docs, lambda rows: quality_classifier.score_quality(rows, weights), f"score >= {jobs.LEAST_QUALITY}")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +49,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts long repeated strings from all documents but the first that has them."""
-    cut = text_dedup.without_repeats(docs, window_bytes=PASSAGE_BYTES)
+    cut = text_dedup.without_repeats(docs, window_bytes=PASSAGE_BYTES, least_words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from dialmart.llm.repeated_windows import FOUND, Windows, removed_tokens, repeated_spans, spans
 from dialmart.llm.string_runs import LoserTree, read_run, write_run
-from dialmart.llm.text import binaries, map_texts, offsets, run_sums
+from dialmart.llm.text import binaries, map_texts, offsets, ragged, run_sums
 
 WINDOW_BYTES, ANCHOR_BYTES = 400, 48
 
@@ -147,7 +147,7 @@ def remove_repeats(docs: DataFrame, first_stays: bool = False, id_column: str =
     """
     def run(part: pa.RecordBatch, texts: pa.Array) -> list:
         data, counts = text_bytes(texts)
-        gone = removed_tokens(part.column("removed"), counts)
+        gone = removed_tokens(part.column("__removed"), counts)
         starts = gone.copy()
         starts[1:] &= ~gone[:-1]
         filled = offsets(counts)[:-1][counts > 0]
@@ -160,16 +160,42 @@ def remove_repeats(docs: DataFrame, first_stays: bool = False, id_column: str =
     return map_texts(repeats(source, first_stays, "id", "text", window_bytes), "text", T.StructType.fromDDL(REMAINS), lambda: run)
 
 
+def short_runs(data: np.ndarray, counts: np.ndarray, gone: np.ndarray, least_words: int) -> np.ndarray:
+    """Marks the bytes of those removed runs that hold fewer words.  A word that the
+    run cuts apart does not count, but one that it parts from a sign does."""
+    padded = np.concatenate([data, [32]]).astype(np.uint8)
+    space = (padded == 32) | ((padded >= 9) & (padded <= 13))
+    letter = (padded >= 128) | ((padded | 32) - 97 < 26) | (padded - 48 < 10)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets(counts)] = True
+    marked = np.concatenate([gone, [False]])
+    first = np.flatnonzero(marked & (edge | ~np.roll(marked, 1)))
+    last = np.flatnonzero(gone & (edge[1:] | ~marked[1:])) + 1
+    begins = ~space & (edge | np.roll(space, 1))
+    before = offsets(begins)
+    words = before[last] - before[first] + (~space[first] & ~begins[first])
+    cut = letter & np.roll(letter, 1) & ~edge  # a word goes on here
+    few = np.maximum(words - cut[first] - cut[last], 0) < least_words
+    out = np.zeros(len(data), bool)
+    out[ragged(first[few], (last - first)[few])] = True
+    return out
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    window_bytes: int = WINDOW_BYTES) -> DataFrame:
+                    window_bytes: int = WINDOW_BYTES, least_words: int = 0) -> DataFrame:
     """The rows of ``docs`` with their repeated strings of ``window_bytes`` or more
-    cut from the text, but for the first copy of each.  A character that is cut in part goes whole;
-    a null text stays null."""
+    cut from the text, but for the first copy of each.
+
+    Where repeated strings together hold fewer than ``least_words`` whole words, they
+    stay.  A character that is cut in part goes whole; a null text stays null.  Rows
+    with the same id and text are cut alike, and an empty table stays empty."""
     def run(part: pa.RecordBatch, texts: pa.Array) -> list:
         data, counts = text_bytes(texts)
-        gone = removed_tokens(part.column("removed"), counts)
-        character = np.cumsum((data & 0xC0) != 0x80)
-        gone = np.bincount(character, gone, int(character[-1]) + 1)[character] > 0 if len(data) else gone
+        gone = removed_tokens(part.column("__removed"), counts)
+        if len(data):
+            character = np.cumsum((data & 0xC0) != 0x80)
+            gone = np.bincount(character, gone, int(character[-1]) + 1)[character] > 0
+            gone &= ~short_runs(data, counts, gone, least_words)
         left = binaries(data[~gone], run_sums((~gone).astype(np.int64), counts)).cast(pa.string())
         left = pc.if_else(part.column(text_column).is_valid(), left, pa.scalar(None, pa.string()))
         return [left if c == text_column else part.column(c) for c in columns]

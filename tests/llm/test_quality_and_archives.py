@@ -88,6 +88,8 @@ def test_pipeline_keeps_one_copy_and_packs_every_token(spark, tmp_path):
     good = [prose(k, 120) for k in range(40)]
     texts = [*good, good[0], good[1], "too short", None, *(" | ".join(prose(900 + k, 60).upper().split()) for k in range(20))]
     docs = frame(spark, texts)
+    for name in ("id", "key", "removed", "__removed_", "kept", "score", "n_words", "worst"):  # names that stages use for their own columns
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i < 44)) for i in range(64)], "doc_id long, quality int").write.parquet(
         str(tmp_path / "labels.parquet"))
@@ -95,7 +97,8 @@ def test_pipeline_keeps_one_copy_and_packs_every_token(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path))
         assert kept.schema.names == docs.schema.names
+        assert kept.where("kept != concat('kept', doc_id) or score != concat('score', doc_id) or id != concat('id', doc_id)").count() == 0
     assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    totals = packed.groupBy("id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("all")).collect()
+    totals = packed.groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("all")).collect()
     assert len(totals) == 40 and all(r.n == r["all"] for r in totals)
