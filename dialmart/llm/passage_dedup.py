@@ -71,6 +71,7 @@ class PassageIndex:
         kinds = int(text.max()) + 1
         self.starts = offsets(np.bincount(text, minlength=kinds))
         self.tree = WaveletTree(text[order - 1], kinds)
+        self.order = order
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of matches with one more symbol before them."""
@@ -78,10 +79,9 @@ class PassageIndex:
         return start + self.tree.count(symbols, low), start + self.tree.count(symbols, high)
 
 
-def matched_windows(text: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """For the windows of ``text`` from places ``at``: a number that equal windows
-    share, or -1 where a window occurs once."""
-    index = PassageIndex(text, size)
+def matched_windows(index: PassageIndex, text: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """For the windows from places ``at`` of the indexed text: a number that equal
+    windows share, or -1 where a window occurs once."""
     out, live = np.full(len(at), -1), np.arange(len(at))
     last = text[at + size - 1]
     low, high = index.starts[last], index.starts[last + 1]
@@ -93,23 +93,55 @@ def matched_windows(text: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def earliest_match(index: PassageIndex, places: np.ndarray, words: np.ndarray, ends: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """For whole fragments streamed against the index, which end before ``ends`` of
+    ``words``: the least of the indexed ``places`` where one matches over its full length."""
+    last = words[ends - 1]
+    low, high = index.starts[last], index.starts[last + 1]
+    live = np.arange(len(ends))
+    for step in range(2, int(length.max(initial=0)) + 1):
+        live = live[(length[live] >= step) & (high[live] > low[live])]
+        low[live], high[live] = index.extend(words[ends[live] - step], low[live], high[live])
+    out = np.full(len(ends), len(places))
+    found = np.flatnonzero(high > low)
+    if len(found):
+        by_order = np.append(places[index.order], len(places))
+        out[found] = np.minimum.reduceat(by_order, np.stack([low[found], high[found]], 1).ravel())[::2]
+    return out
+
+
 def search_shards(cut: DataFrame) -> DataFrame:
-    """Windows of fragments that also stand in an earlier one."""
+    """Windows of fragments that also stand in an earlier one.
+
+    The first copies make up the index; second copies are streamed against it."""
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         part = pa.Table.from_batches(rows).combine_chunks()
         n = part.column("n").to_numpy().astype(np.int64)
         length = n - 1 + WINDOW_WORDS
         words = np.frombuffer(b"".join(part.column("tokens").to_pylist()), np.uint64)
-        text = np.zeros(len(words) + len(n), np.int64)
-        starts = offsets(length + 1)[:-1]
-        text[ragged(starts, length)] = np.unique(words, return_inverse=True)[1] + 1
-        group = matched_windows(text, ragged(starts, n), WINDOW_WORDS)
-        owner = np.repeat(np.arange(len(n)), n)
-        place = np.empty(len(n), np.int64)  # fragments in the order of their first copies
-        place[np.lexsort((part.column("anchor").to_numpy(), part.column("id").to_numpy()))] = np.arange(len(n))
+        words = np.unique(words, return_inverse=True)[1] + 1
+        ends = offsets(length)[1:]
+        places = np.stack([part.column("id").to_numpy(), part.column("anchor").to_numpy()], 1)
+        place = np.unique(places, axis=0, return_inverse=True)[1].ravel()  # equal rows have one place
+        second = part.column("content").to_numpy() % 2 != 0
+
+        first = np.flatnonzero(~second)
+        text = np.zeros(int(length[first].sum()) + len(first) + 2, np.int64)
+        text[-2] = words.max(initial=0)  # so that the index knows every word
+        starts = offsets(length[first] + 1)[:-1]
+        text[ragged(starts, length[first])] = words[ragged(ends[first] - length[first], length[first])]
+        index = PassageIndex(text, max(WINDOW_WORDS, int(length[second].max(initial=0))))
+        group = matched_windows(index, text, ragged(starts, n[first]), WINDOW_WORDS)
+        owner = np.repeat(place[first], n[first])
         earliest = np.full(len(text) + 1, len(n))
-        np.minimum.at(earliest, group, place[owner])
-        marked = (group >= 0) & (place[owner] > earliest[group])
+        np.minimum.at(earliest, group, owner)
+        marked = np.zeros(int(n.sum()), bool)
+        marked[ragged(offsets(n)[first], n[first])] = (group >= 0) & (owner > earliest[group])
+
+        at = np.append(np.repeat(place[first], length[first] + 1), [len(n)] * 2)
+        streamed = np.flatnonzero(second)
+        known = earliest_match(index, at, words, ends[streamed], length[streamed]) < place[streamed]
+        marked[ragged(offsets(n)[streamed], n[streamed] * known)] = True
         found = pa.array(run_sums(marked.astype(np.int64), n) > 0)
         return pa.RecordBatch.from_arrays(
             [part.column(c).combine_chunks().filter(found) for c in ("gram", "content")]
@@ -155,7 +187,7 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     def run(part: pa.RecordBatch, texts: pa.Array) -> list:
         words = Words(texts)
-        gone = removed_tokens(part.column("removed"), words.counts)
+        gone = removed_tokens(part.column("__removed"), words.counts)
         distinct = words.vocabulary.to_pylist()
         left, ends = words.codes[~gone], offsets(run_sums((~gone).astype(np.int64), words.counts))
         kept = [" ".join([distinct[w] for w in left[a:b]]) for a, b in zip(ends, ends[1:])]

@@ -4,9 +4,10 @@ A window is a run of a fixed number of tokens of one text.  In every window the
 n-gram with the smallest hash is its anchor.  Neighbouring windows mostly share
 their anchor; such a stretch of windows is a fragment.  Equal windows have equal
 anchors at the same place in them, so a window can only repeat within fragments
-of the same anchor n-gram.  Equal fragments are settled by their hashes.  Of each
-differing fragment that shares its anchor with others, one copy is handed, with
-its tokens, to a search that compares the windows themselves.
+of the same anchor n-gram.  Of the fragments that share their anchor, each differing
+one is handed, with its tokens, to a search that compares the windows themselves, and
+twice if it occurs more than once.  What the search finds in the second copy holds for
+all further ones.
 
 The search works on all fragments of an anchor at once.  Where one anchor has
 more differing fragments than the search takes, as at the edges of a passage that
@@ -37,8 +38,8 @@ class Windows:
     """``size`` tokens a window, ``gram`` tokens an anchor.  ``tokens`` takes texts
     apart: all tokens end to end, and each text's number of them.  With
     ``first_stays`` a window is repeated when an equal one stands earlier, in the
-    order of ids and places; without it, when there is any other.  A search takes up to ``most_fragments`` differing fragments of
-    one anchor at once."""
+    order of ids and places; without it, when there is any other.  A search takes up to
+    ``most_fragments`` fragments of one anchor at once."""
 
     size: int
     gram: int
@@ -73,7 +74,7 @@ class Hashes:
 
 def fragments(tokens: np.ndarray, counts: np.ndarray, windows: Windows) -> dict[str, np.ndarray]:
     """The fragments of texts: ``row``, ``start`` (of the first window), ``anchor``
-    (both in their text), ``n`` (windows), ``gram`` and ``content`` (hashes)."""
+    (both in their text), ``n`` (windows), ``gram`` and ``content`` (hashes, the latter even)."""
     size, before = windows.size, offsets(counts)
     at = ragged(before[:-1], np.maximum(counts - size + 1, 0))
     if not len(at):
@@ -93,7 +94,7 @@ def fragments(tokens: np.ndarray, counts: np.ndarray, windows: Windows) -> dict[
     start, anchor = at[first], anchor[first]
     row = np.searchsorted(before, start, "right") - 1
     return {"row": row, "start": start - before[row], "anchor": anchor - before[row], "n": n,
-            "gram": grams[anchor].view(np.int64), "content": hashes.of(start, start + n - 1 + size).view(np.int64)}
+            "gram": grams[anchor].view(np.int64), "content": hashes.of(start, start + n - 1 + size).view(np.int64) & -2}
 
 
 def find_fragments(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -110,7 +111,8 @@ def find_fragments(texts: DataFrame, windows: Windows) -> DataFrame:
     return map_texts(texts, "text", schema, lambda: run, windows.slice_bytes)
 
 
-#: A fragment with its tokens; ``id`` and ``anchor`` place its first copy.
+#: A fragment with its tokens; ``id`` and ``anchor`` place the copy.  The ``content`` of a
+#: second copy is one higher.
 CUT = "gram long, content long, id long, anchor int, left int, n int, rivals long, tokens binary"
 
 
@@ -190,7 +192,7 @@ FOUND = "gram long, content long, spans array<int>"
 
 def repeated_spans(docs: DataFrame, windows: Windows, item: np.dtype, search: Callable[[DataFrame], DataFrame],
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All rows of ``docs`` with ``removed``: first and end places, in turn, of the
+    """All rows of ``docs`` with ``__removed``: first and end places, in turn, of the
     tokens in repeated windows, or null.
 
     ``search`` takes cut fragments (see ``CUT``) and returns those with repeated
@@ -206,27 +208,34 @@ def repeated_spans(docs: DataFrame, windows: Windows, item: np.dtype, search: Ca
     common = materialize(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"),
                          "common-anchors")
     every = materialize(every.join(common, "gram"), "common-fragments")  # most anchors occur once
+    copy = F.struct("id", "anchor", "start", "key", "n")
     contents = (every.groupBy("gram", "content")
-                .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "anchor", "start", "key", "n")).alias("first")))
-    contents = materialize(contents, "contents")
-    rivals = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
-    wanted = contents.join(rivals, "gram").select("gram", "content", "first.*", "rivals")
+                .agg(F.count(F.lit(1)).alias("copies"), F.min(copy).alias("first"), F.max(copy).alias("last")))
+    place = lambda which: F.struct(f"{which}.id", f"{which}.anchor")
+    again = place("last") != place("first") if windows.first_stays else F.col("copies") > 1
+    contents = materialize(contents.withColumn("again", again).drop("copies"), "contents")
+    rivals = contents.groupBy("gram").agg(F.sum(1 + F.col("again").cast("int")).alias("rivals")).where("rivals > 1")
+    handed = contents.join(rivals, "gram")
+    wanted = handed.select("gram", "content", "first.*", "rivals").union(
+        handed.where("again").select("gram", F.col("content") + 1, "last.*", "rivals"))
     cut = materialize(cut_fragments(texts, wanted, windows), "cut-fragments")
     found = materialize(search(cut.where(F.col("rivals") <= windows.most_fragments)).union(
         search_one_by_one(cut.where(F.col("rivals") > windows.most_fragments), windows, item)), "repeated-windows")
 
     # stored too, so that the join can split a fragment that very many texts hold
-    settled = (contents.join(found, ["gram", "content"], "left").where("copies > 1 or spans is not null")
-               .select("gram", "content", "copies", "spans", F.struct("first.id", "first.anchor").alias("first")))
-    settled = materialize(settled, "settled-fragments")
-    whole = F.struct("id", "anchor") != F.col("first") if windows.first_stays else F.col("copies") > 1
+    both = (found.withColumn("second", F.col("content") % 2 != 0).withColumn("content", F.col("content").bitwiseAND(-2))
+            .groupBy("gram", "content").agg(F.first(F.when(~F.col("second"), F.col("spans")), True).alias("of_first"),
+                                            F.first(F.when(F.col("second"), F.col("spans")), True).alias("of_others")))
+    settled = materialize(contents.join(both, ["gram", "content"])
+                          .select("gram", "content", "of_first", "of_others", place("first").alias("first")), "settled-fragments")
+    is_first = F.struct("id", "anchor") == F.col("first")
     parts = (every.join(settled, ["gram", "content"])
-             .withColumn("spans", F.when(whole, F.array(F.lit(0), "n")).otherwise(F.col("spans")))
+             .withColumn("spans", F.when(is_first, F.col("of_first")).otherwise(F.col("of_others")))
              .where("spans is not null")
              .select("id", "key", F.expr(f"transform(spans, (x, i) -> start + x + if(i % 2 = 1, {windows.size - 1}, 0))")
                      .alias("part")))
-    removed = parts.groupBy("id", "key").agg(F.flatten(F.collect_list("part")).alias("removed"))
-    keyed = docs.drop("removed").withColumns({"__id": keys[0], "__key": keys[1]})
+    removed = parts.groupBy("id", "key").agg(F.flatten(F.collect_list("part")).alias("__removed"))
+    keyed = docs.withColumns({"__id": keys[0], "__key": keys[1]})
     return (keyed.join(removed.withColumnsRenamed({"id": "__id", "key": "__key"}), ["__id", "__key"], "left")
             .drop("__id", "__key"))
 

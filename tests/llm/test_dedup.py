@@ -58,6 +58,17 @@ def test_repeated_rows_are_kept_once_and_rows_without_an_id_stay(spark):
     assert sorted((r.doc_id or -1) for r in one_of_each(rows).collect()) == [-1, -1, 5]
 
 
+def test_rows_that_share_an_id_but_not_their_text_are_rows_of_their_own(spark):
+    same, other = prose(1, 80), prose(2, 80)
+    rows = frame(spark, [(5, same), (5, other), (5, prose(3, 80)), (7, other + " more"), (9, prose(4, 80)), (9, "")])
+    rows = rows.withColumnRenamed("lang", "id").withColumnRenamed("source", "key")
+    kept = one_of_each(rows)
+    assert kept.columns == rows.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(
+        [(5, same), (5, other), (5, prose(3, 80)), (9, prose(4, 80)), (9, "")])
+    assert sorted((r.id, r.component) for r in near_duplicates(rows).collect()) == [(5, 5)] * 3 + [(7, 5), (9, 9), (9, 9)]
+
+
 def removed_words(texts, size=20):
     seen, out = set(), {}
     for i, text in enumerate(texts):
@@ -81,6 +92,13 @@ def test_later_passages_are_removed(spark, monkeypatch, most):
     assert {r.id: (r.n_words, r.n_removed, r.kept) for r in rows} == removed_words(texts)
 
 
+def test_a_repeated_row_is_not_earlier_than_itself(spark):
+    text = prose(1, 60)
+    rows = frame(spark, [(1, text), (1, text), (2, " ".join(text.split()[5:48]) + " and more")])
+    found = passage_dedup.remove_passages(rows).collect()
+    assert sorted((r.id, r.n_words, r.n_removed) for r in found) == [(1, 60, 0), (1, 60, 0), (2, 45, 43)]
+
+
 def removed_bytes(texts, first_stays, size=400):
     data = [(t or "").encode() for t in texts]
     places = {}
@@ -116,15 +134,26 @@ def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     assert rows[1].source == "src0" and rows[1].n_chars == len(texts[1])
 
 
-def test_pipeline_cuts_repeated_passages_of_51_words(spark):
-    passage = prose(7, 51)
-    texts = [f"{prose(8, 60)} #{passage}# {prose(9, 60)}", f"{prose(10, 60)} ({passage}) {prose(11, 60)}"]
-    assert len(passage) < 400
+def test_pipeline_cuts_repeated_passages_of_51_words_and_none_of_50(spark):
+    passage, shorter = prose(7, 51), prose(12, 50)
+    texts = [f"{prose(8, 60)} #{passage}# {shorter}; {prose(9, 60)}", f"{prose(10, 60)} ({passage}) {prose(11, 60)} {shorter}, x"]
+    assert 150 < len(shorter) < len(passage) < 400
     rows = {r.doc_id: r for r in corpus_pipeline.repeated_text(spark, frame(spark, texts), "").collect()}
     assert [rows[i].text for i in range(2)] == [texts[0], texts[1].replace(passage, "")]
     assert rows[1].n_chars == len(rows[1].text)
 
 
+def test_words_of_a_cut_are_counted_whole():
+    text = "one two,three fo ur five  six"
+    for cut, words in (("one two", 2), ("ne two", 1), ("two", 1), ("three fo", 2), ("three f", 1), (" five ", 1), ("iv", 0), (text, 6)):
+        gone = np.zeros(2 * len(text), bool)
+        at = len(text) + text.index(cut)
+        gone[at:at + len(cut)] = True
+        data = np.frombuffer((text * 2).encode(), np.uint8)
+        few = [text_dedup.short_runs(data, np.array([len(text), 0, len(text)]), gone, n).any() for n in (words, words + 1)]
+        assert few == [False, True], cut
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = frame(spark, ["x"]).where("doc_id < 0")
     assert near_duplicates(empty).count() == 0
