@@ -146,15 +146,16 @@ def cell_numbers(rows: list, lead: str, rest: list[str]) -> list[dict]:
     return numbers
 
 
-def rank_rows(df: DataFrame, order: list[str],
-              partitions: int | None = None) -> tuple[DataFrame, int, int]:
+def rank_rows(df: DataFrame, order: list[str], partitions: int | None = None,
+              block_keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, int, int]:
     """Collapse identical rows and rank them in ascending ``order`` (NULLs
     first), weighted by their number of copies.
 
     Returns one row per distinct input row with ``_copies`` (how many input
     rows it stands for) and ``_first`` (1-based position of its first copy
-    among all input rows), the number of input rows and the largest number
-    of copies of one row.
+    among all input rows); one row per block of rows that are equal in
+    ``block_keys``, the leading columns of ``order``, with its ``_block_start`` (rows before it) and
+    ``_block_size``; the number of input rows; and the largest number of copies of one row.
 
     Copies are counted by an aggregation that combines map-side, so even a
     group of copies holding a large share of the rows costs one number.  The
@@ -189,7 +190,13 @@ def rank_rows(df: DataFrame, order: list[str],
               .join(F.broadcast(offsets), "_part")
               .withColumn("_first", F.col("_start") + F.col("_before") + 1)
               .drop("_part", "_pos", "_start", "_before"))
-    return ranked, total, max((m for _, _, m in sizes), default=0)
+    # blocks need no second ranking: their sums per partition, in order, place them
+    pieces = positioned.groupBy("_part", *block_keys).agg(F.sum("_copies").alias("_size"), F.min("_pos").alias("_pos"))
+    before = F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    blocks = (pieces.withColumn("_before", before).join(F.broadcast(offsets), "_part")
+              .groupBy(*[F.col(k).alias(f"_block_{k}") for k in block_keys])
+              .agg(F.min(F.col("_start") + F.col("_before")).alias("_block_start"), F.sum("_size").alias("_block_size")))
+    return ranked, blocks, total, max((m for _, _, m in sizes), default=0)
 
 
 def number_matrix(contacts: DataFrame, cells: DataFrame,
@@ -212,10 +219,7 @@ def number_matrix(contacts: DataFrame, cells: DataFrame,
                               cell_numbers(cell_rows, cell_lead, list(cell_rest)))
 
     order = [*block_keys, *tie_keys]
-    ranked, n_contacts, most_copies = rank_rows(contacts, order)
-    blocks = (ranked.groupBy(*[F.col(k).alias(f"_block_{k}") for k in block_keys])
-              .agg((F.min("_first") - 1).alias("_block_start"),
-                   F.sum("_copies").alias("_block_size")))
+    ranked, blocks, n_contacts, most_copies = rank_rows(contacts, order, block_keys=block_keys)
     blocks = materialize(blocks, "matrix-blocks")
     # One row per (age, job) present; broadcast only below a checked size,
     # otherwise a shuffle join whose skewed partitions adaptive execution splits.

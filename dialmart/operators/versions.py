@@ -55,24 +55,23 @@ def version_history(rows: DataFrame, key: str = "contact_id", time: str = "loade
         F.col(time).alias("valid_from"), F.lead(time).over(in_order).alias("valid_to"))
 
 
-COMMITS = ("seq bigint, source string, batch bigint, rows bigint, latest timestamp, "
+COMMITS = ("seq bigint, source string, batch bigint, rows bigint, content decimal(38,0), "
            "change string")
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
-    """The last commit of every batch."""
+    """All commits of batches, repeated ones included."""
     try:
-        log = spark.read.schema(COMMITS).parquet(os.path.join(root, "commits"))
+        return spark.read.schema(COMMITS).parquet(os.path.join(root, "commits"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], COMMITS)
-    return latest_versions(log, "batch", "seq")
 
 
 def current_rows(spark: SparkSession, root: str, schema, key: str, version: str) -> DataFrame:
     """The keyed table as committed so far under ``root``."""
-    committed = _commits(spark, root).select("change", F.col("batch").alias("_batch"))
+    committed = _commits(spark, root).select("change", F.col("batch").alias("_batch")).distinct()
     if committed.isEmpty():
         return spark.createDataFrame([], schema)
     changes = spark.read.schema(f"{_columns(schema)}, change string, _part string").parquet(
@@ -93,19 +92,20 @@ def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
     """Merge the batches of ``incoming`` into the keyed table of ``namespace``.
 
     Batches are committed one by one in ascending order, late ones included.  A
-    committed batch is merged again when its number of rows or its latest
-    version differs from what was merged.  ``source`` names where the rows come
-    from; each source has a keyed table of its own.  Returns the keyed table
+    committed batch is merged again when its rows differ from those last merged,
+    whatever their order; rows merged before stay.  ``source`` names where the rows
+    come from; each source has a keyed table of its own.  Returns the keyed table
     after the last commit.
     """
     spark = incoming.sparkSession
     name = f"{table}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
     root = os.path.join(ensure_namespace(spark, namespace), name)
-    known = {r.batch: (r.rows, r.latest, r.seq) for r in _commits(spark, root).collect()}
-    seq = max((k[2] for k in known.values()), default=0)
-    # one row for each load batch, whatever its size
-    batches = incoming.groupBy(batch).agg(F.count(F.lit(1)), F.max(version)).collect()
-    pending = sorted((r for r in batches if known.get(r[0], ())[:2] != (r[1], r[2])),
+    last = latest_versions(_commits(spark, root), "batch", "seq").collect()  # one row for each load batch
+    known = {r.batch: (r.rows, r.content) for r in last}
+    seq = max((r.seq for r in last), default=0)
+    content = F.sum(F.xxhash64(*incoming.columns).cast("decimal(20,0)")).cast("decimal(38,0)")
+    batches = incoming.groupBy(batch).agg(F.count(F.lit(1)), content).collect()
+    pending = sorted((r for r in batches if known.get(r[0]) != (r[1], r[2])),
                      key=lambda r: (r[0] is not None, r[0]))
     if pending:
         change = uuid.uuid4().hex
@@ -131,7 +131,8 @@ def late_deliveries(corrections: DataFrame) -> DataFrame:
     contact is sent again.
     """
     by_batch = corrections.groupBy("contact_id", "batch_id").agg(F.min("delivered_at").alias("first"))
-    later = Window.partitionBy("contact_id").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    # latest batch first, so that the window grows row by row
+    later = Window.partitionBy("contact_id").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
     overtaken = (by_batch.where("contact_id is not null and batch_id is not null")
                  .select("contact_id", "batch_id", F.min("first").over(later).alias("overtaken_at")))
     day = F.to_date(F.to_utc_timestamp("delivered_at", F.current_timezone()))

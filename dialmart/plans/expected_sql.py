@@ -587,3 +587,71 @@ SELECT campaign, {CAMPAIGN_TYPE} AS campaign_type, CAST(contacts AS BIGINT) AS c
   CAST(conversions AS BIGINT) AS conversions,
   {_round_away("conversions * 100", "contacts", 2)} AS conversion_rate
 FROM per_attempt"""
+
+
+CONTACT_STATE_AT_CORRECTION_SQL = f"""WITH history AS ({CONTACT_HISTORY_SQL})
+SELECT c.correction_id, c.contact_id, c.delivered_at, c.y AS new_y, c.duration AS new_duration,
+       h.version, h.valid_from, h.y AS known_y, h.duration AS known_duration
+FROM contact_corrections c LEFT JOIN history h
+  ON h.contact_id = c.contact_id AND h.valid_from <= c.delivered_at
+ AND (h.valid_to IS NULL OR c.delivered_at < h.valid_to)"""
+
+CORRECTION_DELAY_CURVE_SQL = """WITH first_fix AS (
+  SELECT contact_id, min(delivered_at) AS fixed FROM contact_corrections GROUP BY contact_id),
+followed AS (
+  SELECT contact_id, fixed, loaded, coalesce(fixed, (SELECT max(delivered_at) FROM contact_corrections)) AS until
+  FROM (SELECT contact_id, min(loaded_at) AS loaded FROM bank_contacts GROUP BY contact_id) LEFT JOIN first_fix USING (contact_id)),
+delays AS (
+  SELECT fixed, greatest(epoch_us(until) - epoch_us(loaded), 0) // 86400000000 AS days
+  FROM followed WHERE fixed IS NOT NULL OR loaded <= until),
+by_day AS (
+  SELECT d.days, (SELECT count(*) FROM delays x WHERE x.days >= d.days) AS at_risk, count(fixed) AS corrected
+  FROM delays d GROUP BY d.days HAVING count(fixed) > 0)
+SELECT days, at_risk, corrected, 1 - (SELECT product(1 - x.corrected / x.at_risk) FROM by_day x WHERE x.days <= b.days) AS corrected_share
+FROM by_day b"""
+
+CONTACT_PRESSURE_SQL = """WITH firsts AS (
+  SELECT arg_max(struct_pack(c := client_id), loaded_at).c AS client_id, min(loaded_at) AS moment FROM bank_contacts GROUP BY contact_id),
+periods AS (
+  SELECT client_id, moment, count(*) OVER (PARTITION BY client_id ORDER BY epoch_us(moment)
+         RANGE BETWEEN CURRENT ROW AND 2591999999999 FOLLOWING) AS n
+  FROM firsts WHERE client_id IS NOT NULL)
+SELECT client_id, count(*) AS contacts, max(n) AS most_in_30_days,
+       min(moment) FILTER (n = most) AS period_start
+FROM (SELECT *, max(n) OVER (PARTITION BY client_id) AS most FROM periods) GROUP BY client_id"""
+
+STREAM_CORRECTED_OUTCOMES_SQL = f"""WITH best AS (
+  SELECT contact_id,
+         max(struct_pack(b := batch_id, d := delivered_at, i := correction_id, v := y)) FILTER (y IN ('yes', 'no')) AS y_fix,
+         max(struct_pack(b := batch_id, d := delivered_at, i := correction_id, v := duration))
+           FILTER (duration BETWEEN 0 AND 4918) AS duration_fix
+  FROM contact_corrections GROUP BY contact_id)
+SELECT contact_id, loaded_at, y, duration, coalesce(y_fix.v, y) AS corrected_y, coalesce(duration_fix.v, duration) AS corrected_duration
+FROM ({DEDUPE_CONTACTS_SQL}) LEFT JOIN best USING (contact_id)"""
+
+MONTH_END_CONVERSION_SQL = f"""WITH {FLAGGED_CTE},
+good AS (SELECT DISTINCT contact_id, loaded_at, customer_segment, subscription FROM segmented),
+months AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(loaded_at)) FROM bank_contacts),
+                                         (SELECT date_trunc('month', max(loaded_at)) FROM bank_contacts), INTERVAL 1 MONTH)) AS m),
+state AS (SELECT m, contact_id, max(loaded_at) AS loaded_at
+          FROM months JOIN bank_contacts ON loaded_at < m + INTERVAL 1 MONTH GROUP BY m, contact_id),
+counted AS (SELECT CAST(m AS DATE) AS month, customer_segment, count(*) AS contacts,
+                   count(*) FILTER (subscription = 'yes') AS conversions
+            FROM state JOIN good USING (contact_id, loaded_at) GROUP BY 1, 2)
+SELECT *, (conversions * 20000 + contacts) // (2 * contacts) / 100 AS conversion_rate FROM counted"""
+
+CHANNEL_EFFECT_SQL = f"""WITH {FLAGGED_CTE},
+latest AS (SELECT contact_id, max(loaded_at) AS loaded_at FROM bank_contacts GROUP BY contact_id),
+used AS (SELECT DISTINCT s.*, {CAMPAIGN_TYPE} AS band
+         FROM segmented s JOIN latest USING (contact_id, loaded_at)),
+groups AS (SELECT customer_segment,
+    count(*) FILTER (contact = 'cellular')::DOUBLE AS n1, count(*) FILTER (contact = 'telephone')::DOUBLE AS n0,
+    count(*) FILTER (contact = 'cellular' AND subscription = 'yes')::DOUBLE AS a,
+    count(*) FILTER (contact = 'telephone' AND subscription = 'yes')::DOUBLE AS c
+  FROM used GROUP BY customer_segment, age_segment, job_segment, education_segment, marital_segment, financial_risk, band, month, poutcome),
+sums AS (SELECT customer_segment, sum(CASE WHEN n1 * n0 > 0 THEN n1 + n0 ELSE 0 END)::BIGINT AS compared_contacts,
+    nullif(sum(n1 * n0 / (n1 + n0)), 0) AS w, sum((a * n0 - c * n1) / (n1 + n0)) AS dw,
+    sum((n1 * n1 * c - n0 * n0 * a + n1 * n0 * (n0 - n1) / 2) / (n1 + n0) ** 2) AS p,
+    sum((a * (n0 - c) + c * (n1 - a)) / (2 * (n1 + n0))) AS q FROM groups GROUP BY customer_segment),
+parts AS (SELECT *, dw / w AS d, 1.96 * sqrt(greatest(dw / w * p + q, 0)) / w AS e FROM sums)
+SELECT customer_segment, compared_contacts, 100 * d AS effect, 100 * (d - e) AS low, 100 * (d + e) AS high FROM parts"""

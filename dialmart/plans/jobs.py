@@ -24,7 +24,7 @@ from dialmart.operators.staging import (
     valid_contacts as keep_valid,
 )
 from dialmart.plans import models
-from dialmart.schema import CELL_KEYS, RAW_CONTACT_SCHEMA, ROW_ID, SEGMENT_KEYS
+from dialmart.schema import CELL_KEYS, CORRECTIONS_SCHEMA, RAW_CONTACT_SCHEMA, ROW_ID, SEGMENT_KEYS
 from dialmart.sources.catalog import publish_table as store_table
 from dialmart.sources.catalog import publish_view as expose_view
 from dialmart.sources.contacts import load_contacts as load_raw
@@ -45,6 +45,11 @@ def contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
                    "bank_contacts")
 
 
+def corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections of contacts as call agents sent them."""
+    return conform(read_table(spark, tables_dir, "contact_corrections"), CORRECTIONS_SCHEMA, "contact_corrections")
+
+
 def rules(spark: SparkSession, tables_dir: str) -> list[Rule]:
     return collect_rules(read_table(spark, tables_dir, "quality_rules"))
 
@@ -485,6 +490,58 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overtaken(read_table(spark, tables_dir, "contact_corrections"))
 
 
+def contact_state_at_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the contact record said when each correction of it arrived."""
+    from dialmart.operators.timelines import state_at
+    known = contact_history(spark, tables_dir).select(
+        "contact_id", "version", "valid_from", F.col("y").alias("known_y"), F.col("duration").alias("known_duration"))
+    arrived = corrections(spark, tables_dir).select(
+        "correction_id", "contact_id", "delivered_at", F.col("y").alias("new_y"), F.col("duration").alias("new_duration"))
+    return state_at(arrived, "delivered_at", "correction_id", known, "valid_from", "contact_id").select(
+        "correction_id", "contact_id", "delivered_at", "new_y", "new_duration", "version", "valid_from", "known_y", "known_duration")
+
+
+def correction_delay_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of contacts corrected within a number of days of loading."""
+    from dialmart.operators.outcomes import correction_delays
+    return correction_delays(contacts(spark, tables_dir), corrections(spark, tables_dir))
+
+
+#: Days within which a client's contacts are counted together.
+PRESSURE_DAYS = 30
+
+
+def contact_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most contacts of each client within any 30 days, and since when."""
+    from dialmart.operators.timelines import busiest_period
+    first = contacts(spark, tables_dir).groupBy("contact_id").agg(
+        F.max_by("client_id", "loaded_at").alias("client_id"), F.min("loaded_at").alias("at"))
+    busiest = busiest_period(first.where("client_id is not null"), "client_id", "at", PRESSURE_DAYS)
+    return busiest.withColumnRenamed("most", f"most_in_{PRESSURE_DAYS}_days")
+
+
+def month_end_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment's conversion rate as it stood at every month's end."""
+    from dialmart.operators.outcomes import month_end_conversion as at_month_ends
+    return at_month_ends(contacts(spark, tables_dir), rules(spark, tables_dir))
+
+
+def channel_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better mobile calls convert than phone calls among comparable contacts."""
+    from dialmart.operators.outcomes import channel_effect as compare_channels
+    from dialmart.operators.versions import latest_versions
+    return compare_channels(keep_valid(wide_stage(latest_versions(contacts(spark, tables_dir))), rules(spark, tables_dir)))
+
+
+def repair_contacts(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE) -> DataFrame:
+    """Contacts with misspelt categories put right, stored as ``repaired_contacts``; the
+    replacements are listed in ``category_repairs`` beside it."""
+    from dialmart.operators.repairs import list_repairs, repair_categories
+    raw, declared = contacts(spark, tables_dir), rules(spark, tables_dir)
+    store_table(spark, list_repairs(raw, declared), namespace, "category_repairs")
+    return store_table(spark, repair_categories(raw, declared), namespace, "repaired_contacts")
+
+
 def conversion_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each segment's conversion rate as first loaded and after agents' corrections."""
     from dialmart.functions.rounding import round_ratio
@@ -527,6 +584,19 @@ def stream_ingest_contacts(spark: SparkSession, tables_dir: str,
     return live.ingested(spark, home)[0]
 
 
+def stream_corrected_outcomes(spark: SparkSession, tables_dir: str,
+                              namespace: str = STREAM_NAMESPACE) -> DataFrame:
+    """Outcomes of all contacts and corrections so far; only new files are read."""
+    from dialmart.streaming import outcomes as live
+    from dialmart.streaming.campaign_metrics import contact_stream
+    home = stream_home(spark, namespace, "corrected_outcomes", tables_dir)
+    live.start_outcome_stream(
+        contact_stream(spark, file_pattern(tables_dir, "bank_contacts")),
+        live.correction_stream(spark, file_pattern(tables_dir, "contact_corrections")),
+        home, f"{home}/checkpoint").awaitTermination()
+    return live.live_outcomes(spark, home)
+
+
 # ---------------------------------------------------------- whole runs
 
 def load_with_profile(spark: SparkSession, tables_dir: str,

@@ -91,3 +91,9 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), True),
     T.StructField("received_at", T.TimestampType(), True),
 ])
+
+CORRECTIONS_SCHEMA = T.StructType([
+    T.StructField("correction_id", T.LongType()), T.StructField("contact_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("call_date", T.DateType()),
+    T.StructField("duration", T.LongType()), T.StructField("y", T.StringType()),
+    T.StructField("delivered_at", T.TimestampType())])

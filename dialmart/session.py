@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,13 +33,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
+    With ``by``, rows are stored apart by that column, and a filter on it reads only
+    its own; large values are split over several files and small ones share a task.
+
     Cuts the lineage like ``checkpoint()`` but computes the rows in a single
     job (a checkpoint of an unpersisted plan computes it twice), and the
     result survives the loss of any executor.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if by is None:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    df.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

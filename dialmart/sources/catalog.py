@@ -28,21 +28,26 @@ def table_location(spark: SparkSession, namespace: str, table: str) -> str:
     return os.path.join(ensure_namespace(spark, namespace), table)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, namespace: str,
-                  table: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(spark: SparkSession, df: DataFrame, namespace: str, table: str) -> DataFrame:
     """Store ``df`` as ``namespace.table``, fully replacing earlier content.
 
-    The rows go to a new folder first, and the name is switched to it when they
-    are complete; a run that fails half way leaves the old table as it was.
+    The rows go to a new folder first.  When they are complete, the table is pointed to
+    it in one step, so that readers always find either the old or the new rows, and a
+    run that fails half way changes nothing.  Only when the columns differ from
+    those of the old table is that dropped first.
     The namespace is created when missing.  Returns the table read back.
     """
-    fresh = f"{table}__{uuid.uuid4().hex}"
-    writer = df.write.format("parquet").option("path", table_location(spark, namespace, fresh))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{namespace}.{fresh}")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(namespace)}.`{table}`")
-    spark.sql(f"ALTER TABLE {_quote(namespace)}.`{fresh}` RENAME TO {_quote(namespace)}.`{table}`")
+    name = f"{_quote(namespace)}.`{table}`"
+    folder = table_location(spark, namespace, f"{table}__{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    location = folder.replace("'", "\\'")
+    columns = lambda rows: [(f.name, f.dataType.simpleString()) for f in rows.schema.fields]
+    known = spark.catalog.tableExists(f"{namespace}.{table}")
+    if known and columns(spark.table(f"{namespace}.{table}")) == columns(df):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return spark.table(f"{namespace}.{table}")
 
 

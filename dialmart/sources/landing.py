@@ -35,12 +35,12 @@ QUARANTINE_COLUMNS = ["file_name", "line_number", "line", "reason"]
 def first_receipts(lines: DataFrame) -> DataFrame:
     """Lines of each file's earliest receipt only.
 
-    The per-file minimum is one small row per file; the semi join is
-    broadcast by adaptive execution when that side is small and split by its
-    skew handling when one file is very large.
+    The receipts, one small row per file, are stored first.  Spark then knows their
+    size: it broadcasts them while they are small, and the lines stay where they
+    are; beyond that it joins by shuffle and splits a very large file.
     """
-    first = (lines.groupBy(F.col("file_name").alias("_file"))
-             .agg(F.min("received_at").alias("_first")))
+    first = materialize(lines.groupBy(F.col("file_name").alias("_file"))
+                        .agg(F.min("received_at").alias("_first")), "first-receipts")
     cond = (lines["file_name"] == first["_file"]) & (lines["received_at"] == first["_first"])
     return lines.join(first, cond, "left_semi")
 

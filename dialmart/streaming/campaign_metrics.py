@@ -23,9 +23,10 @@ from dialmart.operators.aggregates import campaign_metrics_from_partials, campai
 from dialmart.operators.staging import stage_contacts_wide, valid_contacts
 from dialmart.schema import RAW_CONTACT_SCHEMA
 from dialmart.sources.rules import Rule
+from dialmart.streaming import FILES_PER_TRIGGER
 
 
-def contact_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def contact_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Contact rows as Parquet files land in ``folder`` (oldest first)."""
     return (spark.readStream.schema(RAW_CONTACT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialmart.schema import CONTACT_FIELDS_SCHEMA, LANDING_SCHEMA
 from dialmart.sources.landing import parse_counted_lines, parsed_rows, quarantined_rows
+from dialmart.streaming import FILES_PER_TRIGGER
 
 BATCH = "micro_batch"
 RECEIPTS = "file_name string, received_at timestamp"
@@ -31,7 +32,7 @@ LINES = T.StructType([
     *CONTACT_FIELDS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Received lines as Parquet files land in ``folder`` (oldest first)."""
     return (spark.readStream.schema(LANDING_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger)

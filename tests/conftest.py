@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("bank_contacts", "quality_rules", "landing_lines")
+TABLES = ("bank_contacts", "quality_rules", "landing_lines", "contact_corrections")
 
 
 def data_root() -> str:

@@ -70,6 +70,12 @@ CASES = {
     "conversion_by_attempt": (jobs.conversion_by_attempt, sql.CONVERSION_BY_ATTEMPT_SQL),
     "dedupe_contacts": (jobs.dedupe_contacts, sql.DEDUPE_CONTACTS_SQL),
     "contact_history": (jobs.contact_history, sql.CONTACT_HISTORY_SQL),
+    "contact_state_at_correction": (jobs.contact_state_at_correction, sql.CONTACT_STATE_AT_CORRECTION_SQL),
+    "correction_delay_curve": (jobs.correction_delay_curve, sql.CORRECTION_DELAY_CURVE_SQL),
+    "contact_pressure": (jobs.contact_pressure, sql.CONTACT_PRESSURE_SQL),
+    "stream_corrected_outcomes": (jobs.stream_corrected_outcomes, sql.STREAM_CORRECTED_OUTCOMES_SQL),
+    "month_end_conversion": (jobs.month_end_conversion, sql.MONTH_END_CONVERSION_SQL),
+    "channel_effect": (jobs.channel_effect, sql.CHANNEL_EFFECT_SQL),
     "client_overview": (jobs.client_overview, sql.CLIENT_OVERVIEW_SQL),
     "segment_cell_conversion": (jobs.segment_cell_conversion,
                                 sql.SEGMENT_CELL_CONVERSION_SQL),

@@ -7,6 +7,7 @@ from dialmart.sources.catalog import publish_table, publish_view
 from dialmart.sources.contacts import load_contacts
 from dialmart.sources.tables import conform
 from dialmart.schema import RAW_CONTACT_SCHEMA
+from dialmart.plans import mart
 from tests import rows
 
 
@@ -103,3 +104,34 @@ def test_runs_of_the_data_tests_have_a_result_and_stored_failures(spark):
         assert mart.last_test_run(spark, "data_test_runs").status == status
     stored = spark.table("data_test_runs.failures_rule_1").collect()
     assert [(r.rule_id, r.column_name) for r in stored] == [(1, "job")]
+
+
+def test_every_outcome_is_profiled(spark):
+    data = rows.contacts(spark, [{"contact_id": n, "y": f"answer {n % 30}"} for n in range(90)])
+    mart.load_with_profile(spark, data, "profiled")
+    assert {tuple(r) for r in spark.table("profiled.bank_marketing_outcomes").collect()} == {(f"answer {n}", 3) for n in range(30)}
+
+
+def test_a_table_can_be_read_while_it_is_replaced(spark):
+    from threading import Event, Thread
+    frame = lambda n: spark.range(n).withColumn("of", F.lit(n))
+    publish_table(spark, frame(5), "switching", "numbers")
+    done, seen, errors = Event(), set(), []
+
+    def read():
+        while not done.is_set():
+            try:
+                found = spark.table("switching.numbers").collect()
+                seen.add((len(found), *{r.of for r in found}))
+            except Exception as error:
+                errors.append(error)
+
+    reader = Thread(target=read)
+    reader.start()
+    for n in (6, 7, 8, 9):
+        assert publish_table(spark, frame(n), "switching", "numbers").count() == n
+    done.set()
+    reader.join()
+    assert not errors and seen <= {(n, n) for n in range(5, 10)}
+    changed = publish_table(spark, spark.range(2).withColumnRenamed("id", "other"), "switching", "numbers")
+    assert changed.columns == ["other"] and changed.count() == 2

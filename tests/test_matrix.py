@@ -52,7 +52,7 @@ def test_rank_is_gapless_whatever_the_partitioning(spark):
     contacts = _contacts(spark, 200, 3)
     order = ["age", "job", "contact_id", "loaded_at"]
     for parts in (1, 3, 16):
-        ranked, n, _ = rank_rows(contacts.repartition(5), order, parts)
+        ranked, _, n, _ = rank_rows(contacts.repartition(5), order, parts)
         got = sorted((r["_first"], r["_copies"]) for r in ranked.collect())
         assert n == contacts.count() == sum(c for _, c in got)
         position = 1

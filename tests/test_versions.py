@@ -79,3 +79,11 @@ def test_late_deliveries(spark):
     got = late_deliveries(spark.createDataFrame(
         rows_, "contact_id long, batch_id long, call_date date, delivered_at timestamp"))
     assert {tuple(r) for r in got.collect()} == {(10, 3, 1, 6.0), (11, 2, 0, 2.0), (12, 1, 0, -5.0), (13, 1, 0, None)}
+
+
+def test_a_resent_batch_with_other_rows_is_merged(spark):
+    data = _deliveries(spark).where("contact_id = 1 and batch_id = 1").distinct()
+    upsert_batches(data, "upsert_resent")
+    resent = data.withColumn("contact_id", F.lit(3).cast("long"))  # as many rows, as late
+    assert {r.contact_id for r in upsert_batches(resent, "upsert_resent").collect()} == {1, 3}
+    assert {r.contact_id for r in upsert_batches(resent.repartition(3), "upsert_resent").collect()} == {1, 3}
