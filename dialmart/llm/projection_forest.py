@@ -1,16 +1,25 @@
 """Near-duplicate embeddings by a forest of random projection trees.
 
-Each tree splits the vectors again and again by a random plane through the
-origin.  Vectors are then compared only within leaves, exactly, and links found
-there are united.  Such a plane parts two vectors with a chance that depends on
-the angle between them alone, never on where the others lie, so a dense group is
-split no more often than any other close pair.  The number of trees follows from
-the depth: a pair of the least linked similarity misses every common leaf about
-once in two hundred times, whatever the number of vectors and their groups.
+Each tree splits the vectors again and again, each node by a random direction of its
+own at the median of its vectors; those near the border go to both sides.  Vectors are
+then compared only within leaves, exactly, and links found there are united.
+
+The trees are fitted on a bounded sample, and every vector is placed in them.  Beside
+each sampled vector stands a made-up one of the least linked similarity.  They tell how
+many close pairs a split would part: where no direction keeps enough of them together,
+as in a dense group, the node stays whole and is compared block by block.  They also
+tell how many trees are needed until next to no pair is missed.
+
+Trees depend on how hard the close pairs are to part from the rest, not on the number
+of vectors (five to ten on spread-out data).  Each vector crosses the network about
+twice a tree.  Once the sample can't split leaves any further, they grow with the number
+of vectors, and so does the time to compare each vector.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,42 +27,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialmart.llm.components import connected_components
+from dialmart.llm.text import offsets
 from dialmart.session import materialize
 
-#: Vectors whose similarities tell how full leaves get.
-SAMPLE_ROWS = 2048
-#: Comparisons that take about as long as placing a vector in one more tree.
-PLACING = 500
-#: Share of the pairs at the threshold that may miss every common leaf.
-MISSED = 0.005
+#: Vectors that the trees are fitted on.
+SAMPLE_ROWS = 16_384
+#: A node of fewer vectors, or of fewer sampled ones, is a leaf.
+LEAF_ROWS, LEAF_SAMPLE = 1500, 16
+#: Share of a node's vectors that go to both sides.
+OVERLAP = 0.15
+#: Share of the close pairs that a split must keep together, and directions tried for it.
+LEAST_KEPT, TRIES = 0.85, 4
+#: Share of the close pairs that may miss every common leaf, and trees at most.
+MISSED, MOST_TREES = 0.002, 40
 #: Vectors compared with as many others in one task.
 BLOCK = 2048
 
 
-def kept_together(cosine):
-    """Chance that a random plane leaves a pair of a similarity on one side."""
-    return 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
-
-
-def fit_forest(sample: np.ndarray, rows: int, cosine: float) -> np.ndarray:
-    """Normals of the planes, by tree and level, for ``rows`` vectors of length 1.
-    The sample decides the depth, so that comparing takes least work."""
-    others = kept_together((sample @ sample.T)[np.triu_indices(len(sample), 1)])
-    company, best = np.ones(len(others)), (np.inf, 0, 0)
-    for depth in range(40):
-        missed = max(1 - kept_together(cosine) ** depth, MISSED)
-        trees = int(np.ceil(np.log(MISSED) / np.log(missed)))
-        best = min(best, (trees * (PLACING + rows * company.sum() / max(len(others), 1)), trees, depth))
-        if trees * PLACING > best[0]:
-            break
-        company *= others
-    return np.random.default_rng(2).standard_normal((*best[1:], sample.shape[1]))
-
-
-def leaves(forest: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Each vector's leaf in every tree; a leaf's number holds its tree's."""
-    sides = np.int64(1) << np.arange(forest.shape[1])
-    return np.stack([(vectors @ planes.T >= 0) @ sides + (tree << 40) for tree, planes in enumerate(forest)], 1)
+@dataclass
+class Tree:
+    """Nodes in arrays: a vector goes left below ``high`` and right from ``low`` on, by its
+    product with the node's direction.  A leaf has no ``left``; ``first`` numbers its leaves."""
+
+    directions: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    left: np.ndarray
+    first: int
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors and the leaves that each is in."""
+        rows, leaves, waiting = [], [], [(0, np.arange(len(vectors)))]
+        while waiting:
+            node, inside = waiting.pop()
+            if not len(inside):
+                continue
+            if self.left[node] < 0:
+                rows.append(inside)
+                leaves.append(np.full(len(inside), self.first + node))
+                continue
+            along = vectors[inside] @ self.directions[node]
+            waiting.append((self.left[node], inside[along < self.high[node]]))
+            waiting.append((self.left[node] + 1, inside[along >= self.low[node]]))
+        return np.concatenate(rows or [np.zeros(0, np.int64)]), np.concatenate(leaves or [np.zeros(0, np.int64)])
 
 
 def unit(vectors: list | np.ndarray) -> np.ndarray:
@@ -61,6 +77,61 @@ def unit(vectors: list | np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def neighbours(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """A made-up vector of that similarity beside each one.  Its other part lies
+    along the difference to another vector, as in the data."""
+    away = vectors[rng.permutation(len(vectors))] + 0.1 * rng.standard_normal(vectors.shape) / np.sqrt(vectors.shape[1])
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + np.sqrt(1 - cosine ** 2) * away
+
+
+def grow_tree(sample: np.ndarray, close: np.ndarray, rows: int, first: int, rng: np.random.Generator) -> tuple[Tree, np.ndarray]:
+    """A tree for ``rows`` vectors, and whether each sampled vector shares a leaf with
+    its close one."""
+    directions, low, high, left = [np.zeros(sample.shape[1])], [0.0], [0.0], [-1]
+    together = np.zeros(len(sample), bool)
+    waiting = [(0, np.arange(len(sample)), np.arange(len(sample)))]  # sampled vectors here, and pairs that are
+    while waiting:
+        node, inside, pairs = waiting.pop()
+        best = (LEAST_KEPT, None)
+        if len(inside) * rows > LEAF_ROWS * len(sample) and len(inside) >= 2 * LEAF_SAMPLE:
+            for direction in rng.standard_normal((TRIES, sample.shape[1])):
+                along = sample[inside] @ direction
+                ends = np.quantile(along, [0.5 - OVERLAP / 2, 0.5 + OVERLAP / 2])
+                one, other = sample[pairs] @ direction, close[pairs] @ direction
+                sides = (one < ends[1]) & (other < ends[1]), (one >= ends[0]) & (other >= ends[0])
+                kept = float((sides[0] | sides[1]).mean()) if len(pairs) else 1.0
+                smaller = max((along < ends[1]).mean(), (along >= ends[0]).mean()) < 0.8  # ties may not part at all
+                if kept >= best[0] and smaller:
+                    best = (kept, (direction, ends, along, sides))
+        if best[1] is None:
+            together[pairs] = True
+            continue
+        direction, ends, along, sides = best[1]
+        directions[node], low[node], high[node], left[node] = direction, ends[0], ends[1], len(left)
+        for here, side in ((along < ends[1], sides[0]), (along >= ends[0], sides[1])):
+            waiting.append((len(left), inside[here], pairs[side]))
+            directions.append(np.zeros(sample.shape[1]))
+            low.append(0.0)
+            high.append(0.0)
+            left.append(-1)
+    return Tree(np.array(directions, np.float32), np.array(low), np.array(high), np.array(left), first), together
+
+
+def fit_forest(sample: np.ndarray, rows: int, cosine: float) -> list[Tree]:
+    """As many trees as it takes until the sampled close pairs share a leaf in one."""
+    rng = np.random.default_rng(2)
+    close = neighbours(sample, cosine, rng)
+    trees, missed, first = [], np.ones(len(sample), bool), 0
+    while missed.mean() > MISSED and len(trees) < MOST_TREES:
+        tree, together = grow_tree(sample, close, rows, first, rng)
+        trees.append(tree)
+        first += len(tree.left)
+        missed &= ~together
+    return trees
+
+
 def compare(left: np.ndarray, right: np.ndarray, same: bool, cosine: float):
     """Indices of linked pairs between two blocks, or within one, in portions."""
     for first in range(0, len(left), 512):
@@ -80,14 +151,21 @@ def link_leaf(group: pa.Table, cosine: float) -> pa.Table:
     ids, copies, block = (group.column(c).to_numpy() for c in ("id", "copies", "block"))
     flat = np.asarray(group.column("vector").combine_chunks().flatten(), np.float64)
     vectors = unit(flat.reshape(len(ids), -1))
-    placed = np.asarray(group.column("leaves").combine_chunks().flatten()).reshape(len(ids), -1)
-    earlier = placed[:, :leaf >> 40]
+    lists = group.column("leaves").combine_chunks()
+    sizes = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    earlier = np.full((len(ids), int(sizes.max())), -1, np.int32)
+    earlier[np.arange(earlier.shape[1]) < sizes[:, None]] = np.asarray(lists.flatten())
+    earlier[earlier >= leaf] = -1
+    used = (earlier >= 0).any(0)
+    earlier = earlier[:, used]
     left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     pairs = []
     for i, j in compare(vectors[left], vectors[right], one == other, cosine):
         i, j = left[i], right[j]
-        new = (earlier[i] != earlier[j]).all(1)
+        new = np.ones(len(i), bool)  # links of a pair count in its first common leaf
+        for k in range(earlier.shape[1]):
+            new &= ~((earlier[i, k][:, None] == earlier[j]) & (earlier[i, k] >= 0)[:, None]).any(1)
         np.add.at(links, i[new], copies[j[new]])
         np.add.at(links, j[new], copies[i[new]])
         pairs.append((i, j))
@@ -112,9 +190,9 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.9, id_column: str = "vec_i
     Vectors that are null, all zero, hold a null or a value that is not finite,
     or differ in length from most, are linked with nothing.  Equal vectors are
     compared once and count one by one; rows that share an id and a vector count
-    as two.  Rows without an id are linked with nothing.
+    as two.  Rows without an id are linked with nothing.  An empty table gives no rows.
     """
-    vector = F.col(f"`{vector_column}`").cast("array<double>")
+    vector = F.col(f"`{vector_column}`")
     source = rows.select(F.col(f"`{id_column}`").cast("long").alias("id"), vector.alias("vector"))
     sound = F.expr("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
                    " and exists(vector, x -> x != 0)")
@@ -128,21 +206,22 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.9, id_column: str = "vec_i
     if not sample:
         return alone
     forest = fit_forest(unit([x.vector for x in sample]), distinct.count(), cosine)
-    shared = rows.sparkSession.sparkContext.broadcast(forest)  # bounded by the depth
+    shared = rows.sparkSession.sparkContext.broadcast(forest)  # bounded by the sample
 
     def place(batches):
         for batch in batches:
-            for first in range(0, batch.num_rows, 4096):
-                part = batch.slice(first, 4096)
-                flat = np.asarray(part.column("vector").flatten(), np.float64)
-                found = leaves(shared.value, unit(flat.reshape(part.num_rows, -1)))
-                ends = np.arange(part.num_rows + 1) * found.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel()))],
-                    names=[*part.schema.names, "leaves"])
+            flat = np.asarray(batch.column("vector").flatten(), np.float64)
+            if not batch.num_rows:
+                continue
+            vectors = unit(flat.reshape(batch.num_rows, -1)).astype(np.float32)
+            row, leaf = (np.concatenate(x) for x in zip(*(tree.place(vectors) for tree in shared.value)))
+            order = np.argsort(row, kind="stable")
+            found = pa.ListArray.from_arrays(pa.array(offsets(np.bincount(row, minlength=batch.num_rows)), pa.int32()),
+                                             pa.array(leaf[order].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "leaves"])
 
     placed = materialize(distinct.mapInArrow(place, T.StructType(
-        [*distinct.schema.fields, T.StructField("leaves", T.ArrayType(T.LongType()))])), "leaves")
+        [*distinct.schema.fields, T.StructField("leaves", T.ArrayType(T.IntegerType()))])), "leaves")
     crowd = (placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("leaf", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     # a crowded leaf is cut into blocks, and each pair of blocks is a group

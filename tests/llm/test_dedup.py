@@ -214,3 +214,15 @@ def test_links_within_a_dense_group_are_found(spark):
     found = np.array([r.n_links for r in rows.orderBy("id").collect()])
     assert wanted.sum() > 4_000_000 and (found <= wanted).all()
     assert found.sum() >= 0.99 * wanted.sum()
+
+
+def test_links_within_a_narrow_cone_are_found(spark):
+    rng = np.random.default_rng(9)
+    vectors = 1.6 * np.ones(64) + rng.standard_normal((8000, 64))  # any two have a cosine of about 0.72
+    vectors[4000:] = vectors[:4000] + 0.55 * rng.standard_normal((4000, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = linked_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    found = np.array([r.n_links for r in rows.orderBy("id").collect()])
+    assert wanted.sum() > 5000 and (found <= wanted).all()
+    assert found.sum() >= 0.99 * wanted.sum()
