@@ -44,6 +44,8 @@ COST = 1.0
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PATTERNS = [(0, *rest) for rest in combinations(range(1, SPAN), LETTERS - 1)]
+#: Words whose subsequences are held at once.
+WORDS_AT_ONCE = 10_000
 #: Single letters in a row that are read as one word.
 SPELLED = 4
 
@@ -140,27 +142,31 @@ class ToxicityModel:
 def worst_sentences(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The highest sum of word weights in a sentence of each text, at least 0."""
     found = Sentences(texts)
-    row, place, weight = subsequences(found.vocabulary)
-    words = np.bincount(row, weight * weights[place], len(found.vocabulary))
+    words = np.zeros(len(found.vocabulary))
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        row, place, weight = subsequences(found.vocabulary.slice(first, WORDS_AT_ONCE))
+        part = words[first:first + WORDS_AT_ONCE]
+        part += np.bincount(row, weight * weights[place], len(part))
     sums = run_sums(words[found.codes], found.words)
     worst = np.zeros(len(texts))
     np.maximum.at(worst, np.repeat(np.arange(len(texts)), found.counts), sums)
     return worst
 
 
-def train_machine(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear machine with squared hinge loss, by Newton's
-    steps; both labels weigh the same."""
-    x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
-    sign = np.where(labels, 1, -1).astype(x.dtype)
-    share = (COST * np.where(labels, 1 / max(labels.sum(), 1), 1 / max((~labels).sum(), 1)) * len(labels) / 2).astype(x.dtype)
+def train_machine(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss, by Newton's steps, learned
+    from the toxic and the clean rows, which weigh the same.  The last weight, of a
+    constant, is hardly held down."""
+    sign = np.where(toxic, 1, -1).astype(x.dtype)
+    rows = (toxic.sum() + clean.sum()) / 2
+    share = (COST * rows * (toxic / max(toxic.sum(), 1) + clean / max(clean.sum(), 1))).astype(x.dtype)
     penalty = np.full(x.shape[1], 1.0)
     penalty[-1] = 1e-3
     w = np.zeros(x.shape[1])
     errors = lambda v: np.maximum(1 - sign * (x @ v.astype(x.dtype)), 0)
     loss = lambda v: (penalty * v * v).sum() + (share * errors(v) ** 2).sum(dtype=float)
     for _ in range(20):
-        inside = np.flatnonzero(errors(w))
+        inside = np.flatnonzero(errors(w) * share)
         square, wanted = np.diag(penalty), np.zeros(len(w))
         for first in range(0, len(inside), 1 << 14):
             at = inside[first:first + (1 << 14)]
@@ -175,7 +181,7 @@ def train_machine(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, flo
         w = w + moved
         if np.abs(moved).max() < 1e-6:
             break
-    return w[:-1], float(w[-1])
+    return w
 
 
 def pick_landmarks(codes: np.ndarray, texts: np.ndarray, toxic: np.ndarray, kinds: int) -> np.ndarray:
@@ -201,26 +207,28 @@ def learn(texts: np.ndarray, sentences: pa.Array, toxic: np.ndarray) -> np.ndarr
     values, vectors = np.linalg.eigh((between + between.T) / 2)
     values, vectors = values[values > 1e-3], vectors[:, values > 1e-3]
     to_features = (vectors / np.sqrt(values)).astype(np.float32)
-    of_words = np.concatenate([kernel(words.vocabulary.slice(first, 20_000), landmarks) @ to_features
-                               for first in range(0, len(words.vocabulary), 20_000)])
-    rows = np.zeros((len(sentences), to_features.shape[1]), np.float32)
-    for first in range(0, len(owner), 1 << 16):
-        part = slice(first, first + (1 << 16))
-        inside, at = np.unique(owner[part], return_inverse=True)
-        ends = np.flatnonzero(np.diff(at, prepend=-1))
-        rows[inside] += np.add.reduceat(of_words[words.codes[part]], ends)
+    rows = np.zeros((len(sentences), to_features.shape[1] + 1), np.float32)
+    rows[:, -1] = 1
+    order = np.argsort(words.codes, kind="stable")  # words part by part, as all their features take much room
+    ends = np.searchsorted(words.codes[order], np.arange(0, len(words.vocabulary) + WORDS_AT_ONCE, WORDS_AT_ONCE))
+    for part, (a, b) in enumerate(zip(ends, ends[1:])):
+        of_words = kernel(words.vocabulary.slice(part * WORDS_AT_ONCE, WORDS_AT_ONCE), landmarks) @ to_features
+        for first in range(a, b, 1 << 14):
+            at = order[first:min(first + (1 << 14), b)]
+            at = at[np.argsort(owner[at], kind="stable")]
+            inside, starts = np.unique(owner[at], return_index=True)
+            rows[inside, :-1] += np.add.reduceat(of_words[words.codes[at] - part * WORDS_AT_ONCE], starts)
     clean = ~toxic[texts]
     taken = toxic[texts].copy()  # at first, every sentence of a toxic text
     for _ in range(ROUNDS):
-        used = clean | taken
-        weights, bias = train_machine(rows[used], taken[used])
-        margins = rows @ weights + bias
+        weights = train_machine(rows, taken, clean)
+        margins = rows @ weights.astype(np.float32)
         best = np.full(len(toxic), -np.inf)
         np.maximum.at(best, texts, margins)
         taken = ~clean & (margins >= np.minimum(best[texts], 1.0))
     table = np.zeros(1 << TABLE_BITS)
     row, place, weight = subsequences(landmarks)
-    np.add.at(table, place, weight * (to_features @ weights)[row])
+    np.add.at(table, place, weight * (to_features @ weights[:-1])[row])
     return table.astype(np.float32)
 
 
