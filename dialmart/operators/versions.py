@@ -9,7 +9,7 @@ whole row combines map-side, so even a key holding a large share of the rows
 is reduced inside every task before the shuffle.
 
 ``upsert_batches`` keeps the same result as load batches arrive.  A merge
-appends the batch's latest rows to the table's changes and then lists the batch
+appends the batches' latest rows to the table's changes and then lists the batches
 in its commit log, which is the commit point.  Readers take the latest version
 of each key from the committed changes, so a late batch never undoes a newer
 row, a batch applied twice changes nothing, and a stopped run goes on with the
@@ -91,7 +91,8 @@ def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
                    version: str = "loaded_at", batch: str = "batch_id") -> DataFrame:
     """Merge the batches of ``incoming`` into the keyed table of ``namespace``.
 
-    Batches are committed one by one in ascending order, late ones included.  A
+    Batches are numbered in ascending order, late ones included, and committed together
+    when their rows are stored.  A
     committed batch is merged again when its rows differ from those last merged,
     whatever their order; rows merged before stay.  ``source`` names where the rows
     come from; each source has a keyed table of its own.  Returns the keyed table
@@ -116,9 +117,8 @@ def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
         (arriving.groupBy(key, batch).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
          .select(key, batch, "_row.*").select(*incoming.columns, part.alias("_part"))
          .write.partitionBy("_part").parquet(os.path.join(root, "changes", f"change={change}")))
-        for number, row in enumerate(pending, seq + 1):
-            spark.createDataFrame([(number, source, *row, change)], COMMITS).coalesce(1).write.mode(
-                "append").parquet(os.path.join(root, "commits"))
+        commits = [(number, source, *row, change) for number, row in enumerate(pending, seq + 1)]
+        spark.createDataFrame(commits, COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(root, "commits"))
     return current_rows(spark, root, incoming.schema, key, version)
 
 
