@@ -14,6 +14,9 @@ in its commit log, which is the commit point.  Readers take the latest version
 of each key from the committed changes, so a late batch never undoes a newer
 row, a batch applied twice changes nothing, and a stopped run goes on with the
 first batch that is not listed.
+
+``compact_rows`` stores the latest rows as one version.  Later reads start from it and
+open only the changes committed since.
 """
 
 from __future__ import annotations
@@ -59,29 +62,65 @@ COMMITS = ("seq bigint, source string, batch bigint, rows bigint, content decima
            "change string")
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    """All commits of batches, repeated ones included."""
+COMPACTIONS = "seq bigint, change string"
+#: Names the rows of a compacted version, beside those of single batches.
+COMPACTED = "all"
+
+
+def _log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All entries of a log of the keyed table, repeated ones included."""
     try:
-        return spark.read.schema(COMMITS).parquet(os.path.join(root, "commits"))
+        return spark.read.schema(schema).parquet(os.path.join(root, name))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], COMMITS)
+        return spark.createDataFrame([], schema)
+
+
+def _table_root(spark: SparkSession, namespace: str, table: str, source: str) -> str:
+    """The folder of the keyed table that holds the rows from ``source``."""
+    name = f"{table}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    return os.path.join(ensure_namespace(spark, namespace), name)
 
 
 def current_rows(spark: SparkSession, root: str, schema, key: str, version: str) -> DataFrame:
     """The keyed table as committed so far under ``root``."""
-    committed = _commits(spark, root).select("change", F.col("batch").alias("_batch")).distinct()
-    if committed.isEmpty():
+    base = _log(spark, root, "compactions", COMPACTIONS).orderBy(F.desc("seq")).first()
+    committed = _log(spark, root, "commits", COMMITS).where(F.col("seq") > (base.seq if base else 0))
+    part = F.concat(F.lit("b"), F.coalesce(F.col("batch").cast("string"), F.lit("")))
+    wanted = committed.select("change", part.alias("_part")).distinct()
+    if base:
+        wanted = wanted.union(spark.createDataFrame([(base.change, COMPACTED)], wanted.schema))
+    folder = os.path.join(root, "changes")
+    used = [os.path.join(folder, f"change={r.change}") for r in wanted.select("change").distinct().collect()]
+    if not used:
         return spark.createDataFrame([], schema)
-    changes = spark.read.schema(f"{_columns(schema)}, change string, _part string").parquet(
-        os.path.join(root, "changes"))
-    part = F.concat(F.lit("b"), F.coalesce(F.col("_batch").cast("string"), F.lit("")))
-    mine = changes.join(committed.select("change", part.alias("_part")), ["change", "_part"],
-                        "left_semi")
+    changes = (spark.read.schema(f"{_columns(schema)}, change string, _part string")
+               .option("basePath", folder).parquet(*used))
+    mine = changes.join(wanted, ["change", "_part"], "left_semi")
     return latest_versions(mine.select(*schema.names), key, version)
 
 
+def compact_rows(spark: SparkSession, namespace: str, schema, source: str = "",
+                 table: str = "current_contacts", key: str = "contact_id",
+                 version: str = "loaded_at") -> DataFrame:
+    """Store the keyed table's latest rows as one version, and return them read back.
+
+    The version counts once it is listed, so a run that stops before changes nothing.
+    Batches committed meanwhile are kept.  The commit log stays whole, so that batches
+    merged before are still known.  A table without commits is left as it is.
+    """
+    root = _table_root(spark, namespace, table, source)
+    seq = _log(spark, root, "commits", COMMITS).agg(F.max("seq")).first()[0]
+    if seq is not None:
+        change = uuid.uuid4().hex
+        (current_rows(spark, root, schema, key, version).withColumn("_part", F.lit(COMPACTED))
+         .write.partitionBy("_part").parquet(os.path.join(root, "changes", f"change={change}")))
+        (spark.createDataFrame([(seq, change)], COMPACTIONS).coalesce(1)
+         .write.mode("append").parquet(os.path.join(root, "compactions")))
+    return current_rows(spark, root, schema, key, version)
+
+
 def _columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -99,9 +138,8 @@ def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
     after the last commit.
     """
     spark = incoming.sparkSession
-    name = f"{table}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
-    root = os.path.join(ensure_namespace(spark, namespace), name)
-    last = latest_versions(_commits(spark, root), "batch", "seq").collect()  # one row for each load batch
+    root = _table_root(spark, namespace, table, source)
+    last = latest_versions(_log(spark, root, "commits", COMMITS), "batch", "seq").collect()  # one row for each load batch
     known = {r.batch: (r.rows, r.content) for r in last}
     seq = max((r.seq for r in last), default=0)
     content = F.sum(F.xxhash64(*incoming.columns).cast("decimal(20,0)")).cast("decimal(38,0)")

@@ -655,3 +655,16 @@ sums AS (SELECT customer_segment, sum(CASE WHEN n1 * n0 > 0 THEN n1 + n0 ELSE 0
     sum((a * (n0 - c) + c * (n1 - a)) / (2 * (n1 + n0))) AS q FROM groups GROUP BY customer_segment),
 parts AS (SELECT *, dw / w AS d, 1.96 * sqrt(greatest(dw / w * p + q, 0)) / w AS e FROM sums)
 SELECT customer_segment, compared_contacts, 100 * d AS effect, 100 * (d - e) AS low, 100 * (d + e) AS high FROM parts"""
+
+RULES_FAILING_TOGETHER_SQL = f"""WITH {RAW_FIELDS_CTE},
+failed AS (SELECT contact_id, loaded_at, rule_id, count(*) AS copies FROM raw_failures GROUP BY ALL),
+shares AS (SELECT rule_id, sum(copies) / (SELECT count(*) FROM bank_contacts) AS share FROM failed GROUP BY rule_id),
+beside AS (
+  SELECT a.rule_id AS a, b.rule_id AS b, c.rule_id AS rule_id, sum(c.copies) AS n
+  FROM failed a JOIN failed b USING (contact_id, loaded_at) JOIN failed c USING (contact_id, loaded_at)
+  WHERE a.rule_id < b.rule_id GROUP BY ALL),
+always AS (SELECT * FROM beside QUALIFY n = max(n) OVER (PARTITION BY a, b)),
+sets AS (SELECT DISTINCT list(rule_id ORDER BY rule_id) AS rule_ids, max(n) AS n FROM always GROUP BY a, b)
+SELECT rule_ids, CAST(n AS BIGINT) AS failing_rows,
+       (SELECT count(*) FROM bank_contacts) * (SELECT product(share) FROM shares WHERE list_contains(rule_ids, rule_id)) AS expected_rows
+FROM sets"""

@@ -347,6 +347,11 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   RAW_BINDINGS)
 
 
+def rules_failing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of declared rules that fail on the same contact rows, to find common causes."""
+    return quality.rules_failing_together(contacts(spark, tables_dir), rules(spark, tables_dir), RAW_BINDINGS)
+
+
 def store_failures(spark: SparkSession, tables_dir: str,
                    namespace: str = DEV_NAMESPACE + "_raw_test_failures") -> DataFrame:
     return quality.store_failures(contacts(spark, tables_dir), rules(spark, tables_dir),
@@ -447,6 +452,15 @@ def upsert_contacts(spark: SparkSession, tables_dir: str,
     return upsert_batches(contacts(spark, tables_dir), namespace, source=tables_dir)
 
 
+def compact_contacts(spark: SparkSession, tables_dir: str,
+                     namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """Merge new contact batches, then store the current contacts as one version, so that
+    later reads and merges do not go through all earlier deliveries."""
+    from dialmart.operators.versions import compact_rows
+    upsert_contacts(spark, tables_dir, namespace)
+    return compact_rows(spark, namespace, RAW_CONTACT_SCHEMA, source=tables_dir)
+
+
 def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each contact record with the time it was valid."""
     from dialmart.operators.versions import version_history
@@ -533,6 +547,19 @@ def channel_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_channels(keep_valid(wide_stage(latest_versions(contacts(spark, tables_dir))), rules(spark, tables_dir)))
 
 
+def call_length_quantiles(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE,
+                          first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Median and 90th percentile of call length per campaign cell over the days asked for.
+
+    The sketches of each cell and day are stored as ``call_length_sketches``, from which
+    any other period can be answered without reading the contacts again."""
+    from dialmart.functions.campaigns import with_campaign_features
+    from dialmart.operators.call_lengths import daily_sketches, merged_quantiles
+    daily = daily_sketches(with_campaign_features(valid(spark, tables_dir)), CELL_KEYS)
+    stored = store_table(spark, daily, namespace, "call_length_sketches")
+    return merged_quantiles(stored, CELL_KEYS, first_day, last_day)
+
+
 def repair_contacts(spark: SparkSession, tables_dir: str, namespace: str = DEV_NAMESPACE) -> DataFrame:
     """Contacts with misspelt categories put right, stored as ``repaired_contacts``; the
     replacements are listed in ``category_repairs`` beside it."""

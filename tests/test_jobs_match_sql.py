@@ -81,6 +81,7 @@ CASES = {
                                 sql.SEGMENT_CELL_CONVERSION_SQL),
     "load_with_profile": (jobs.load_with_profile, sql.LOAD_WITH_PROFILE_SQL),
     "run_data_tests": (jobs.run_data_tests, sql.RUN_DATA_TESTS_SQL),
+    "rules_failing_together": (jobs.rules_failing_together, sql.RULES_FAILING_TOGETHER_SQL),
     "store_failures": (jobs.store_failures, sql.STORE_FAILURES_SQL),
     "refresh_mart": (jobs.refresh_mart, sql.REFRESH_MART_SQL),
     "upsert_contacts": (

@@ -1,10 +1,12 @@
 """Current record versions: batch dedupe and the batch-by-batch upsert."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from dialmart.operators.versions import late_deliveries, latest_versions, upsert_batches, version_history
+from dialmart.operators import versions
+from dialmart.operators.versions import compact_rows, late_deliveries, latest_versions, upsert_batches, version_history
 from tests import rows
 
 
@@ -87,3 +89,28 @@ def test_a_resent_batch_with_other_rows_is_merged(spark):
     resent = data.withColumn("contact_id", F.lit(3).cast("long"))  # as many rows, as late
     assert {r.contact_id for r in upsert_batches(resent, "upsert_resent").collect()} == {1, 3}
     assert {r.contact_id for r in upsert_batches(resent.repartition(3), "upsert_resent").collect()} == {1, 3}
+
+
+def test_compacted_rows_stand_for_all_changes_before(spark):
+    data = _deliveries(spark)
+    early, late = data.filter("batch_id <= 3"), data.filter("batch_id > 3")
+    assert compact_rows(spark, "upsert_compacted", data.schema).isEmpty()  # nothing merged yet
+    upsert_batches(early, "upsert_compacted")
+    assert _as_set(compact_rows(spark, "upsert_compacted", data.schema)) == _as_set(latest_versions(early))
+    # later batches, one of them with an older row, and known ones go on from there
+    assert _as_set(upsert_batches(late, "upsert_compacted")) == _as_set(latest_versions(data))
+    assert _as_set(upsert_batches(early, "upsert_compacted")) == _as_set(latest_versions(data))
+    compacted = compact_rows(spark, "upsert_compacted", data.schema)
+    assert _as_set(compacted) == _as_set(latest_versions(data))
+    assert len({os.path.dirname(f) for f in compacted.inputFiles() if "/changes/" in f}) == 1
+
+
+def test_a_compaction_that_was_not_listed_changes_nothing(spark):
+    data = _deliveries(spark)
+    upsert_batches(data, "upsert_stopped")
+    root = versions._table_root(spark, "upsert_stopped", "current_contacts", "")
+    newer = data.withColumns({"loaded_at": F.col("loaded_at") + F.expr("interval 1 year"), "y": F.lit("maybe")})
+    (newer.withColumn("_part", F.lit(versions.COMPACTED)).write.partitionBy("_part")
+     .parquet(os.path.join(root, "changes", "change=unlisted")))
+    assert _as_set(upsert_batches(data, "upsert_stopped")) == _as_set(latest_versions(data))
+    assert _as_set(compact_rows(spark, "upsert_stopped", data.schema)) == _as_set(latest_versions(data))
