@@ -154,6 +154,7 @@ def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
         others = [c for c in incoming.columns if c not in (key, batch)]
         (arriving.groupBy(key, batch).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
          .select(key, batch, "_row.*").select(*incoming.columns, part.alias("_part"))
+         .hint("rebalance", F.col("_part"))  # few files a batch; a large one is shared by tasks
          .write.partitionBy("_part").parquet(os.path.join(root, "changes", f"change={change}")))
         commits = [(number, source, *row, change) for number, row in enumerate(pending, seq + 1)]
         spark.createDataFrame(commits, COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(root, "commits"))
