@@ -1,5 +1,6 @@
 """The gapless pair id equals a global row number computed by brute force."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -79,3 +80,34 @@ def test_hot_group_of_copies_is_spread(spark):
     cols = ["kpi_id", *ORDER]
     assert sorted(map(tuple, got.select(*cols).collect())) == \
         sorted(map(tuple, brute.select(*cols).collect()))
+
+
+def test_published_fact_equals_the_numbered_matrix(spark):
+    from dialmart.functions.segments import with_segments
+    from dialmart.operators.staging import stage_contacts_wide
+    from dialmart.plans import models
+    from tests.rows import contacts
+    rows = [{"contact_id": i % 40, "age": 20 + i % 3 * 20, "job": ["admin.", "retired"][i % 2], "campaign": 1 + i % 5,
+             "contact": ["cellular", "telephone"][i % 3 % 2], "y": ["no", "yes"][i % 4 == 0]} for i in range(60)]
+    seg = with_segments(stage_contacts_wide(contacts(spark, rows + [rows[0]] * 50)))
+    cells = models.campaign_metrics(seg)
+    at = dt.datetime(2025, 1, 1)
+    for chosen in (seg, seg.limit(0)):
+        got = models.publish_marketing_kpis(chosen, cells, "matrix_test", at)
+        want = models.marketing_kpis(chosen, cells, at)
+        assert got.dtypes == want.dtypes
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    files = spark.table("matrix_test.marketing_kpis").inputFiles()
+    assert all("/part-" in f for f in files)
+
+
+def test_fact_is_written_from_described_combinations(spark, tmp_path):
+    from dialmart.operators.matrix_files import write_numbered_matrix
+    from dialmart.schema import CELL_KEYS
+    people = _contacts(spark, 120, 4).withColumn("label", F.col("age") % 2)
+    written = write_numbered_matrix(people, ["label"], _cells(spark), list(CELL_KEYS), lambda pairs: pairs, str(tmp_path),
+                                    rows_per_task=300)
+    assert written == people.count() * _cells(spark).count()
+    got = spark.read.parquet(str(tmp_path)).select("kpi_id", "label", *CELL_KEYS)
+    want = number_matrix(people, _cells(spark), cell_columns=list(CELL_KEYS)).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
