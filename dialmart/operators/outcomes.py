@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dialmart.functions.campaigns import with_campaign_features
 from dialmart.functions.rounding import round_ratio
 from dialmart.functions.segments import with_segments
-from dialmart.operators.staging import stage_contacts_wide, valid_contacts
+from dialmart.operators.staging import flag_quality
 from dialmart.operators.timelines import DAY_MICROS
+from dialmart.schema import OUTCOME, SUBSCRIPTION
 from dialmart.sources.rules import Rule
 
 
@@ -44,12 +45,13 @@ def month_end_conversion(contacts: DataFrame, rules: list[Rule]) -> DataFrame:
     are summed up at the end: no contact is repeated month by month.
     """
     month = F.trunc(F.to_utc_timestamp("loaded_at", F.current_timezone()), "month")
-    others = [c for c in contacts.columns if c != "contact_id"]
-    latest = (contacts.groupBy("contact_id", month.alias("_from"))
-              .agg(F.max_by(F.struct(*others), "loaded_at").alias("_row")).select("contact_id", "_from", "_row.*")
-              .withColumn("_until", F.lead("_from").over(Window.partitionBy("contact_id").orderBy("_from"))))
-    counted = with_segments(valid_contacts(stage_contacts_wide(latest), rules)).withColumn(
-        "won", (F.col("subscription") == "yes").cast("long"))
+    # each row is judged first, so that only its segment and outcome are carried along
+    judged = with_segments(flag_quality(contacts.withColumnRenamed(OUTCOME, SUBSCRIPTION), rules))
+    counts = (F.col("age") >= 18) & (F.col("data_quality_flag") == "valid")
+    state = F.struct(counts.alias("counts"), "customer_segment", (F.col(SUBSCRIPTION) == "yes").cast("long").alias("won"))
+    counted = (judged.groupBy("contact_id", month.alias("_from"))
+               .agg(F.max_by(state, "loaded_at").alias("_row")).select("contact_id", "_from", "_row.*")
+               .withColumn("_until", F.lead("_from").over(Window.partitionBy("contact_id").orderBy("_from"))).where("counts"))
     changes = (counted.select("customer_segment", F.expr(
         "inline(array(struct(_from as month, 1L as contacts, won as conversions), struct(_until as month, -1L as contacts, -won as conversions)))"))
         .where("month is not null").groupBy("customer_segment", "month").agg(
