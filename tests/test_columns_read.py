@@ -7,7 +7,7 @@ from dialmart.schema import CORRECTIONS_SCHEMA
 from tests.rows import contacts, rules_frame
 
 
-@pytest.mark.parametrize("name", ["month_end_conversion", "channel_effect", "conversion_restatement"])
+@pytest.mark.parametrize("name", ["month_end_conversion", "channel_effect", "conversion_restatement", "client_overview"])
 def test_unused_columns_are_not_read(spark, tmp_path, capsys, name):
     contacts(spark, [{}, {"y": "yes"}]).write.parquet(f"{tmp_path}/bank_contacts.parquet")
     rules_frame(spark).write.parquet(f"{tmp_path}/quality_rules.parquet")
