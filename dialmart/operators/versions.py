@@ -44,13 +44,14 @@ def version_history(rows: DataFrame, key: str = "contact_id", time: str = "loade
                     batch: str = "batch_id") -> DataFrame:
     """Every version of each key with the time it was valid.
 
-    A delivery that repeats the one before it starts no version.  Copies of a
-    delivery are combined inside each task first, so a window handles one row
-    for each key and delivery time; it reads them in order and can spill.
+    A delivery that repeats the one before it starts no version.  The rows are dealt
+    over tasks once, by key, and read in order of time by windows, which can spill;
+    copies of a delivery follow each other there and count once.
     """
     content = [c for c in rows.columns if c not in (key, time, batch)]
-    deliveries = rows.drop(batch).dropDuplicates([key, time])
     in_order = Window.partitionBy(key).orderBy(time)
+    deliveries = (rows.drop(batch).withColumn("_earlier", F.lag(F.struct(time)).over(in_order))
+                  .where(~F.col("_earlier").eqNullSafe(F.struct(time))).drop("_earlier"))
     started = (deliveries.withColumn("_before", F.lag(F.struct(*content)).over(in_order))
                .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*content))))
     return started.select(

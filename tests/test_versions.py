@@ -71,6 +71,14 @@ def test_history_keeps_changes_back_and_skips_repeats(spark):
         (1, "student", 1, 3), (2, "Student", 3, 4), (3, "student", 4, 5), (4, "student", 5, None)]
 
 
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_history_deals_rows_over_tasks_once(spark):
+    assert _exchanges(version_history(_deliveries(spark))) == 1
+
+
 def test_late_deliveries(spark):
     day = lambda n: dt.datetime(2025, 1, n, 12)
     rows_ = [(1, 10, dt.date(2025, 1, 1), day(5)),   # after batch 11 for the same contact
