@@ -59,6 +59,16 @@ def version_history(rows: DataFrame, key: str = "contact_id", time: str = "loade
         F.col(time).alias("valid_from"), F.lead(time).over(in_order).alias("valid_to"))
 
 
+def condensed(rows: DataFrame, keep: list[str], key: str = "contact_id", time: str = "loaded_at",
+              batch: str = "batch_id") -> DataFrame:
+    """``rows`` with the columns ``keep`` and, for all others, a checksum of 128 bits, which
+    tells ``version_history`` whether they changed without carrying them along."""
+    named = [key, time, batch, *keep]
+    # a checksum passes over NULLs, so each value comes with a mark whether it is one
+    rest = [x for c in rows.columns if c not in named for x in (F.col(c), F.col(c).isNull())]
+    return rows.select(*named, F.xxhash64(F.lit(1), *rest).alias("_rest"), F.xxhash64(F.lit(2), *rest).alias("_rest_too"))
+
+
 COMMITS = ("seq bigint, source string, batch bigint, rows bigint, content decimal(38,0), "
            "change string")
 

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from dialmart.operators import versions
-from dialmart.operators.versions import compact_rows, late_deliveries, latest_versions, upsert_batches, version_history
+from dialmart.operators.versions import compact_rows, condensed, late_deliveries, latest_versions, upsert_batches, version_history
 from tests import rows
 
 
@@ -79,6 +79,18 @@ def test_history_deals_rows_over_tasks_once(spark):
     assert _exchanges(version_history(_deliveries(spark))) == 1
 
 
+def test_condensed_rows_have_the_same_history(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    told = [{"job": "student", "marital": None}, {"job": None, "marital": "student"},  # moved to another column
+            {"job": None, "marital": "student"}, {"job": None, "marital": "student", "euribor3m": float("nan")},
+            {"job": None, "marital": "student", "euribor3m": float("nan"), "y": "yes"}]
+    data = rows.contacts(spark, [{"contact_id": 1, "loaded_at": day(n), "batch_id": n, **r} for n, r in enumerate(told, 1)])
+    known = ["contact_id", "version", "y", "valid_from", "valid_to"]
+    got = version_history(condensed(data, ["y"]))
+    assert len(got.columns) == 7 and got.count() == 4
+    assert _as_set(got.select(*known)) == _as_set(version_history(data).select(*known))
+
+
 def test_late_deliveries(spark):
     day = lambda n: dt.datetime(2025, 1, n, 12)
     rows_ = [(1, 10, dt.date(2025, 1, 1), day(5)),   # after batch 11 for the same contact
