@@ -76,6 +76,8 @@ COMMITS = ("seq bigint, source string, batch bigint, rows bigint, content decima
 COMPACTIONS = "seq bigint, change string"
 #: Names the rows of a compacted version, beside those of single batches.
 COMPACTED = "all"
+#: Rows of a batch that one task stores, about.
+ROWS_PER_FILE = 500_000
 
 
 def _log(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
@@ -136,6 +138,23 @@ def _columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _latest_by_batch(incoming: DataFrame, sizes: dict, key: str, version: str, batch: str) -> DataFrame:
+    """The latest row of each key in each of the batches in ``sizes`` (batch: rows), with ``_part``.
+
+    Rows are dealt over tasks once, for both the grouping and the files: a batch goes to
+    few tasks, a large one to more.
+    """
+    wanted = incoming.sparkSession.createDataFrame(
+        [(number, -(-rows // ROWS_PER_FILE)) for number, rows in sizes.items()], "_wanted bigint, _shares bigint")
+    part = F.concat(F.lit("b"), F.coalesce(F.col(batch).cast("string"), F.lit("")))
+    dealt = (incoming.join(F.broadcast(wanted), F.col(batch).eqNullSafe(F.col("_wanted")))
+             .withColumns({"_part": part, "_share": F.pmod(F.xxhash64(key), F.col("_shares"))})
+             .repartition("_part", "_share"))
+    others = [c for c in incoming.columns if c not in (key, batch)]
+    return (dealt.groupBy("_part", "_share", batch, key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+            .select(key, batch, "_row.*", "_part").select(*incoming.columns, "_part"))
+
+
 def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
                    table: str = "current_contacts", key: str = "contact_id",
                    version: str = "loaded_at", batch: str = "batch_id") -> DataFrame:
@@ -159,13 +178,7 @@ def upsert_batches(incoming: DataFrame, namespace: str, source: str = "",
                      key=lambda r: (r[0] is not None, r[0]))
     if pending:
         change = uuid.uuid4().hex
-        wanted = spark.createDataFrame([(r[0],) for r in pending], "_wanted bigint")
-        arriving = incoming.join(wanted, F.col(batch).eqNullSafe(F.col("_wanted")), "left_semi")
-        part = F.concat(F.lit("b"), F.coalesce(F.col(batch).cast("string"), F.lit("")))
-        others = [c for c in incoming.columns if c not in (key, batch)]
-        (arriving.groupBy(key, batch).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-         .select(key, batch, "_row.*").select(*incoming.columns, part.alias("_part"))
-         .hint("rebalance", F.col("_part"))  # few files a batch; a large one is shared by tasks
+        (_latest_by_batch(incoming, {r[0]: r[1] for r in pending}, key, version, batch)
          .write.partitionBy("_part").parquet(os.path.join(root, "changes", f"change={change}")))
         commits = [(number, source, *row, change) for number, row in enumerate(pending, seq + 1)]
         spark.createDataFrame(commits, COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(root, "commits"))

@@ -91,6 +91,14 @@ def test_condensed_rows_have_the_same_history(spark):
     assert _as_set(got.select(*known)) == _as_set(version_history(data).select(*known))
 
 
+def test_merge_deals_rows_over_tasks_once(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_FILE", 1)  # every batch is shared
+    data = _deliveries(spark)
+    merged = versions._latest_by_batch(data, {1: 2, 4: 2}, "contact_id", "loaded_at", "batch_id")
+    assert _exchanges(merged) == 1
+    assert sorted((r.batch_id, r.contact_id, r._part) for r in merged.collect()) == [(1, 1, "b1"), (4, 2, "b4"), (4, 3, "b4")]
+
+
 def test_late_deliveries(spark):
     day = lambda n: dt.datetime(2025, 1, n, 12)
     rows_ = [(1, 10, dt.date(2025, 1, 1), day(5)),   # after batch 11 for the same contact
