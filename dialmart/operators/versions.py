@@ -4,9 +4,9 @@ The feed re-sends records (exact repeats) and later corrects them (same
 contact_id, later loaded_at).  The current version of a record is its row
 with the latest loaded_at; rows sharing contact_id and loaded_at are copies.
 
-``latest_versions`` computes that in one aggregation: ``max_by`` over the
-whole row combines map-side, so even a key holding a large share of the rows
-is reduced inside every task before the shuffle.
+``latest_versions`` computes that in one aggregation.  Few records are sent again, so
+the rows are dealt over tasks by key first: combining them before as well would sort
+every whole row once more and remove next to none.
 
 ``upsert_batches`` keeps the same result as load batches arrive.  A merge
 appends the batches' latest rows to the table's changes and then lists the batches
@@ -35,7 +35,7 @@ def latest_versions(rows: DataFrame, key: str = "contact_id",
                     version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``."""
     others = [c for c in rows.columns if c != key]
-    latest = (rows.groupBy(key)
+    latest = (rows.repartition(key).groupBy(key)
               .agg(F.max_by(F.struct(*others), F.col(version)).alias("_row")))
     return latest.select(key, "_row.*").select(*rows.columns)
 

@@ -35,6 +35,12 @@ def test_latest_versions(spark):
     assert len(got) == 3
 
 
+def test_latest_versions_sort_no_rows_before_the_shuffle(spark):
+    plan = latest_versions(_deliveries(spark))._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning")
+    assert len(before_shuffle) == 2 and "Aggregate" not in before_shuffle[1] and "Sort" not in before_shuffle[1]
+
+
 def test_upsert_commits_batch_by_batch_and_goes_on_after_a_stop(spark, monkeypatch):
     data = _deliveries(spark)
     first = upsert_batches(data.filter(F.col("batch_id") <= 2), "upsert_test")
