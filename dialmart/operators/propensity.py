@@ -21,6 +21,8 @@ LABELS = ["job", "marital", "education", "default_credit", "housing", "loan", "c
           "month", "day_of_week", "poutcome"]
 #: Width of the hashed feature space; the labels and bands below have about 100 values.
 FEATURES = 1 << 12
+#: Contacts whose features a task holds while learning, about 300 bytes each.
+LEARNED_AT_ONCE = 500_000
 #: Score of every contact when there is no past call to learn from.
 UNKNOWN = 0.5
 
@@ -41,6 +43,12 @@ def known_before_call() -> dict[str, Column]:
             | {f"{name}_missing": figure.isNull() for name, figure in figures.items()})
 
 
+def _dealt(past: DataFrame, rows: int) -> DataFrame:
+    """The contacts to learn from, over enough tasks: stored, they take few bytes, so that one
+    task would read far more of them than it can hold as features."""
+    return past.repartition(max(-(-rows // LEARNED_AT_ONCE), past.sparkSession.sparkContext.defaultParallelism))
+
+
 def subscription_scores(contacts: DataFrame, held_out: Column, outcome: str = "subscription") -> DataFrame:
     """``contact_id``, ``held_out``, ``converted`` and ``score`` (0 to 1) of every contact.
 
@@ -52,11 +60,12 @@ def subscription_scores(contacts: DataFrame, held_out: Column, outcome: str = "s
         F.coalesce((F.col(outcome) == "yes").cast("long"), F.lit(0)).alias("converted"),
         *[feature.alias(f"before_{name}") for name, feature in features.items()]), "propensity")
     past = prepared.where("not held_out")
-    if past.isEmpty():
+    known = past.count()
+    if not known:
         return prepared.select("contact_id", "held_out", "converted", F.lit(UNKNOWN).alias("score"))
     model = Pipeline(stages=[
         FeatureHasher(inputCols=[f"before_{name}" for name in features], outputCol="features", numFeatures=FEATURES),
         LogisticRegression(labelCol="converted", regParam=1e-4, maxIter=50),
-    ]).fit(past)
+    ]).fit(_dealt(past, known))
     return model.transform(prepared).select(
         "contact_id", "held_out", "converted", vector_to_array("probability")[1].alias("score"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from dialmart.operators import propensity
 from dialmart.operators.propensity import subscription_scores
 from dialmart.plans import jobs
 from tests import rows
@@ -28,3 +29,8 @@ def test_scores_without_history_or_with_one_outcome(spark):
     assert score(invented(spark, []), F.lit(False)) == []
     for outcome, expected in (("no", 0.0), ("yes", 1.0)):
         assert score(invented(spark, [outcome] * 3), F.col("contact_id") == 1) == [expected] * 3
+
+
+def test_learning_is_dealt_by_number_of_contacts(spark, monkeypatch):
+    monkeypatch.setattr(propensity, "LEARNED_AT_ONCE", 10)
+    assert propensity._dealt(spark.range(1001).coalesce(1), 1001).rdd.getNumPartitions() == 101
