@@ -79,7 +79,7 @@ def test_values_kept_as_received(lines):
 def test_parse_matches_sql(spark, lines, tmp_path):
     folder = str(tmp_path)
     lines.write.parquet(os.path.join(folder, "landing_lines.parquet"))
-    for t in ("bank_contacts", "quality_rules"):
+    for t in ("bank_contacts", "quality_rules", "contact_corrections"):
         spark.createDataFrame([], "x int").write.parquet(os.path.join(folder, f"{t}.parquet"))
     con = duck_for(folder)
     parsed = parse_lines(lines)
